@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 
 from pyspark.sql import Column
@@ -62,3 +63,9 @@ def month_ends_between(start: Column, end: Column) -> Column:
     months = F.when(first <= last,
                     F.sequence(first, last, F.expr("interval 1 month")))
     return F.transform(F.coalesce(months, F.array().cast("array<date>")), lambda d: F.last_day(d))
+
+
+def month_end_of(value) -> dt.date:
+    """Last day of the month of a date given as a value (not a column)."""
+    d = as_date(value)
+    return dt.date(d.year, d.month, calendar.monthrange(d.year, d.month)[1])
