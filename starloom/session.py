@@ -99,3 +99,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def source_job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Folder of a resumable job over one input folder.
+
+    Incremental and streaming jobs keep progress next to their output; keying
+    the folder by the input keeps runs over different inputs apart, while a
+    rerun over the same input resumes where it stopped.
+    """
+    import hashlib
+
+    digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
+    return posixpath.join(warehouse_root(spark), f"{job}-{digest}")
