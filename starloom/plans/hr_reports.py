@@ -291,3 +291,106 @@ def employee_dimension_audit(spark: SparkSession, staging_dir: str,
                   s["site_updates"].where(F.col("updated_at") < cut))
     after = load(s["stg_salary_history"], s["site_updates"])
     return audit_timestamps(before, after, "employee_id", compared, first_load, second_load)
+
+
+# Reference SQL (DuckDB) for workforce queries, used to test the jobs above.
+_LOOSE = "lower(strip_accents(rtrim({}, ' ')))"
+_DIVISION_SQL = """CASE
+  WHEN lower(strip_accents(rtrim({0}, ' '))) IN ('tecnologia', 'arquitectura', 'cto office')
+    THEN 'Tecnología y Sistemas'
+  WHEN lower(strip_accents(rtrim({0}, ' '))) IN ('ventas', 'marketing') THEN 'Comercial'
+  WHEN lower(strip_accents(rtrim({0}, ' '))) IN ('finanzas', 'contraloria') THEN 'Administración'
+  ELSE 'Corporativo' END"""
+
+LATEST_SALARY_PER_EMPLOYEE_SQL = """
+SELECT employee_id, history_id, new_salary, change_date, adjustment_type FROM stg_salary_history
+QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY history_id DESC) = 1"""
+
+SALARY_ID_DATE_DISAGREEMENT_SQL = """
+SELECT employee_id, max(history_id) AS highest_id, arg_max(change_date, history_id) AS highest_id_date,
+       max(change_date) AS latest_date
+FROM stg_salary_history GROUP BY employee_id
+HAVING max(change_date) > arg_max(change_date, history_id)"""
+
+SCD3_SALARY_AS_WRITTEN_SQL = """
+WITH l AS (SELECT * FROM stg_salary_history
+           QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY history_id DESC) = 1)
+SELECT e.employee_id, coalesce(l.new_salary, e.salary) AS salary,
+       CASE WHEN l.employee_id IS NOT NULL THEN e.salary END AS previous_salary,
+       l.change_date AS last_adjustment_date, l.adjustment_type AS last_adjustment_type
+FROM stg_employees e LEFT JOIN l ON l.employee_id = e.employee_id"""
+
+SCD3_SALARY_PREVIOUS_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY history_id DESC) AS rn
+           FROM stg_salary_history),
+l AS (SELECT * FROM r WHERE rn = 1), p AS (SELECT * FROM r WHERE rn = 2)
+SELECT e.employee_id, coalesce(l.new_salary, e.salary) AS salary,
+       CASE WHEN p.employee_id IS NOT NULL THEN p.new_salary
+            WHEN l.employee_id IS NOT NULL THEN e.salary END AS previous_salary,
+       l.change_date AS last_adjustment_date, l.adjustment_type AS last_adjustment_type
+FROM stg_employees e LEFT JOIN l ON l.employee_id = e.employee_id
+LEFT JOIN p ON p.employee_id = e.employee_id"""
+
+SCD1_SITE_OVERWRITE_SQL = """
+WITH u AS (SELECT employee_id, arg_max(trim(new_site, ' '), (updated_at, update_id)) AS s
+           FROM site_updates
+           WHERE new_site IS NOT NULL AND trim(new_site, ' ') <> ''
+             AND employee_id IN (SELECT employee_id FROM stg_employees)
+           GROUP BY employee_id)
+SELECT e.employee_id, coalesce(u.s, trim(e.site, ' ')) AS site,
+       coalesce(u.s IS NOT NULL AND lower(strip_accents(rtrim(u.s, ' ')))
+                <> lower(strip_accents(rtrim(trim(e.site, ' '), ' '))), false) AS site_changed
+FROM stg_employees e LEFT JOIN u ON u.employee_id = e.employee_id"""
+
+EMPLOYEE_TEXT_NORMALIZE_SQL = """
+SELECT employee_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS last_name,
+       trim(first_name, ' ') || ' ' || trim(last_name, ' ') AS full_name,
+       lower(trim(email, ' ')) AS email, trim(title, ' ') AS title, trim(site, ' ') AS site,
+       length(trim(first_name, ' ') || ' ' || trim(last_name, ' ')) > 200 AS full_name_too_long
+FROM stg_employees"""
+
+DEPARTMENT_DIVISION_MAP_SQL = """
+SELECT department, """ + _DIVISION_SQL.format("department") + """ AS division FROM (
+  SELECT department FROM stg_employees UNION SELECT old_department FROM stg_department_changes
+  UNION SELECT new_department FROM stg_department_changes) d WHERE department IS NOT NULL"""
+
+SCD2_AS_WRITTEN_SQL = """
+WITH closing AS (
+  SELECT e.employee_id, arg_min(c.change_date, c.change_id) AS close_date
+  FROM stg_employees e JOIN stg_department_changes c ON c.employee_id = e.employee_id
+   AND lower(strip_accents(rtrim(c.old_department, ' '))) = lower(strip_accents(rtrim(e.department, ' ')))
+  GROUP BY e.employee_id),
+v AS (
+  SELECT e.employee_id, e.department, e.site AS location, e.hire_date AS valid_from,
+         CAST(cl.close_date - 1 AS DATE) AS valid_to
+  FROM stg_employees e LEFT JOIN closing cl ON cl.employee_id = e.employee_id
+  UNION ALL
+  SELECT c.employee_id, c.new_department, e.site, c.change_date, CAST(NULL AS DATE)
+  FROM stg_department_changes c JOIN stg_employees e ON e.employee_id = c.employee_id)
+SELECT employee_id, department, """ + _DIVISION_SQL.format("department") + """ AS division, location,
+       valid_from, valid_to, CAST(CASE WHEN valid_to IS NULL THEN 1 ELSE 0 END AS TINYINT) AS is_current
+FROM v"""
+
+HR_DIVISION_MOVEMENTS_SQL = "WITH a AS (" + SCD2_AS_WRITTEN_SQL + """)
+SELECT division, count(*) AS total_versions, CAST(sum(is_current) AS BIGINT) AS current_versions,
+       count(*) - CAST(sum(is_current) AS BIGINT) AS historical_versions FROM a GROUP BY division"""
+
+SCD2_ASSIGNMENT_HISTORY_SQL = """
+WITH ev AS (
+  SELECT employee_id, hire_date AS d, department, site AS location, 0 AS kind,
+         CAST(NULL AS BIGINT) AS change_id FROM stg_employees
+  UNION ALL
+  SELECT c.employee_id, c.change_date, c.new_department, e.site, 1, c.change_id
+  FROM stg_department_changes c JOIN stg_employees e ON e.employee_id = c.employee_id
+  WHERE c.change_date >= e.hire_date),
+last_of_day AS (SELECT * FROM ev QUALIFY row_number() OVER (
+  PARTITION BY employee_id, d ORDER BY kind DESC, change_id DESC NULLS LAST) = 1),
+kept AS (SELECT * FROM last_of_day QUALIFY coalesce(
+  lower(strip_accents(rtrim(department, ' '))) IS DISTINCT FROM
+  lower(strip_accents(rtrim(lag(department) OVER (PARTITION BY employee_id ORDER BY d), ' '))),
+  true) OR lag(d) OVER (PARTITION BY employee_id ORDER BY d) IS NULL)
+SELECT employee_id, department, """ + _DIVISION_SQL.format("department") + """ AS division, location,
+       d AS valid_from, CAST(lead(d) OVER (PARTITION BY employee_id ORDER BY d) - 1 AS DATE) AS valid_to,
+       CAST(CASE WHEN lead(d) OVER (PARTITION BY employee_id ORDER BY d) IS NULL THEN 1 ELSE 0 END
+            AS TINYINT) AS is_current
+FROM kept"""

@@ -129,3 +129,29 @@ def check_domain_overflow(spark: SparkSession, staging_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.distinct()
+
+
+# Reference SQL (DuckDB) for the checks, used to test the jobs above.
+CHECK_SALES_ORPHANS_SQL = """
+SELECT DISTINCT sale_id, 'customer_id' AS column_name, customer_id AS missing_id FROM stg_transactions
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (
+  SELECT customer_id FROM stg_customers WHERE customer_id IS NOT NULL)
+UNION
+SELECT DISTINCT sale_id, 'product_id', product_id FROM stg_transactions
+WHERE product_id IS NOT NULL AND product_id NOT IN (
+  SELECT product_id FROM stg_products WHERE product_id IS NOT NULL)
+UNION
+SELECT DISTINCT sale_id, 'seller_id', seller_id FROM stg_transactions
+WHERE seller_id IS NOT NULL AND seller_id NOT IN (
+  SELECT seller_id FROM stg_sellers WHERE seller_id IS NOT NULL)"""
+
+CHECK_CUSTOMER_KEYS_SQL = """
+SELECT customer_id, count(*) AS row_count, count(DISTINCT (customer_id, name, city, age)) AS distinct_rows
+FROM stg_customers GROUP BY customer_id HAVING customer_id IS NULL OR count(*) > 1"""
+
+LATE_ARRIVAL_PROFILE_SQL = """
+SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, count(*) AS row_count,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(sold_at) > 86400000000) AS late_rows,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(sold_at) > 86400000000) / count(*) AS late_share,
+       max(epoch_us(loaded_at) - epoch_us(sold_at)) / 3600000000.0 AS max_delay_hours
+FROM stg_transactions GROUP BY 1"""

@@ -204,3 +204,66 @@ def sales_staging_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
             F.lit(name).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
+
+
+# Reference SQL (DuckDB) for the star reports, over the star model CTEs.
+def _over_star(select: str) -> str:
+    from starloom.plans.sales_star import STAR_MODEL_SQL
+
+    return STAR_MODEL_SQL + select
+
+
+KPI_TOTAL_REVENUE_SQL = _over_star("SELECT CAST(sum(total) AS DECIMAL(20,2)) AS total_revenue FROM fact")
+KPI_SALES_SUMMARY_SQL = _over_star("""
+SELECT count(*) AS sale_count, CAST(sum(total) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(round(sum(total) / count(total), 6) AS DECIMAL(14,6)) AS average_sale FROM fact""")
+KPI_AVERAGE_SALE_SQL = _over_star("""
+SELECT CAST(round(sum(total) / count(total), 6) AS DECIMAL(14,6)) AS average_sale FROM fact""")
+STAR_SALES_BY_CITY_SQL = _over_star("""
+, shown AS (SELECT city, min(city) OVER (PARTITION BY lower(strip_accents(rtrim(city, ' ')))) AS s
+            FROM (SELECT DISTINCT city FROM dim_customer WHERE city IS NOT NULL))
+SELECT shown.s AS city, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id
+LEFT JOIN shown ON shown.city = c.city
+GROUP BY shown.s""")
+STAR_TOP_CUSTOMERS_SQL = _over_star("""
+SELECT min(c.name) AS customer, CAST(sum(f.total) AS DECIMAL(20,2)) AS total_purchased
+FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id
+GROUP BY lower(strip_accents(rtrim(c.name, ' ')))""")
+STAR_REVENUE_BY_CATEGORY_SQL = _over_star("""
+SELECT min(p.category) AS category, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_product p ON p.product_id = f.product_id
+GROUP BY lower(strip_accents(rtrim(p.category, ' ')))""")
+STAR_SELLER_PERFORMANCE_SQL = _over_star("""
+SELECT min(s.name) AS seller, CAST(sum(f.total) AS DECIMAL(20,2)) AS sales_generated
+FROM fact f JOIN dim_seller s ON s.seller_id = f.seller_id
+GROUP BY lower(strip_accents(rtrim(s.name, ' ')))""")
+MONTHLY_REVENUE_BY_CATEGORY_SQL = _over_star("""
+SELECT CAST(date_trunc('month', f.sold_at) AS DATE) AS sale_month, min(p.category) AS category,
+       count(*) AS sales, CAST(sum(f.quantity) AS BIGINT) AS units,
+       CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_product p ON p.product_id = f.product_id
+GROUP BY 1, lower(strip_accents(rtrim(p.category, ' ')))""")
+REVENUE_BY_WEEKDAY_SQL = _over_star("""
+SELECT CAST(dayofweek(CAST(sold_at AS DATE)) + 1 AS TINYINT) AS day_of_week,
+       dayname(CAST(sold_at AS DATE)) AS day_name,
+       CAST(dayofweek(CAST(sold_at AS DATE)) IN (0, 6) AS TINYINT) AS is_weekend,
+       count(*) AS sales, CAST(sum(total) AS DECIMAL(20,2)) AS revenue
+FROM fact WHERE CAST(sold_at AS DATE) BETWEEN DATE '2023-01-01' AND DATE '2024-12-31'
+GROUP BY 1, 2, 3""")
+TOP_CUSTOMERS_PER_CITY_SQL = _over_star("""
+, shown AS (SELECT city, min(city) OVER (PARTITION BY lower(strip_accents(rtrim(city, ' ')))) AS s
+            FROM (SELECT DISTINCT city FROM dim_customer WHERE city IS NOT NULL)),
+per AS (SELECT customer_id, sum(total) AS t FROM fact WHERE customer_id IS NOT NULL
+        GROUP BY customer_id HAVING sum(total) IS NOT NULL),
+ranked AS (SELECT shown.s AS city, per.customer_id, c.name, per.t,
+                  row_number() OVER (PARTITION BY shown.s ORDER BY per.t DESC, per.customer_id) AS r
+           FROM per JOIN dim_customer c ON c.customer_id = per.customer_id
+           LEFT JOIN shown ON shown.city = c.city)
+SELECT city, CAST(r AS INTEGER) AS city_rank, customer_id, name,
+       CAST(t AS DECIMAL(20,2)) AS total_purchased FROM ranked WHERE r <= 3""")
+SALES_STAGING_AUDIT_SQL = """
+SELECT 'stg_customers' AS table_name, count(*) AS row_count FROM stg_customers
+UNION ALL SELECT 'stg_products', count(*) FROM stg_products
+UNION ALL SELECT 'stg_sellers', count(*) FROM stg_sellers
+UNION ALL SELECT 'stg_transactions', count(*) FROM stg_transactions"""

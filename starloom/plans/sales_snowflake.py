@@ -331,3 +331,24 @@ def price_sales_lookup(spark: SparkSession, staging_dir: str) -> DataFrame:
         "sale_id", "customer_id", "product_id", "seller_id", "quantity", "price",
         line_total(F.col("quantity"), F.col("price")).cast("decimal(21,2)").alias("total"),
         F.coalesce(F.col("matched"), F.lit(False)).alias("matched"))
+
+
+# Reference SQL (DuckDB) for the sub-dimensions and the price lookup.
+def _subdimension_sql(table: str, col: str, key: str, with_null: bool) -> str:
+    null_row = f" UNION ALL SELECT NULL FROM {table} WHERE {col} IS NULL" if with_null else ""
+    return f"""
+WITH v AS (SELECT min({col}) AS {col} FROM {table} WHERE {col} IS NOT NULL
+           GROUP BY lower(strip_accents(rtrim({col}, ' '))){null_row})
+SELECT CAST(row_number() OVER (ORDER BY {col} NULLS LAST) AS BIGINT) AS {key}, {col}
+FROM (SELECT DISTINCT {col} FROM v) d"""
+
+
+CITY_SUBDIMENSION_SQL = _subdimension_sql("stg_customers", "city", "city_id", True)
+CATEGORY_SUBDIMENSION_SQL = _subdimension_sql("stg_products", "category", "category_id", True)
+
+PRICE_SALES_LOOKUP_SQL = """
+WITH p AS (SELECT product_id, CASE WHEN count(DISTINCT price) = 1 THEN max(price) END AS price
+           FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id)
+SELECT t.sale_id, t.customer_id, t.product_id, t.seller_id, t.quantity, p.price,
+       CAST(t.quantity * p.price AS DECIMAL(21,2)) AS total, p.product_id IS NOT NULL AS matched
+FROM stg_transactions t LEFT JOIN p ON p.product_id = t.product_id"""

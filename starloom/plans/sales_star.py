@@ -188,3 +188,66 @@ def fact_load_checked(spark: SparkSession, staging_dir: str) -> DataFrame:
         write_table(classified.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS, "sold_at"),
                     job_dir(spark, "fact_load_checked"), "fact_sales")
     return spark.createDataFrame([(passed, violations)], "passed boolean, violations bigint")
+
+
+# Reference SQL (DuckDB) for the star model, used to test the jobs above.  The
+# loose text key is written lower(strip_accents(rtrim(x, ' '))).
+STAR_MODEL_SQL = """
+WITH cust AS (
+  SELECT customer_id, min(name) AS name, min(city) AS city, age
+  FROM (SELECT customer_id, coalesce(name, 'Sin Nombre') AS name, city, age
+        FROM stg_customers WHERE customer_id IS NOT NULL)
+  GROUP BY customer_id, lower(strip_accents(rtrim(name, ' '))),
+           lower(strip_accents(rtrim(city, ' '))), age),
+dim_customer AS (SELECT * FROM cust QUALIFY count(*) OVER (PARTITION BY customer_id) = 1),
+prod AS (
+  SELECT product_id, min(product) AS product, min(category) AS category, price
+  FROM (SELECT product_id, coalesce(product, 'Producto Desconocido') AS product, category, price
+        FROM stg_products WHERE product_id IS NOT NULL)
+  GROUP BY product_id, lower(strip_accents(rtrim(product, ' '))),
+           lower(strip_accents(rtrim(category, ' '))), price),
+dim_product AS (SELECT * FROM prod QUALIFY count(*) OVER (PARTITION BY product_id) = 1),
+rejected_product AS (SELECT DISTINCT product_id FROM prod
+                     QUALIFY count(*) OVER (PARTITION BY product_id) > 1),
+sell AS (
+  SELECT seller_id, min(name) AS name, min(department) AS department
+  FROM (SELECT seller_id, coalesce(name, 'Sin Nombre') AS name, department
+        FROM stg_sellers WHERE seller_id IS NOT NULL)
+  GROUP BY seller_id, lower(strip_accents(rtrim(name, ' '))),
+           lower(strip_accents(rtrim(department, ' ')))),
+dim_seller AS (SELECT * FROM sell QUALIFY count(*) OVER (PARTITION BY seller_id) = 1),
+classified AS (
+  SELECT t.*, count(*) OVER (PARTITION BY t.sale_id) AS n, p.price,
+         p.product_id IS NOT NULL AS in_dim, r.product_id IS NOT NULL AS rejected_p,
+         t.quantity * p.price AS total_exact,
+         c.customer_id IS NOT NULL AS c_ok, s.seller_id IS NOT NULL AS s_ok
+  FROM stg_transactions t
+  LEFT JOIN dim_product p ON p.product_id = t.product_id
+  LEFT JOIN rejected_product r ON r.product_id = t.product_id
+  LEFT JOIN dim_customer c ON c.customer_id = t.customer_id
+  LEFT JOIN dim_seller s ON s.seller_id = t.seller_id),
+fact AS (
+  SELECT sale_id, customer_id, product_id, seller_id, quantity, price,
+         CAST(total_exact AS DECIMAL(10,2)) AS total, sold_at
+  FROM classified
+  WHERE in_dim AND sale_id IS NOT NULL AND n = 1
+    AND NOT coalesce(abs(total_exact) > 99999999.99, false)
+    AND (customer_id IS NULL OR c_ok) AND (seller_id IS NULL OR s_ok)),
+rejected AS (
+  SELECT * FROM classified
+  WHERE (in_dim OR rejected_p)
+    AND (sale_id IS NULL OR n > 1 OR rejected_p OR coalesce(abs(total_exact) > 99999999.99, false)
+         OR (customer_id IS NOT NULL AND NOT c_ok) OR (seller_id IS NOT NULL AND NOT s_ok)))
+"""
+
+SALES_STAR_LOAD_SQL = STAR_MODEL_SQL + """
+SELECT sale_id, customer_id, product_id, seller_id, quantity, price, total FROM fact
+"""
+
+FACT_LOAD_CHECKED_SQL = STAR_MODEL_SQL + """
+SELECT count(*) = 0 AS passed, count(*) AS violations FROM rejected
+"""
+
+CLEAN_CUSTOMER_DIMENSION_SQL = STAR_MODEL_SQL + "SELECT customer_id, name, city, age FROM dim_customer"
+CLEAN_PRODUCT_DIMENSION_SQL = STAR_MODEL_SQL + "SELECT product_id, product, category, price FROM dim_product"
+CLEAN_SELLER_DIMENSION_SQL = STAR_MODEL_SQL + "SELECT seller_id, name, department FROM dim_seller"
