@@ -85,3 +85,21 @@ def apply_defaults(df: DataFrame, spec: TableSpec, columns: list[str]) -> DataFr
         if c not in df.columns:
             out = out.withColumn(c, F.lit(spec.defaults.get(c)))
     return out
+
+
+def missing_references(child: DataFrame, parent: DataFrame, on: str, flag: str,
+                       parent_key: str | None = None) -> DataFrame:
+    """Distinct non-NULL ``on`` values of ``child`` absent from ``parent``, flagged.
+
+    Reduces the child to its distinct references first (map-side, so a hot key
+    such as a walk-in customer collapses to one value per task) and anti-joins
+    those to the parent.  The result is usually tiny, so joining it back to the
+    child plans as a broadcast and the large child is never shuffled by ``on``.
+    """
+    parent_key = parent_key or on
+    refs = child.select(on).where(F.col(on).isNotNull()).distinct()
+    keys = parent.select(F.col(parent_key).alias(on), F.lit(True).alias("__present"))
+    # A left join plus a NULL test (not an anti-join, which the optimizer would
+    # push below the distinct) keeps the reduction ahead of the join.
+    return (refs.join(keys, on, "left").where(F.col("__present").isNull())
+            .select(on, F.lit(True).alias(flag)))

@@ -11,8 +11,6 @@ Every landed sale ends up either loaded or rejected with its reasons.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,13 +18,14 @@ from starloom.functions.money import line_total, overflows_decimal_10_2
 from starloom.functions.text import (PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER, text_key,
                                      with_shown_spelling)
 from starloom.operators.cleaning import fill_nulls, merge_loose_duplicates, split_key_conflicts
+from starloom.operators.constraints import missing_references
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
 from starloom.plans.sales_reports import MONEY_SUM, sales_by_city
 from starloom.plans.sales_star import FACT_COLUMNS, star_from_staging
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
-from starloom.sources.tables import read_version, write_table, write_version
+from starloom.sources.tables import write_table, write_version
 
 
 def land_raw(staging: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -82,16 +81,75 @@ def _keyed_dimension(members: DataFrame, sub: DataFrame, attr: str, sub_key: str
     return result.dimension, rejects
 
 
-@dataclass
 class SnowflakeModel:
-    cities: DataFrame
-    categories: DataFrame
-    departments: DataFrame
-    customers: DataFrame
-    products: DataFrame
-    sellers: DataFrame
-    dimension_rejects: DataFrame
-    sales: DataFrame  # every landed sale with reasons and outcome
+    """The sales snowflake, built on first use of each part.
+
+    Sub-dimension keys are assigned with an action (a checkpointed sort), so
+    parts are computed only when a report needs them.
+    """
+
+    def __init__(self, staging: dict[str, DataFrame] | None = None, **parts: DataFrame):
+        self._staging = staging
+        self._parts = dict(parts)
+
+    def _part(self, name: str, build):
+        if name not in self._parts:
+            self._parts[name] = build()
+        return self._parts[name]
+
+    def _cleaned(self) -> dict[str, DataFrame]:
+        return self._part("cleaned", lambda: clean_in_place(land_raw(self._staging)))
+
+    @property
+    def cities(self) -> DataFrame:
+        return self._part("cities", lambda: city_dimension(self._staging["stg_customers"]))
+
+    @property
+    def categories(self) -> DataFrame:
+        return self._part("categories", lambda: category_dimension(self._staging["stg_products"]))
+
+    @property
+    def departments(self) -> DataFrame:
+        return self._part("departments", lambda: department_dimension(self._staging["stg_sellers"]))
+
+    def _dimension(self, name: str, members: str, sub, attr: str, sub_key: str, key: str):
+        def build():
+            return _keyed_dimension(self._cleaned()[members], sub(), attr, sub_key, key, name)
+        return self._part(name, build)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._dimension("dim_customer", "elt_customers", lambda: self.cities, "city",
+                               "city_id", "customer_id")[0]
+
+    @property
+    def products(self) -> DataFrame:
+        return self._dimension("dim_product", "elt_products", lambda: self.categories, "category",
+                               "category_id", "product_id")[0]
+
+    @property
+    def sellers(self) -> DataFrame:
+        return self._dimension("dim_seller", "elt_sellers", lambda: self.departments, "department",
+                               "department_id", "seller_id")[0]
+
+    @property
+    def dimension_rejects(self) -> DataFrame:
+        def build():
+            parts = [self._dimension("dim_customer", "elt_customers", lambda: self.cities, "city",
+                                     "city_id", "customer_id")[1],
+                     self._dimension("dim_product", "elt_products", lambda: self.categories,
+                                     "category", "category_id", "product_id")[1],
+                     self._dimension("dim_seller", "elt_sellers", lambda: self.departments,
+                                     "department", "department_id", "seller_id")[1]]
+            return parts[0].unionByName(parts[1]).unionByName(parts[2])
+        return self._part("dimension_rejects", build)
+
+    @property
+    def sales(self) -> DataFrame:
+        def build():
+            priced = price_in_place(self._cleaned()["elt_sales"], self._staging["stg_products"])
+            return classify_snowflake_sales(priced, self.customers, self.products, self.sellers)
+        return self._part("sales", build)
 
     @property
     def fact(self) -> DataFrame:
@@ -100,20 +158,17 @@ class SnowflakeModel:
 
 def classify_snowflake_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                              sellers: DataFrame) -> DataFrame:
-    def present(dim, key, flag):
-        return dim.select(key, F.lit(True).alias(flag))
-
     s = (sales.withColumn("__sale_rows", F.count(F.lit(1)).over(Window.partitionBy("sale_id")))
-         .join(present(customers, "customer_id", "__c"), "customer_id", "left")
-         .join(present(products, "product_id", "__p"), "product_id", "left")
-         .join(present(sellers, "seller_id", "__s"), "seller_id", "left"))
+         .join(missing_references(sales, customers, "customer_id", "__c"), "customer_id", "left")
+         .join(missing_references(sales, products, "product_id", "__p"), "product_id", "left")
+         .join(missing_references(sales, sellers, "seller_id", "__s"), "seller_id", "left"))
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
         F.when(F.col("__sale_rows") > 1, F.lit("repeated_sale_id")),
         F.when(overflows_decimal_10_2(F.col("__total_exact")), F.lit("total_overflow")),
-        F.when(F.col("customer_id").isNotNull() & F.col("__c").isNull(), F.lit("unknown_customer")),
-        F.when(F.col("product_id").isNotNull() & F.col("__p").isNull(), F.lit("unknown_product")),
-        F.when(F.col("seller_id").isNotNull() & F.col("__s").isNull(), F.lit("unknown_seller")),
+        F.when(F.col("__c"), F.lit("unknown_customer")),
+        F.when(F.col("__p"), F.lit("unknown_product")),
+        F.when(F.col("__s"), F.lit("unknown_seller")),
     ))
     return (s.withColumn("reasons", reasons)
             .withColumn("outcome", F.when(F.size("reasons") > 0, "rejected").otherwise("loaded"))
@@ -122,20 +177,8 @@ def classify_snowflake_sales(sales: DataFrame, customers: DataFrame, products: D
 
 
 def build_snowflake(staging: dict[str, DataFrame]) -> SnowflakeModel:
-    cleaned = clean_in_place(land_raw(staging))
-    cities = city_dimension(staging["stg_customers"])
-    categories = category_dimension(staging["stg_products"])
-    departments = department_dimension(staging["stg_sellers"])
-    customers, cr = _keyed_dimension(cleaned["elt_customers"], cities, "city", "city_id",
-                                     "customer_id", "dim_customer")
-    products, pr = _keyed_dimension(cleaned["elt_products"], categories, "category",
-                                    "category_id", "product_id", "dim_product")
-    sellers, sr = _keyed_dimension(cleaned["elt_sellers"], departments, "department",
-                                   "department_id", "seller_id", "dim_seller")
-    priced = price_in_place(cleaned["elt_sales"], staging["stg_products"])
-    sales = classify_snowflake_sales(priced, customers, products, sellers)
-    return SnowflakeModel(cities, categories, departments, customers, products, sellers,
-                          cr.unionByName(pr).unionByName(sr), sales)
+    """Lazy snowflake model over the four sales staging tables."""
+    return SnowflakeModel(staging)
 
 
 def snowflake_from_staging(spark: SparkSession, staging_dir: str) -> SnowflakeModel:
@@ -148,17 +191,13 @@ def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str
     Landed tables are versioned: each in-place step writes a complete new
     version before readers are pointed at it.
     """
-    for name, df in land_raw(staging).items():
-        write_version(df, root, name)
-    landed = {n: read_version(spark, root, n) for n in
-              ("elt_customers", "elt_products", "elt_sellers", "elt_sales")}
+    read = spark.read.parquet
+    landed = {name: read(write_version(df, root, name)) for name, df in land_raw(staging).items()}
     cleaned = clean_in_place(landed)
     for name in ("elt_customers", "elt_products", "elt_sellers"):
-        write_version(cleaned[name], root, name)
-    landed = {n: read_version(spark, root, n) for n in
-              ("elt_customers", "elt_products", "elt_sellers", "elt_sales")}
+        landed[name] = read(write_version(cleaned[name], root, name))
     priced = price_in_place(landed["elt_sales"], landed["elt_products"])
-    write_version(priced.drop("__total_exact"), root, "elt_sales")
+    sales_path = write_version(priced.drop("__total_exact"), root, "elt_sales")
 
     cities = city_dimension(landed["elt_customers"])
     categories = category_dimension(landed["elt_products"])
@@ -166,7 +205,6 @@ def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str
     write_table(cities, root, "dim_city")
     write_table(categories, root, "dim_category")
     write_table(departments, root, "dim_department")
-    read = spark.read.parquet
     cities, categories, departments = (read(f"{root}/dim_city"), read(f"{root}/dim_category"),
                                        read(f"{root}/dim_department"))
     customers, cr = _keyed_dimension(landed["elt_customers"], cities, "city", "city_id",
@@ -182,12 +220,15 @@ def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str
     customers, products, sellers = (read(f"{root}/dim_customer"), read(f"{root}/dim_product"),
                                     read(f"{root}/dim_seller"))
     # Recompute the exact total from the stored price for the overflow rule.
-    sales = read_version(spark, root, "elt_sales").withColumn(
+    sales = read(sales_path).withColumn(
         "__total_exact", line_total(F.col("quantity"), F.col("price")))
     classified = classify_snowflake_sales(sales, customers, products, sellers)
     write_table(classified, root, "sales_load", partition_by=["outcome"])
-    return SnowflakeModel(cities, categories, departments, customers, products, sellers,
-                          read(f"{root}/dimension_rejects"), read(f"{root}/sales_load"))
+    return SnowflakeModel(cities=cities, categories=categories, departments=departments,
+                          dim_customer=(customers, None), dim_product=(products, None),
+                          dim_seller=(sellers, None),
+                          dimension_rejects=read(f"{root}/dimension_rejects"),
+                          sales=read(f"{root}/sales_load"))
 
 
 # -- Reports -------------------------------------------------------------------

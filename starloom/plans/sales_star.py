@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import line_total, overflows_decimal_10_2
 from starloom.functions.text import PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER
 from starloom.operators.cleaning import CleanResult, clean_dimension
+from starloom.operators.constraints import missing_references
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
 from starloom.sources.tables import write_table
@@ -43,18 +44,15 @@ def clean_sellers(stg_sellers: DataFrame) -> CleanResult:
     return clean_dimension(stg_sellers, "seller_id", ["name", "department"], {"name": PERSON_PLACEHOLDER})
 
 
-def _presence(dim: DataFrame, key: str, flag: str) -> DataFrame:
-    return dim.select(key, F.lit(True).alias(flag))
-
-
 def classify_star_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                         product_rejects: DataFrame, sellers: DataFrame) -> DataFrame:
     """Every landed sale with its price, total, violated rules and outcome.
 
-    The dimension sides are one row per id, so no join multiplies sales.  Each
-    join is planned by Spark: broadcast when the dimension is small at runtime,
-    otherwise a shuffle join whose skewed keys (the walk-in customer) adaptive
-    execution splits.
+    The dimension sides are one row per id, so no join multiplies sales.  The
+    price lookup is a join Spark plans (broadcast when the catalogue is small at
+    runtime, else a skew-split shuffle join).  Customer and seller references
+    are checked through their distinct missing ids, so the sales are never
+    shuffled by customer (where the walk-in customer would be one hot key).
     """
     lookup = (products.select("product_id", "price", F.lit("ok").alias("__product"))
               .unionByName(product_rejects.select(
@@ -62,18 +60,18 @@ def classify_star_sales(sales: DataFrame, customers: DataFrame, products: DataFr
                   F.lit("rejected").alias("__product"))))
     s = (sales.withColumn("__sale_rows", F.count(F.lit(1)).over(Window.partitionBy("sale_id")))
          .join(lookup, "product_id", "left")
-         .join(_presence(customers, "customer_id", "__customer_ok"), "customer_id", "left")
-         .join(_presence(sellers, "seller_id", "__seller_ok"), "seller_id", "left"))
+         .join(missing_references(sales, customers, "customer_id", "__customer_missing"),
+               "customer_id", "left")
+         .join(missing_references(sales, sellers, "seller_id", "__seller_missing"),
+               "seller_id", "left"))
     total = line_total(F.col("quantity"), F.col("price"))
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
         F.when(F.col("__sale_rows") > 1, F.lit("repeated_sale_id")),
         F.when(F.col("__product") == "rejected", F.lit("rejected_product")),
         F.when(overflows_decimal_10_2(total), F.lit("total_overflow")),
-        F.when(F.col("customer_id").isNotNull() & F.col("__customer_ok").isNull(),
-               F.lit("unknown_customer")),
-        F.when(F.col("seller_id").isNotNull() & F.col("__seller_ok").isNull(),
-               F.lit("unknown_seller")),
+        F.when(F.col("__customer_missing"), F.lit("unknown_customer")),
+        F.when(F.col("__seller_missing"), F.lit("unknown_seller")),
     ))
     outcome = (F.when(F.col("__product").isNull(), F.lit("dropped"))
                .when(F.size("reasons") > 0, F.lit("rejected"))
