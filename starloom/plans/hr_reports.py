@@ -394,3 +394,192 @@ SELECT employee_id, department, """ + _DIVISION_SQL.format("department") + """ A
        CAST(CASE WHEN lead(d) OVER (PARTITION BY employee_id ORDER BY d) IS NULL THEN 1 ELSE 0 END
             AS TINYINT) AS is_current
 FROM kept"""
+
+
+def _exact_round_sql(numerator: str, denominator: str, scale: int) -> str:
+    """numerator / denominator (integers) rounded half away from zero to ``scale`` places."""
+    factor = 10 ** scale
+    q = (f"sign({numerator}) * ((abs(CAST({numerator} AS HUGEINT)) * {factor} * 2 + {denominator})"
+         f" // (2 * CAST({denominator} AS HUGEINT)))")
+    return f"CAST(CAST({q} AS DECIMAL(18,0)) * CAST(1 / {factor} AS DECIMAL(10,{scale})) AS DECIMAL(18,{scale}))"
+
+
+def _pct_sql(new: str, old: str, scale: int) -> str:
+    """Exact percent change of two decimal(12,2) values; NULL unless old > 0."""
+    num = f"(CAST(({new} - {old}) * 100 AS HUGEINT) * 100)"
+    den = f"CAST({old} * 100 AS HUGEINT)"
+    return f"CASE WHEN {old} > 0 THEN {_exact_round_sql(num, den, scale)} END"
+
+
+def _label_sql(new: str, old: str) -> str:
+    """Percent label with two decimals and '%'; NULL when old is 0."""
+    num = f"(CAST(({new} - {old}) * 100 AS HUGEINT) * 100)"
+    den = f"CAST({old} * 100 AS HUGEINT)"
+    cents = (f"sign({num}) * sign({den}) * ((abs({num}) * 100 * 2 + abs({den})) // (2 * abs({den})))")
+    return (f"CASE WHEN {old} = 0 THEN NULL ELSE (CASE WHEN {cents} < 0 THEN '-' ELSE '' END) || "
+            f"CAST(abs({cents}) // 100 AS VARCHAR) || '.' || lpad(CAST(abs({cents}) % 100 AS VARCHAR), 2, '0')"
+            f" || '%' END")
+
+
+_SITE_CTE = "site AS (" + SCD1_SITE_OVERWRITE_SQL + ")"
+_SALARY_CTE = "sal AS (" + SCD3_SALARY_AS_WRITTEN_SQL + ")"
+_VERSIONS_CTE = "v AS (" + SCD2_AS_WRITTEN_SQL + ")"
+_HISTORY_CTE = "h AS (" + SCD2_ASSIGNMENT_HISTORY_SQL + ")"
+
+HR_DEPARTMENT_HISTORY_SQL = "WITH " + _VERSIONS_CTE + """
+SELECT v.employee_id, trim(e.first_name, ' ') || ' ' || trim(e.last_name, ' ') AS full_name,
+       v.department, v.division, v.valid_from, coalesce(v.valid_to, DATE '9999-12-31') AS valid_to_reported,
+       v.is_current, CAST(coalesce(v.valid_to, DATE '2024-12-31') - v.valid_from AS INTEGER) AS days_in_department
+FROM v JOIN stg_employees e ON e.employee_id = v.employee_id"""
+
+HR_SALARY_EVOLUTION_SQL = "WITH " + _SITE_CTE + ", " + _SALARY_CTE + """
+SELECT e.employee_id, trim(e.first_name, ' ') || ' ' || trim(e.last_name, ' ') AS full_name,
+       trim(e.title, ' ') AS title, site.site, sal.previous_salary, sal.salary,
+       CASE WHEN sal.previous_salary IS NULL THEN 'Sin cambio registrado'
+            ELSE """ + _label_sql("sal.salary", "sal.previous_salary") + """ END AS change_label,
+       sal.last_adjustment_date, sal.last_adjustment_type
+FROM stg_employees e JOIN site ON site.employee_id = e.employee_id
+JOIN sal ON sal.employee_id = e.employee_id"""
+
+HR_SALARY_BY_DEPARTMENT_SQL = "WITH " + _VERSIONS_CTE + ", " + _SALARY_CTE + """
+, j AS (SELECT v.department, sal.salary FROM v JOIN sal ON sal.employee_id = v.employee_id
+        WHERE v.is_current = 1)
+SELECT min(department) AS department, """ + _DIVISION_SQL.format("min(department)") + """ AS division,
+       count(*) AS headcount,
+       """ + _exact_round_sql("sum(CAST(salary * 100 AS HUGEINT))", "(count(*) * 100)", 2) + """ AS average_salary,
+       min(salary) AS minimum_salary, max(salary) AS maximum_salary
+FROM j GROUP BY lower(strip_accents(rtrim(department, ' ')))"""
+
+HR_SCD_SUMMARY_SQL = "WITH " + _SITE_CTE + ", " + _SALARY_CTE + ", " + _VERSIONS_CTE + """
+SELECT 'SCD Tipo 1' AS scd_type, count(*) FILTER (WHERE site IS NOT NULL) AS affected_rows FROM site
+UNION ALL SELECT 'SCD Tipo 2', count(*) FILTER (WHERE is_current = 0) FROM v
+UNION ALL SELECT 'SCD Tipo 3', count(*) FILTER (WHERE previous_salary IS NOT NULL) FROM sal"""
+
+SCD2_INTEGRITY_CHECK_SQL = "WITH " + _VERSIONS_CTE + """
+, s AS (SELECT employee_id, valid_from AS f, coalesce(valid_to, DATE '9999-12-31') AS t, is_current,
+               row_number() OVER (PARTITION BY employee_id ORDER BY valid_from,
+                                  coalesce(valid_to, DATE '9999-12-31')) AS r FROM v),
+per AS (SELECT employee_id, CAST(sum(is_current) AS BIGINT) AS current_versions FROM s GROUP BY 1),
+ov AS (SELECT a.employee_id, count(*) AS overlaps FROM s a JOIN s b
+       ON a.employee_id = b.employee_id AND a.r < b.r AND a.f <= b.t AND b.f <= a.t GROUP BY 1),
+gp AS (SELECT a.employee_id, count(*) AS gaps FROM s a JOIN s b
+       ON a.employee_id = b.employee_id AND b.r = a.r + 1 AND b.f > a.t + 1 GROUP BY 1)
+SELECT per.employee_id, per.current_versions, coalesce(ov.overlaps, 0) AS overlaps,
+       coalesce(gp.gaps, 0) AS gaps
+FROM per LEFT JOIN ov USING (employee_id) LEFT JOIN gp USING (employee_id)
+WHERE per.current_versions <> 1 OR coalesce(ov.overlaps, 0) > 0 OR coalesce(gp.gaps, 0) > 0"""
+
+ASSIGNMENT_AS_OF_SQL = "WITH " + _HISTORY_CTE + """
+SELECT employee_id, department, division, valid_from, is_current FROM h
+WHERE valid_from <= DATE '2023-06-30' AND (valid_to IS NULL OR valid_to >= DATE '2023-06-30')"""
+
+CURRENT_TENURE_BY_DIVISION_SQL = "WITH " + _HISTORY_CTE + """
+, c AS (SELECT division, CAST(DATE '2024-12-31' - valid_from AS BIGINT) AS days FROM h
+        WHERE is_current = 1 AND valid_from <= DATE '2024-12-31')
+SELECT division, count(*) AS employees,
+       """ + _exact_round_sql("sum(days)", "count(*)", 2) + """ AS average_days,
+       CAST(max(days) AS INTEGER) AS max_days
+FROM c GROUP BY division"""
+
+DEPARTMENT_TRANSFER_MATRIX_SQL = "WITH " + _HISTORY_CTE + """
+, m AS (SELECT year(valid_from) AS year, department AS to_department,
+               lag(department) OVER (PARTITION BY employee_id ORDER BY valid_from) AS from_department
+        FROM h)
+SELECT CAST(year AS INTEGER) AS year, min(from_department) AS from_department,
+       min(to_department) AS to_department, count(*) AS moves
+FROM m WHERE from_department IS NOT NULL
+GROUP BY year, lower(strip_accents(rtrim(from_department, ' '))),
+         lower(strip_accents(rtrim(to_department, ' ')))"""
+
+CHECK_EMPLOYEE_EMAIL_UNIQUE_SQL = """
+SELECT lower(trim(email, ' ')) AS email, count(*) AS employee_count,
+       list_sort(list(employee_id)) AS employee_ids
+FROM stg_employees WHERE email IS NOT NULL GROUP BY 1 HAVING count(*) > 1"""
+
+
+def _snapshot_sql(versions_cte: str, salary_cte: str, require_started: bool) -> str:
+    started = " AND v.valid_from <= DATE '2024-12-31'" if require_started else ""
+    return "WITH " + versions_cte + ", " + salary_cte + """
+SELECT v.employee_id, v.department, v.valid_from, DATE '2024-12-31' AS snapshot_date, sal.salary,
+       """ + _pct_sql("sal.salary", "sal.previous_salary", 4) + """ AS salary_change_pct,
+       CAST(coalesce(v.valid_to, DATE '2024-12-31') - v.valid_from AS INTEGER) AS days_in_department,
+       CAST(date_trunc('month', v.valid_from) = date_trunc('month', e.hire_date) AS TINYINT) AS is_new_hire,
+       CAST(v.valid_from > e.hire_date AS TINYINT) AS is_department_change,
+       CAST(sal.previous_salary IS NOT NULL AS TINYINT) AS is_raise
+FROM v JOIN stg_employees e ON e.employee_id = v.employee_id
+JOIN sal ON sal.employee_id = v.employee_id WHERE v.is_current = 1""" + started
+
+
+HR_WAREHOUSE_LOAD_SQL = _snapshot_sql(_VERSIONS_CTE, _SALARY_CTE, False)
+HR_WAREHOUSE_LOAD_CORRECTED_SQL = _snapshot_sql(
+    "v AS (" + SCD2_ASSIGNMENT_HISTORY_SQL + ")", "sal AS (" + SCD3_SALARY_PREVIOUS_SQL + ")", True)
+
+HR_MONTHLY_SNAPSHOT_REPORT_SQL = "WITH f AS (" + HR_WAREHOUSE_LOAD_SQL + "), " + _SITE_CTE + """
+SELECT f.employee_id, CAST(2024 AS SMALLINT) AS year, 'December' AS month_name,
+       trim(e.first_name, ' ') || ' ' || trim(e.last_name, ' ') AS full_name, trim(e.title, ' ') AS title,
+       site.site, f.department, """ + _DIVISION_SQL.format("f.department") + """ AS division, f.salary,
+       f.salary_change_pct, f.days_in_department,
+       CASE WHEN f.is_new_hire = 1 THEN 'SÍ' ELSE 'NO' END AS new_hire,
+       CASE WHEN f.is_department_change = 1 THEN 'SÍ' ELSE 'NO' END AS department_change,
+       CASE WHEN f.is_raise = 1 THEN 'SÍ' ELSE 'NO' END AS raise
+FROM f JOIN stg_employees e ON e.employee_id = f.employee_id
+JOIN site ON site.employee_id = f.employee_id"""
+
+
+def monthly_snapshot_sql(first_month: str, end_exclusive: str) -> str:
+    """Brute-force monthly history: every employee and month end, salary by correlated lookup."""
+    return "WITH " + _HISTORY_CTE + """,
+months AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS m
+           FROM range(TIMESTAMP '""" + first_month + "', TIMESTAMP '" + end_exclusive + """',
+                      INTERVAL 1 MONTH) t(d)),
+base AS (
+  SELECT e.employee_id, months.m, e.hire_date, e.salary AS staged,
+         (SELECT arg_max(s.new_salary, (s.change_date, s.history_id)) FROM stg_salary_history s
+          WHERE s.employee_id = e.employee_id AND s.change_date <= months.m) AS adj
+  FROM stg_employees e JOIN months ON e.hire_date <= months.m),
+sal AS (SELECT *, coalesce(adj, staged) AS salary,
+               lag(coalesce(adj, staged)) OVER (PARTITION BY employee_id ORDER BY m) AS prior
+        FROM base)
+SELECT s.employee_id, s.m AS snapshot_date, h.department, h.division, h.valid_from, s.salary,
+       """ + _pct_sql("s.salary", "s.prior", 4) + """ AS salary_change_pct,
+       CAST(s.m - h.valid_from AS INTEGER) AS days_in_department,
+       CAST(date_trunc('month', s.m) = date_trunc('month', s.hire_date) AS TINYINT) AS is_new_hire,
+       CAST(date_trunc('month', h.valid_from) = date_trunc('month', s.m) AND h.valid_from > s.hire_date
+            AS TINYINT) AS is_department_change,
+       CAST(coalesce(s.salary > s.prior, false) AS TINYINT) AS is_raise
+FROM sal s JOIN h ON h.employee_id = s.employee_id AND h.valid_from <= s.m
+ AND (h.valid_to IS NULL OR h.valid_to >= s.m)"""
+
+
+PERIODIC_SNAPSHOT_MONTHLY_SQL = monthly_snapshot_sql("2018-01-01", "2025-01-01")
+
+HEADCOUNT_BY_DIVISION_MONTH_SQL = "WITH p AS (" + PERIODIC_SNAPSHOT_MONTHLY_SQL + """)
+SELECT snapshot_date, division, count(*) AS headcount, CAST(sum(salary) AS DECIMAL(22,2)) AS payroll,
+       CAST(sum(is_new_hire) AS BIGINT) AS new_hires, CAST(sum(is_department_change) AS BIGINT) AS transfers_in
+FROM p GROUP BY 1, 2"""
+
+EMPLOYEE_DIMENSION_AUDIT_SQL = """
+WITH before_sal AS (SELECT * FROM stg_salary_history WHERE change_date < DATE '2024-01-01'),
+b_latest AS (SELECT * FROM before_sal QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY history_id DESC) = 1),
+a_latest AS (SELECT * FROM stg_salary_history QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY history_id DESC) = 1),
+b_site AS (SELECT employee_id, arg_max(trim(new_site, ' '), (updated_at, update_id)) AS s FROM site_updates
+           WHERE new_site IS NOT NULL AND trim(new_site, ' ') <> '' AND updated_at < TIMESTAMP '2024-01-01 00:00:00'
+           GROUP BY 1),
+a_site AS (SELECT employee_id, arg_max(trim(new_site, ' '), (updated_at, update_id)) AS s FROM site_updates
+           WHERE new_site IS NOT NULL AND trim(new_site, ' ') <> '' GROUP BY 1),
+cmp AS (
+  SELECT e.employee_id,
+    coalesce(bs.s, trim(e.site, ' ')) AS b1, coalesce(asite.s, trim(e.site, ' ')) AS a1,
+    coalesce(b.new_salary, e.salary) AS b2, coalesce(a.new_salary, e.salary) AS a2,
+    CASE WHEN b.employee_id IS NOT NULL THEN e.salary END AS b3,
+    CASE WHEN a.employee_id IS NOT NULL THEN e.salary END AS a3,
+    b.change_date AS b4, a.change_date AS a4, b.adjustment_type AS b5, a.adjustment_type AS a5
+  FROM stg_employees e LEFT JOIN b_latest b ON b.employee_id = e.employee_id
+  LEFT JOIN a_latest a ON a.employee_id = e.employee_id
+  LEFT JOIN b_site bs ON bs.employee_id = e.employee_id
+  LEFT JOIN a_site asite ON asite.employee_id = e.employee_id)
+SELECT employee_id, TIMESTAMP '2024-01-01 00:00:00' AS created_at,
+       CASE WHEN b1 IS NOT DISTINCT FROM a1 AND b2 IS NOT DISTINCT FROM a2 AND b3 IS NOT DISTINCT FROM a3
+                 AND b4 IS NOT DISTINCT FROM a4 AND b5 IS NOT DISTINCT FROM a5
+            THEN TIMESTAMP '2024-01-01 00:00:00' ELSE TIMESTAMP '2025-01-01 00:00:00' END AS updated_at
+FROM cmp"""

@@ -155,3 +155,25 @@ SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, count(*) AS row
        count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(sold_at) > 86400000000) / count(*) AS late_share,
        max(epoch_us(loaded_at) - epoch_us(sold_at)) / 3600000000.0 AS max_delay_hours
 FROM stg_transactions GROUP BY 1"""
+
+CHECK_SALES_NOT_NULL_SQL = """
+SELECT sale_id, loaded_at, list_filter([
+         CASE WHEN sale_id IS NULL THEN 'sale_id' END, CASE WHEN customer_id IS NULL THEN 'customer_id' END,
+         CASE WHEN product_id IS NULL THEN 'product_id' END, CASE WHEN seller_id IS NULL THEN 'seller_id' END,
+         CASE WHEN quantity IS NULL THEN 'quantity' END, CASE WHEN sold_at IS NULL THEN 'sold_at' END],
+       lambda x: x IS NOT NULL) AS missing_columns
+FROM stg_transactions
+WHERE sale_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR seller_id IS NULL
+   OR quantity IS NULL OR sold_at IS NULL"""
+
+CHECK_DOMAIN_OVERFLOW_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'stg_customers' AS table_name, customer_id AS row_id, 'name' AS column_name
+  FROM stg_customers WHERE length(name) > 100
+  UNION ALL SELECT 'stg_products', product_id, 'product' FROM stg_products WHERE length(product) > 100
+  UNION ALL SELECT 'stg_department_changes', change_id, 'reason' FROM stg_department_changes
+  WHERE length(reason) > 200
+  UNION ALL SELECT 'stg_employees', employee_id, 'full_name' FROM stg_employees
+  WHERE length(trim(first_name, ' ') || ' ' || trim(last_name, ' ')) > 200
+  UNION ALL SELECT 'stg_transactions', t.sale_id, 'total' FROM stg_transactions t
+  JOIN stg_products p ON p.product_id = t.product_id WHERE abs(t.quantity * p.price) > 99999999.99) u"""

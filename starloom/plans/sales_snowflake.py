@@ -393,3 +393,106 @@ WITH p AS (SELECT product_id, CASE WHEN count(DISTINCT price) = 1 THEN max(price
 SELECT t.sale_id, t.customer_id, t.product_id, t.seller_id, t.quantity, p.price,
        CAST(t.quantity * p.price AS DECIMAL(21,2)) AS total, p.product_id IS NOT NULL AS matched
 FROM stg_transactions t LEFT JOIN p ON p.product_id = t.product_id"""
+
+DEPARTMENT_SUBDIMENSION_SQL = _subdimension_sql("stg_sellers", "department", "department_id", False)
+
+SNOWFLAKE_MODEL_SQL = """
+WITH dim_city AS (""" + CITY_SUBDIMENSION_SQL + """),
+dim_category AS (""" + CATEGORY_SUBDIMENSION_SQL + """),
+dim_department AS (""" + DEPARTMENT_SUBDIMENSION_SQL + """),
+cust AS (
+  SELECT customer_id, min(name) AS name, min(city) AS city, age
+  FROM (SELECT customer_id, coalesce(name, 'Sin Nombre') AS name, city, age
+        FROM stg_customers WHERE customer_id IS NOT NULL)
+  GROUP BY customer_id, lower(strip_accents(rtrim(name, ' '))),
+           lower(strip_accents(rtrim(city, ' '))), age),
+cust_keyed AS (
+  SELECT c.customer_id, c.name, c.age, d.city_id FROM cust c JOIN dim_city d
+    ON lower(strip_accents(rtrim(c.city, ' '))) = lower(strip_accents(rtrim(d.city, ' ')))),
+dim_customer AS (SELECT * FROM cust_keyed QUALIFY count(*) OVER (PARTITION BY customer_id) = 1),
+prod_keyed AS (
+  SELECT p.product_id, coalesce(p.product, 'Producto Desconocido') AS product, p.price, d.category_id
+  FROM stg_products p JOIN dim_category d
+    ON lower(strip_accents(rtrim(p.category, ' '))) = lower(strip_accents(rtrim(d.category, ' ')))
+  WHERE p.product_id IS NOT NULL),
+dim_product AS (SELECT * FROM prod_keyed QUALIFY count(*) OVER (PARTITION BY product_id) = 1),
+sell_keyed AS (
+  SELECT s.seller_id, coalesce(s.name, 'Sin Nombre') AS name, d.department_id
+  FROM stg_sellers s JOIN dim_department d
+    ON lower(strip_accents(rtrim(s.department, ' '))) = lower(strip_accents(rtrim(d.department, ' ')))
+  WHERE s.seller_id IS NOT NULL),
+dim_seller AS (SELECT * FROM sell_keyed QUALIFY count(*) OVER (PARTITION BY seller_id) = 1),
+prices AS (SELECT product_id, CASE WHEN count(*) = 1 THEN max(price) END AS price
+           FROM stg_products WHERE product_id IS NOT NULL GROUP BY product_id),
+classified AS (
+  SELECT t.*, count(*) OVER (PARTITION BY t.sale_id) AS n, pr.price,
+         t.quantity * pr.price AS total_exact,
+         t.customer_id IS NOT NULL AND c.customer_id IS NULL AS c_missing,
+         t.product_id IS NOT NULL AND p.product_id IS NULL AS p_missing,
+         t.seller_id IS NOT NULL AND s.seller_id IS NULL AS s_missing
+  FROM stg_transactions t
+  LEFT JOIN prices pr ON pr.product_id = t.product_id
+  LEFT JOIN dim_customer c ON c.customer_id = t.customer_id
+  LEFT JOIN dim_product p ON p.product_id = t.product_id
+  LEFT JOIN dim_seller s ON s.seller_id = t.seller_id),
+fact AS (
+  SELECT sale_id, customer_id, product_id, seller_id, quantity, price,
+         CAST(total_exact AS DECIMAL(10,2)) AS total, sold_at
+  FROM classified
+  WHERE sale_id IS NOT NULL AND n = 1 AND NOT coalesce(abs(total_exact) > 99999999.99, false)
+    AND NOT c_missing AND NOT p_missing AND NOT s_missing)
+"""
+
+SALES_SNOWFLAKE_LOAD_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT sale_id, customer_id, product_id, seller_id, quantity, price, total FROM fact"""
+
+SNOWFLAKE_SALES_BY_CITY_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT d.city, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id JOIN dim_city d ON d.city_id = c.city_id
+GROUP BY d.city_id, d.city"""
+
+SNOWFLAKE_REVENUE_BY_CATEGORY_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT d.category, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_product p ON p.product_id = f.product_id
+JOIN dim_category d ON d.category_id = p.category_id
+GROUP BY d.category_id, d.category"""
+
+SNOWFLAKE_SELLER_PERFORMANCE_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT min(s.name) AS seller, d.department, CAST(sum(f.total) AS DECIMAL(20,2)) AS sales_generated
+FROM fact f JOIN dim_seller s ON s.seller_id = f.seller_id
+JOIN dim_department d ON d.department_id = s.department_id
+GROUP BY lower(strip_accents(rtrim(s.name, ' '))), d.department_id, d.department"""
+
+SNOWFLAKE_TOP_CUSTOMERS_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT min(c.name) AS customer, d.city, CAST(sum(f.total) AS DECIMAL(20,2)) AS total_purchased
+FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id JOIN dim_city d ON d.city_id = c.city_id
+GROUP BY lower(strip_accents(rtrim(c.name, ' '))), d.city_id, d.city"""
+
+SELLER_DEPARTMENT_QUARTERLY_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT CAST(year(f.sold_at) AS INTEGER) AS year, CAST(quarter(f.sold_at) AS INTEGER) AS quarter,
+       d.department, count(*) AS sales, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
+FROM fact f JOIN dim_seller s ON s.seller_id = f.seller_id
+JOIN dim_department d ON d.department_id = s.department_id
+GROUP BY 1, 2, d.department_id, d.department"""
+
+SELLER_DEPARTMENT_SUBDIMENSION_SQL = "WITH d AS (" + DEPARTMENT_SUBDIMENSION_SQL + """),
+s AS (SELECT DISTINCT seller_id, coalesce(name, 'Sin Nombre') AS name, department FROM stg_sellers)
+SELECT s.seller_id, s.name, d.department_id, d.department FROM s JOIN d
+  ON lower(strip_accents(rtrim(s.department, ' '))) = lower(strip_accents(rtrim(d.department, ' ')))"""
+
+
+def _reconcile_sql() -> str:
+    from starloom.plans.sales_reports import STAR_SALES_BY_CITY_SQL
+
+    return "WITH star AS (" + STAR_SALES_BY_CITY_SQL + "), flake AS (" + SNOWFLAKE_SALES_BY_CITY_SQL + """)
+SELECT CASE WHEN s.city IS NULL THEN f.city WHEN f.city IS NULL THEN s.city ELSE least(s.city, f.city) END
+         AS city,
+       s.revenue AS star_revenue, f.revenue AS snowflake_revenue,
+       CAST(coalesce(s.revenue, 0) - coalesce(f.revenue, 0) AS DECIMAL(21,2)) AS difference
+FROM (SELECT * FROM star WHERE city IS NOT NULL) s FULL OUTER JOIN flake f
+  ON lower(strip_accents(rtrim(s.city, ' '))) = lower(strip_accents(rtrim(f.city, ' ')))
+UNION ALL
+SELECT city, revenue, NULL, CAST(coalesce(revenue, 0) AS DECIMAL(21,2)) FROM star WHERE city IS NULL"""
+
+
+STAR_SNOWFLAKE_RECONCILE_SQL = _reconcile_sql()

@@ -38,12 +38,7 @@ def test_sales_stream_matches_batch(spark, small_dir):
     sales_streams.run_sales_streams(spark, stream, prices.select("product_id", "price"), root)
     got = sales_streams.stored_first_arrivals(spark, root)
     assert_same_rows(got.collect(), duck_rows(small_dir, sales_incremental.FIRST_ARRIVAL_PER_SALE_SQL))
-    daily_sql = sales_star.STAR_MODEL_SQL + ", first AS (" + \
-        sales_incremental.FIRST_ARRIVAL_PER_SALE_SQL + """)
-SELECT CAST(f.sold_at AS DATE) AS sale_date, count(*) AS sale_count,
-       CAST(sum(f.quantity * p.price) AS DECIMAL(31,2)) AS revenue,
-       count(*) FILTER (WHERE epoch_us(f.loaded_at) - epoch_us(f.sold_at) > 86400000000) AS late_count
-FROM first f LEFT JOIN dim_product p ON p.product_id = f.product_id GROUP BY 1"""
+    daily_sql = sales_streams.SALES_STREAM_DAILY_REVENUE_SQL
     assert_same_rows(sales_streams.daily_revenue_view(spark, root).collect(),
                      duck_rows(small_dir, daily_sql))
     # A rerun over the same input resumes from the checkpoint and changes nothing.
@@ -93,28 +88,7 @@ def test_incremental_batches_resume_and_compose(spark, small_dir):
     assert_same_rows(got.collect(), duck_rows(small_dir, hr_reports.SCD2_ASSIGNMENT_HISTORY_SQL))
 
 
-MONTHLY_SNAPSHOT_BRUTE_SQL = """
-WITH h AS (""" + hr_reports.SCD2_ASSIGNMENT_HISTORY_SQL + """),
-months AS (SELECT CAST(last_day(CAST(d AS DATE)) AS DATE) AS m
-           FROM range(TIMESTAMP '2023-01-01', TIMESTAMP '2024-07-01', INTERVAL 1 MONTH) t(d)),
-base AS (
-  SELECT e.employee_id, months.m, e.hire_date, e.salary AS staged,
-         (SELECT arg_max(s.new_salary, (s.change_date, s.history_id)) FROM stg_salary_history s
-          WHERE s.employee_id = e.employee_id AND s.change_date <= months.m) AS adj
-  FROM stg_employees e JOIN months ON e.hire_date <= months.m),
-sal AS (SELECT *, coalesce(adj, staged) AS salary,
-               lag(coalesce(adj, staged)) OVER (PARTITION BY employee_id ORDER BY m) AS prior
-        FROM base)
-SELECT s.employee_id, s.m AS snapshot_date, h.department, h.division, h.valid_from, s.salary,
-       CASE WHEN s.prior > 0 THEN CAST(round((s.salary - s.prior) / s.prior * 100, 4) AS DECIMAL(8,4)) END
-         AS salary_change_pct,
-       CAST(s.m - h.valid_from AS INTEGER) AS days_in_department,
-       CAST(date_trunc('month', s.m) = date_trunc('month', s.hire_date) AS TINYINT) AS is_new_hire,
-       CAST(date_trunc('month', h.valid_from) = date_trunc('month', s.m) AND h.valid_from > s.hire_date
-            AS TINYINT) AS is_department_change,
-       CAST(coalesce(s.salary > s.prior, false) AS TINYINT) AS is_raise
-FROM sal s JOIN h ON h.employee_id = s.employee_id AND h.valid_from <= s.m
- AND (h.valid_to IS NULL OR h.valid_to >= s.m)"""
+MONTHLY_SNAPSHOT_BRUTE_SQL = hr_reports.monthly_snapshot_sql("2023-01-01", "2024-07-01")
 
 
 def test_monthly_snapshot_matches_brute_force(spark, small_dir):
