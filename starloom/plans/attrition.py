@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.plans import hr
-from starloom.sources.staging import read_hr_staging
+from starloom.sources.staging import read_staging
 
 FEATURES = ["tenure_years", "moves", "adjustments", "pay_cuts", "last_change_pct"]
 
@@ -70,7 +70,9 @@ def train_attrition_model(features: DataFrame, holdout_fraction: float = 0.25):
 
 def employee_attrition_model(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Train on the staged workforce and score every employee."""
-    feats = employee_features(read_hr_staging(spark, staging_dir))
+    staging = {t: read_staging(spark, staging_dir, t)
+               for t in ("stg_employees", "stg_department_changes", "stg_salary_history")}
+    feats = employee_features(staging)
     model, auc = train_attrition_model(feats)
     scored = model.transform(feats)
     return scored.select(
