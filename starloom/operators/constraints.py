@@ -103,3 +103,14 @@ def missing_references(child: DataFrame, parent: DataFrame, on: str, flag: str,
     # push below the distinct) keeps the reduction ahead of the join.
     return (refs.join(keys, on, "left").where(F.col("__present").isNull())
             .select(on, F.lit(True).alias(flag)))
+
+
+def repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Non-NULL ``key`` values on more than one row of ``df``, flagged.
+
+    A hash aggregate with map-side partial counts: a key repeated millions of
+    times becomes one partial count per task, so no task has to hold all its
+    rows (a window partitioned by the key would).
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.where(F.col("__n") > 1).select(key, F.lit(True).alias(flag))

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import OPEN_END, as_date, days_between
+from starloom.functions.dates import as_date, days_between
 from starloom.functions.money import percent_change
 from starloom.functions.text import code_points, text_key, trim_spaces
 from starloom.operators.cleaning import map_categories
@@ -24,8 +24,6 @@ from starloom.operators.constraints import (check_foreign_key, check_not_null,
 from starloom.operators.keys import surrogate_keys
 from starloom.operators.modelling import date_dimension
 from starloom.operators.scd import latest_value, scd2_versions_from_events, top_two
-from starloom.session import job_dir
-from starloom.sources.staging import read_hr_staging
 from starloom.sources.tables import write_table
 
 # Departments grouped into divisions (compared ignoring case, accents and

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import OPEN_END, as_date, days_between, full_month_name
 from starloom.functions.money import percent_label
 from starloom.functions.text import text_key
-from starloom.operators.joins import join_as_of, latest_per_key
+from starloom.operators.joins import latest_per_key
 from starloom.operators.modelling import date_dimension
 from starloom.operators.scd import audit_timestamps, integrity_issues
 from starloom.operators.snapshots import monthly_snapshot

@@ -11,14 +11,13 @@ Every landed sale ends up either loaded or rejected with its reasons.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import line_total, overflows_decimal_10_2
-from starloom.functions.text import (PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER, text_key,
-                                     with_shown_spelling)
+from starloom.functions.text import PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER, text_key
 from starloom.operators.cleaning import fill_nulls, merge_loose_duplicates, split_key_conflicts
-from starloom.operators.constraints import missing_references
+from starloom.operators.constraints import missing_references, repeated_keys
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
 from starloom.plans.sales_reports import MONEY_SUM, sales_by_city
@@ -158,13 +157,13 @@ class SnowflakeModel:
 
 def classify_snowflake_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                              sellers: DataFrame) -> DataFrame:
-    s = (sales.withColumn("__sale_rows", F.count(F.lit(1)).over(Window.partitionBy("sale_id")))
+    s = (sales.join(repeated_keys(sales, "sale_id", "__repeated"), "sale_id", "left")
          .join(missing_references(sales, customers, "customer_id", "__c"), "customer_id", "left")
          .join(missing_references(sales, products, "product_id", "__p"), "product_id", "left")
          .join(missing_references(sales, sellers, "seller_id", "__s"), "seller_id", "left"))
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
-        F.when(F.col("__sale_rows") > 1, F.lit("repeated_sale_id")),
+        F.when(F.col("__repeated"), F.lit("repeated_sale_id")),
         F.when(overflows_decimal_10_2(F.col("__total_exact")), F.lit("total_overflow")),
         F.when(F.col("__c"), F.lit("unknown_customer")),
         F.when(F.col("__p"), F.lit("unknown_product")),

@@ -17,13 +17,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.money import line_total, overflows_decimal_10_2
 from starloom.functions.text import PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER
 from starloom.operators.cleaning import CleanResult, clean_dimension
-from starloom.operators.constraints import missing_references
+from starloom.operators.constraints import missing_references, repeated_keys
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
 from starloom.sources.tables import write_table
@@ -58,7 +58,7 @@ def classify_star_sales(sales: DataFrame, customers: DataFrame, products: DataFr
               .unionByName(product_rejects.select(
                   "product_id", F.lit(None).cast("decimal(10,2)").alias("price"),
                   F.lit("rejected").alias("__product"))))
-    s = (sales.withColumn("__sale_rows", F.count(F.lit(1)).over(Window.partitionBy("sale_id")))
+    s = (sales.join(repeated_keys(sales, "sale_id", "__repeated"), "sale_id", "left")
          .join(lookup, "product_id", "left")
          .join(missing_references(sales, customers, "customer_id", "__customer_missing"),
                "customer_id", "left")
@@ -67,7 +67,7 @@ def classify_star_sales(sales: DataFrame, customers: DataFrame, products: DataFr
     total = line_total(F.col("quantity"), F.col("price"))
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
-        F.when(F.col("__sale_rows") > 1, F.lit("repeated_sale_id")),
+        F.when(F.col("__repeated"), F.lit("repeated_sale_id")),
         F.when(F.col("__product") == "rejected", F.lit("rejected_product")),
         F.when(overflows_decimal_10_2(total), F.lit("total_overflow")),
         F.when(F.col("__customer_missing"), F.lit("unknown_customer")),
