@@ -90,12 +90,32 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: list[str]) -> DataFra
     """Idempotent append: add ``rows`` whose key is not yet in ``target``.
 
     One row per new key is kept (the smallest row), so re-inserting the same
-    rows changes nothing.
+    rows changes nothing.  Rows with a NULL key part are skipped: a key cannot
+    be NULL, and such rows would never match and be added again on every run.
     """
     cols = target.columns
-    fresh = rows.select(*cols).join(target.select(*key), key, "left_anti")
+    keyed = rows.select(*cols).dropna(subset=key)
+    fresh = keyed.join(target.select(*key), key, "left_anti")
     others = [c for c in cols if c not in key]
     if others:
         first = fresh.groupBy(*key).agg(F.min(F.struct(*others)).alias("_r"))
         fresh = first.select(*key, *[F.col("_r")[c].alias(c) for c in others])
     return target.unionByName(fresh.select(*cols))
+
+
+def insert_partial_columns(rows: DataFrame, schema) -> DataFrame:
+    """Load a subset of a table's columns; the columns not given are NULL.
+
+    ``schema`` is the target ``StructType``; given columns are cast to their
+    declared types and the result has the target's column order.
+    """
+    cols = []
+    for field in schema.fields:
+        value = F.col(field.name) if field.name in rows.columns else F.lit(None)
+        cols.append(value.cast(field.dataType).alias(field.name))
+    return rows.select(*cols)
+
+
+def insert_select(target: DataFrame, rows: DataFrame) -> DataFrame:
+    """Append a query result to a table, binding columns by name."""
+    return target.unionByName(rows.select(*target.columns))
