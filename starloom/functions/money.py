@@ -26,8 +26,8 @@ def percent_change(new: Column, old: Column, scale: int) -> Column:
 def percent_label(new: Column, old: Column) -> Column:
     """Percent change as text with exactly two decimals and a '%' sign.
 
-    NULL when ``old`` is 0 (division by zero gives NULL, as in the original
-    report).  No thousands separator; a leading '-' when negative.
+    NULL when ``old`` is 0 (a division by zero yields NULL rather than an
+    error, so one bad row does not stop the report).  No thousands separator; a leading '-' when negative.
     """
     pct = F.round(F.try_divide(new - old, old) * 100, 2).cast("decimal(38,2)")
     return F.concat(pct.cast("string"), F.lit("%"))

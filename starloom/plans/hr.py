@@ -1,10 +1,10 @@
 """Workforce (HR) warehouse: calendar, department history, employee dimension, snapshots.
 
-Two modes are offered.  *As written* reproduces the original load: the type 2
-history is seeded from staging, closed once by the first change naming the
-old department, then every change is appended as current (so an employee can
-end up with several current versions), and the type 3 "previous salary" is
-the hiring salary.  *Corrected* chains the history so each change closes the
+Two modes are offered.  *As written* is the compatibility mode whose results
+existing reports were built on: the type 2 history is seeded from staging,
+closed once by the first change naming the old department, then every change
+is appended as current (so an employee can end up with several current
+versions), and the type 3 "previous salary" is the hiring salary.  *Corrected* chains the history so each change closes the
 version before it, and takes the salary immediately before the latest one.
 """
 

@@ -1,4 +1,4 @@
-"""Golden results on the original seed rows of both warehouses.
+"""Golden results on the small seed rows of both warehouses.
 
 The rows below are the small seed data the warehouses were first built on;
 the emails and timestamps are made up for the test.
