@@ -272,10 +272,15 @@ def load_hr_warehouse(spark: SparkSession, staging: dict[str, DataFrame], root:
     fact = surrogate_keys(
         rows.join(dim_employee.select("employee_id", "employee_sk"), "employee_id"),
         "snapshot_sk", ["employee_id", "assignment_sk"])
-    problems = (check_primary_key(fact, ["snapshot_sk"]).count()
-                + check_foreign_key(fact, dim_employee, "employee_sk").count()
-                + check_foreign_key(fact, dim_assignment, "assignment_sk").count()
-                + check_foreign_key(fact, dim_date, "date_sk").count())
+    # Every violated rule contributes rows; one union is counted in one job.
+    violations = (check_primary_key(fact, ["snapshot_sk"]).select(F.lit("primary_key").alias("rule"))
+                  .unionByName(check_foreign_key(fact, dim_employee, "employee_sk")
+                               .select(F.lit("employee_sk").alias("rule")))
+                  .unionByName(check_foreign_key(fact, dim_assignment, "assignment_sk")
+                               .select(F.lit("assignment_sk").alias("rule")))
+                  .unionByName(check_foreign_key(fact, dim_date, "date_sk")
+                               .select(F.lit("date_sk").alias("rule"))))
+    problems = violations.count()
     if problems:
         raise ValueError(f"snapshot fact breaks {problems} key or reference constraints")
     write_table(fact.select("snapshot_sk", "employee_sk", "assignment_sk", "date_sk",

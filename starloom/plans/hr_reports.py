@@ -258,6 +258,10 @@ def periodic_snapshot_monthly(spark: SparkSession, staging_dir: str) -> DataFram
     """Monthly workforce history, written with one partition per snapshot month."""
     rows = periodic_snapshot(spark, _staging(spark, staging_dir))
     root = job_dir(spark, "periodic_snapshot")
+    # Range partitioning by (month, employee) writes a few files per month and
+    # still splits a large month across tasks (hashing by month would not).
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.repartitionByRange(parts, "snapshot_date", "employee_id")
     write_table(rows, root, "fact_monthly_snapshot", partition_by=["snapshot_date"])
     stored = spark.read.parquet(f"{root}/fact_monthly_snapshot")
     return stored.select("employee_id", F.col("snapshot_date").cast("date"), "department", "division",
