@@ -1,23 +1,15 @@
-"""Join helpers: top-1 per key, as-of lookups and size-checked broadcasts."""
+"""Join helpers: top-1 per key, as-of lookups and joined updates.
+
+Join strategies are left to adaptive execution, which broadcasts a side only
+after measuring it at runtime; explicit broadcasts are kept for tables whose
+size is bounded by construction (a calendar of a fixed date range).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Row limit under which a side whose size was counted may be broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it; beyond the limit, let Spark shuffle.
-
-    Meant for tables already materialised (cheap to count); for lazy inputs
-    adaptive execution makes the same decision from runtime sizes.
-    """
-    return F.broadcast(df) if df.count() <= row_limit else df
-
-
 def latest_per_key(log: DataFrame, key: list[str] | str, order_by: list[str]) -> DataFrame:
     """The row with the largest ``order_by`` per key (top-1 window per key).
 
