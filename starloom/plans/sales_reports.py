@@ -267,3 +267,29 @@ SELECT 'stg_customers' AS table_name, count(*) AS row_count FROM stg_customers
 UNION ALL SELECT 'stg_products', count(*) FROM stg_products
 UNION ALL SELECT 'stg_sellers', count(*) FROM stg_sellers
 UNION ALL SELECT 'stg_transactions', count(*) FROM stg_transactions"""
+
+
+def rejects_by_reason(sales: DataFrame) -> DataFrame:
+    """Rejected landed sales per sale month and violated rule (a row can break several)."""
+    rejected = sales.where(F.col("outcome") == "rejected").select(
+        F.trunc("sold_at", "month").cast("date").alias("sale_month"), F.explode("reasons").alias("reason"))
+    return rejected.groupBy("sale_month", "reason").agg(F.count(F.lit(1)).alias("rejected_rows"))
+
+
+def star_rejects_by_reason(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Source-quality trend: how many landed sales the star load rejects, by month and rule."""
+    return rejects_by_reason(star_from_staging(spark, staging_dir).sales)
+
+
+STAR_REJECTS_BY_REASON_SQL = _over_star("""
+, reasons AS (
+  SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, unnest(list_filter([
+           CASE WHEN sale_id IS NULL THEN 'null_sale_id' END,
+           CASE WHEN n > 1 AND sale_id IS NOT NULL THEN 'repeated_sale_id' END,
+           CASE WHEN rejected_p THEN 'rejected_product' END,
+           CASE WHEN coalesce(abs(total_exact) > 99999999.99, false) THEN 'total_overflow' END,
+           CASE WHEN customer_id IS NOT NULL AND NOT c_ok THEN 'unknown_customer' END,
+           CASE WHEN seller_id IS NOT NULL AND NOT s_ok THEN 'unknown_seller' END],
+         lambda x: x IS NOT NULL)) AS reason
+  FROM rejected)
+SELECT sale_month, reason, count(*) AS rejected_rows FROM reasons GROUP BY 1, 2""")

@@ -495,3 +495,24 @@ SELECT city, revenue, NULL, CAST(coalesce(revenue, 0) AS DECIMAL(21,2)) FROM sta
 
 
 STAR_SNOWFLAKE_RECONCILE_SQL = _reconcile_sql()
+
+
+def snowflake_rejects_by_reason(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Rejected landed sales of the snowflake load per sale month and violated rule."""
+    from starloom.plans.sales_reports import rejects_by_reason
+
+    return rejects_by_reason(snowflake_from_staging(spark, staging_dir).sales)
+
+
+SNOWFLAKE_REJECTS_BY_REASON_SQL = SNOWFLAKE_MODEL_SQL + """
+, reasons AS (
+  SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, unnest(list_filter([
+           CASE WHEN sale_id IS NULL THEN 'null_sale_id' END,
+           CASE WHEN n > 1 AND sale_id IS NOT NULL THEN 'repeated_sale_id' END,
+           CASE WHEN coalesce(abs(total_exact) > 99999999.99, false) THEN 'total_overflow' END,
+           CASE WHEN c_missing THEN 'unknown_customer' END,
+           CASE WHEN p_missing THEN 'unknown_product' END,
+           CASE WHEN s_missing THEN 'unknown_seller' END],
+         lambda x: x IS NOT NULL)) AS reason
+  FROM classified)
+SELECT sale_month, reason, count(*) AS rejected_rows FROM reasons GROUP BY 1, 2"""
