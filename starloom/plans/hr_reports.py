@@ -587,3 +587,32 @@ SELECT employee_id, TIMESTAMP '2024-01-01 00:00:00' AS created_at,
                  AND b4 IS NOT DISTINCT FROM a4 AND b5 IS NOT DISTINCT FROM a5
             THEN TIMESTAMP '2024-01-01 00:00:00' ELSE TIMESTAMP '2025-01-01 00:00:00' END AS updated_at
 FROM cmp"""
+
+
+def division_headcount_written_vs_corrected(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Current versions per division in the as-written and the corrected history.
+
+    The as-written history can keep several current versions per employee; the
+    difference sizes how much reports built on it over-count each division.
+    """
+    s = _staging(spark, staging_dir)
+    emp, changes = s["stg_employees"], s["stg_department_changes"]
+
+    def current(versions, name):
+        return versions.where(F.col("is_current") == 1).groupBy("division").agg(
+            F.count(F.lit(1)).alias(name))
+
+    j = current(hr.assignments_as_written(emp, changes), "written_current").join(
+        current(hr.assignments_corrected(emp, changes), "corrected_current"), "division", "full_outer")
+    w = F.coalesce("written_current", F.lit(0))
+    c = F.coalesce("corrected_current", F.lit(0))
+    return j.select("division", w.alias("written_current"), c.alias("corrected_current"),
+                    (w - c).alias("over_count"))
+
+
+DIVISION_HEADCOUNT_WRITTEN_VS_CORRECTED_SQL = "WITH " + _VERSIONS_CTE + ", " + _HISTORY_CTE + """
+, w AS (SELECT division, count(*) AS n FROM v WHERE is_current = 1 GROUP BY 1),
+c AS (SELECT division, count(*) AS n FROM h WHERE is_current = 1 GROUP BY 1)
+SELECT coalesce(w.division, c.division) AS division, coalesce(w.n, 0) AS written_current,
+       coalesce(c.n, 0) AS corrected_current, coalesce(w.n, 0) - coalesce(c.n, 0) AS over_count
+FROM w FULL OUTER JOIN c ON w.division = c.division"""
