@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.money import overflows_decimal_10_2
+from starloom.functions.text import code_points
+from starloom.operators.constraints import check_foreign_key, check_not_null
+from starloom.plans.hr import full_name
 from starloom.sources.staging import read_staging
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -66,8 +70,6 @@ def approx_top_products(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def check_sales_not_null(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Landed sale rows missing a value the fact needs, with the missing column names."""
-    from starloom.operators.constraints import check_not_null
-
     required = ["sale_id", "customer_id", "product_id", "seller_id", "quantity", "sold_at"]
     sales = read_staging(spark, staging_dir, "stg_transactions")
     return check_not_null(sales, required).select("sale_id", "loaded_at", "missing_columns")
@@ -75,8 +77,6 @@ def check_sales_not_null(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def check_sales_orphans(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Sales referring to a customer, product or seller absent from staging."""
-    from starloom.operators.constraints import check_foreign_key
-
     sales = read_staging(spark, staging_dir, "stg_transactions")
     parts = []
     for col, table in (("customer_id", "stg_customers"), ("product_id", "stg_products"),
@@ -101,10 +101,6 @@ def check_customer_keys(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 def check_domain_overflow(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Values too long or too large for the warehouse column types they load into."""
-    from starloom.functions.money import overflows_decimal_10_2
-    from starloom.functions.text import code_points
-    from starloom.plans.hr import full_name
-
     def r(table):
         return read_staging(spark, staging_dir, table)
 

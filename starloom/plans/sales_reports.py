@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import text_key, with_shown_spelling
 from starloom.operators.modelling import date_dimension
-from starloom.plans.sales_star import star_from_staging
+from starloom.plans.sales_star import STAR_MODEL_SQL, star_from_staging
 from starloom.sources.staging import read_sales_staging
 
 # Type of a sum of decimal(10,2) line totals; sums of partial sums are cast
@@ -208,8 +208,6 @@ def sales_staging_audit(spark: SparkSession, staging_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) for the star reports, over the star model CTEs.
 def _over_star(select: str) -> str:
-    from starloom.plans.sales_star import STAR_MODEL_SQL
-
     return STAR_MODEL_SQL + select
 
 

@@ -20,7 +20,8 @@ from starloom.operators.cleaning import fill_nulls, merge_loose_duplicates, spli
 from starloom.operators.constraints import missing_references, repeated_keys
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
-from starloom.plans.sales_reports import MONEY_SUM, sales_by_city
+from starloom.plans.sales_reports import (MONEY_SUM, STAR_SALES_BY_CITY_SQL, rejects_by_reason,
+                                          sales_by_city)
 from starloom.plans.sales_star import FACT_COLUMNS, star_from_staging
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
@@ -481,8 +482,6 @@ SELECT s.seller_id, s.name, d.department_id, d.department FROM s JOIN d
 
 
 def _reconcile_sql() -> str:
-    from starloom.plans.sales_reports import STAR_SALES_BY_CITY_SQL
-
     return "WITH star AS (" + STAR_SALES_BY_CITY_SQL + "), flake AS (" + SNOWFLAKE_SALES_BY_CITY_SQL + """)
 SELECT CASE WHEN s.city IS NULL THEN f.city WHEN f.city IS NULL THEN s.city ELSE least(s.city, f.city) END
          AS city,
@@ -499,8 +498,6 @@ STAR_SNOWFLAKE_RECONCILE_SQL = _reconcile_sql()
 
 def snowflake_rejects_by_reason(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Rejected landed sales of the snowflake load per sale month and violated rule."""
-    from starloom.plans.sales_reports import rejects_by_reason
-
     return rejects_by_reason(snowflake_from_staging(spark, staging_dir).sales)
 
 

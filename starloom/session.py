@@ -8,6 +8,8 @@ checkpoints).  Nothing here falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
+import pathlib
 import posixpath
 import uuid
 
@@ -109,8 +111,6 @@ def source_job_dir(spark: SparkSession, job: str, source: str) -> str:
     different inputs or code versions apart, while a rerun of the same code
     over the same input resumes where it stopped.
     """
-    import hashlib
-
     digest = hashlib.sha1((source + "|" + code_fingerprint()).encode("utf-8")).hexdigest()[:10]
     return posixpath.join(warehouse_root(spark), f"{job}-{digest}")
 
@@ -122,9 +122,6 @@ def code_fingerprint() -> str:
     """Digest of this library's source, so progress written by other code is never resumed."""
     global _FINGERPRINT
     if _FINGERPRINT is None:
-        import hashlib
-        import pathlib
-
         h = hashlib.sha1()
         package = pathlib.Path(__file__).resolve().parent
         for path in sorted(package.rglob("*.py")):
