@@ -290,9 +290,11 @@ def load_hr_warehouse(spark: SparkSession, staging: dict[str, DataFrame], root:
 
 def employee_email_conflicts(employees: DataFrame) -> DataFrame:
     """Emails (trimmed, lower-cased) held by two or more employees; NULLs never conflict."""
-    email = F.lower(trim_spaces("email"))
-    return (employees.where(F.col("email").isNotNull())
-            .groupBy(email.alias("email"))
-            .agg(F.count(F.lit(1)).alias("employee_count"),
-                 F.sort_array(F.collect_list("employee_id")).alias("employee_ids"))
-            .where(F.col("employee_count") > 1))
+    holders = (employees.where(F.col("email").isNotNull())
+               .select(F.lower(trim_spaces("email")).alias("email"), "employee_id"))
+    # Partial counts find the shared emails first; id lists are built only for those.
+    shared = (holders.groupBy("email").agg(F.count(F.lit(1)).alias("employee_count"))
+              .where(F.col("employee_count") > 1))
+    ids = (holders.join(shared.select("email"), "email", "left_semi")
+           .groupBy("email").agg(F.sort_array(F.collect_list("employee_id")).alias("employee_ids")))
+    return shared.join(ids, "email").select("email", "employee_count", "employee_ids")
