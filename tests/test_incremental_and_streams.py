@@ -125,3 +125,16 @@ def test_upsert_in_batches_and_again(spark, small_dir):
         sales_incremental.merge_latest(spark, path, batch, buckets=8)
     got = spark.read.parquet(path).drop("bucket")
     assert_same_rows(got.collect(), duck_rows(small_dir, sales_incremental.SALES_UPSERT_LATEST_SQL))
+
+
+def test_backfill_replaces_a_half_written_month(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    staging = read_hr_staging(spark, small_dir)
+    hr_incremental.backfill_snapshots(spark, staging, root, "2023-01-01", "2023-04-01", stop_after=2)
+    # A stop in the middle of the third month leaves rows without a progress record.
+    partial = hr_reports.periodic_snapshot(spark, staging, "2023-03-01", "2023-03-01").limit(3)
+    partial.drop("snapshot_date").withColumn("salary", F.lit(None).cast("decimal(12,2)")) \
+        .write.mode("overwrite").parquet(os.path.join(root, "fact_monthly_snapshot", "snapshot_date=2023-03-31"))
+    got = hr_incremental.backfill_snapshots(spark, staging, root, "2023-01-01", "2023-04-01")
+    want = hr_reports.periodic_snapshot(spark, staging, "2023-01-01", "2023-04-01")
+    assert_same_rows(got.collect(), want.collect())
