@@ -119,23 +119,30 @@ def build_star(staging: dict[str, DataFrame]) -> StarModel:
     return StarModel(c.dimension, p.dimension, s.dimension, rejects, sales)
 
 
-def load_star(spark: SparkSession, star: StarModel, root: str) -> StarModel:
+def load_star(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> StarModel:
     """Write the star under ``root`` (replacing any earlier load) and read it back.
 
-    Sales are written once, partitioned by outcome: the ``loaded`` partition is
-    the fact table and ``rejected`` holds rejected rows with their reasons, so
-    the classification is computed a single time.
+    Dimensions are cleaned and written first; sales are then classified against
+    the stored dimensions, so no cleaning runs twice.  Sales are written once,
+    partitioned by outcome: the ``loaded`` partition is the fact table and
+    ``rejected`` holds rejected rows with their reasons.
     """
-    write_table(star.customers, root, "dim_customer")
-    write_table(star.products, root, "dim_product")
-    write_table(star.sellers, root, "dim_seller")
-    write_table(star.dimension_rejects, root, "dimension_rejects")
-    write_table(star.sales.where(F.col("outcome") != "dropped"), root, "sales_load",
-                partition_by=["outcome"])
+    lazy = build_star(staging)
+    write_table(lazy.customers, root, "dim_customer")
+    write_table(lazy.products, root, "dim_product")
+    write_table(lazy.sellers, root, "dim_seller")
+    write_table(lazy.dimension_rejects, root, "dimension_rejects")
     read = spark.read.parquet
-    return StarModel(read(f"{root}/dim_customer"), read(f"{root}/dim_product"),
-                     read(f"{root}/dim_seller"), read(f"{root}/dimension_rejects"),
-                     read(f"{root}/sales_load"))
+    customers, products, sellers = (read(f"{root}/dim_customer"), read(f"{root}/dim_product"),
+                                    read(f"{root}/dim_seller"))
+    rejects = read(f"{root}/dimension_rejects")
+    product_rejects = rejects.where(F.col("table_name") == "dim_product").select(
+        F.col("id").alias("product_id"))
+    sales = classify_star_sales(staging["stg_transactions"], customers, products, product_rejects,
+                                sellers)
+    write_table(sales.where(F.col("outcome") != "dropped"), root, "sales_load",
+                partition_by=["outcome"])
+    return StarModel(customers, products, sellers, rejects, read(f"{root}/sales_load"))
 
 
 def star_from_staging(spark: SparkSession, staging_dir: str) -> StarModel:
@@ -144,7 +151,7 @@ def star_from_staging(spark: SparkSession, staging_dir: str) -> StarModel:
 
 def sales_star_load(spark: SparkSession, staging_dir: str) -> DataFrame:
     """Run the star load job and return the loaded fact rows."""
-    star = load_star(spark, star_from_staging(spark, staging_dir), job_dir(spark, "sales_star"))
+    star = load_star(spark, read_sales_staging(spark, staging_dir), job_dir(spark, "sales_star"))
     return star.fact.select(*FACT_COLUMNS)
 
 
