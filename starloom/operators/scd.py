@@ -58,10 +58,11 @@ def top_two(log: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     ranked = log.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= 2)
     row = F.struct(*cols)
-    return ranked.groupBy(key).agg(
-        F.max_by(F.when(F.col("__rn") == 1, row), F.col("__rn") == 1).alias("latest"),
-        F.max_by(F.when(F.col("__rn") == 2, row), F.col("__rn") == 2).alias("previous"),
+    grouped = ranked.groupBy(key).agg(
+        F.min_by(row, "__rn").alias("latest"), F.max_by(row, "__rn").alias("__last"),
         F.count(F.lit(1)).alias("steps"))
+    return grouped.select(key, "latest", F.when(F.col("steps") == 2, F.col("__last")).alias("previous"),
+                          "steps")
 
 
 def integrity_issues(versions: DataFrame, key: str, valid_from: str = "valid_from",
