@@ -17,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.session import materialize
+
 SLICE_BYTES = 1 << 20
 
+BROADCAST_ROWS = 1_000_000   # keys sent to every task (16 MB) instead of shuffling all texts, at most
+
 _BASE = 0x9E3779B97F4A7C15          # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -27,6 +31,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(folder, f"{name}.parquet"))
 
 
+def broadcast_small(keys: DataFrame) -> DataFrame:
+    """``keys``, stored, and marked for broadcast if there are few enough of them."""
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
+
+
 def annotate(docs: DataFrame, text: str, carry: list[str] | None, name: str, fields: T.StructType,
              work: Callable[[pa.Array], list], kind: str | None = "string") -> DataFrame:
     """The columns ``carry`` of ``docs`` (all if None) and a struct column ``name``.

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import (Spans, annotate, grams, mix, read_table, spaced_words, text_slices,
-                                 word_spans)
+from starloom.llm.common import (Spans, annotate, broadcast_small, grams, mix, read_table, spaced_words,
+                                 text_slices, word_spans)
 from starloom.session import materialize
 
 BANDS, ROWS = 28, 5         # a pair of similarity 0.8 shares no band once in 68,000 times
@@ -138,7 +138,7 @@ def _verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, tex
         .join(signed.select(F.col("set_id").alias("b"), F.col("signature").alias("of_b")), "b")
         .select("a", "b", "of_a", "of_b").mapInArrow(_alike, "a long, b long"))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = classes.join(wanted, "set_id").select(F.col("first_id").alias("id"), "set_id")
+    holders = broadcast_small(classes.join(wanted, "set_id").select(F.col("first_id").alias("id"), "set_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
