@@ -89,7 +89,7 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, text: str = "text", carr
                 total = len(runs) - 1
             for run in runs:
                 pieces = split.findall(run)
-                if new := set(pieces).difference(known):
+                if new := {piece for piece in pieces if piece not in known}:
                     known.learn(new)
                 total += sum(map(known.__getitem__, pieces))
             n_tokens.append(total)
