@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 
 import pyarrow as pa
 import regex
@@ -22,7 +23,10 @@ from starloom.llm.common import annotate, read_table
 # The split pattern of byte-level BPE vocabularies, with white space as Unicode defines it.
 PRE_TOKEN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
              r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
+# The same for ASCII texts, which the standard library splits faster.
+ASCII_PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"
 REMEMBERED = 400_000
+GROUP_CHARS = 1 << 20       # characters of text whose new pre-tokens are merged together
 
 
 class PieceCounts(dict):
@@ -69,30 +73,40 @@ def count_tokens(docs: DataFrame, vocabulary_file: str, text: str = "text", carr
         vocabulary = file.read()
     special = [x["content"] for x in json.loads(vocabulary).get("added_tokens", [])]
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, single_token_strings(vocabulary)))
-    split = regex.compile(PRE_TOKEN)
+    split, split_ascii = regex.compile(PRE_TOKEN), re.compile(ASCII_PRE_TOKEN, re.ASCII)
     part = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or r"(?!)")
     state: list[PieceCounts] = []
 
+    def pieces_of(value: str) -> list[str]:
+        return split_ascii.findall(value) if value.isascii() else split.findall(value)
+
     def work(texts: pa.Array) -> list:
         if not state:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             from tokenizers import Tokenizer
 
             state.append(PieceCounts(Tokenizer.from_str(shared.value[0]), shared.value[1]))
-        known, n_bytes, n_tokens = state[0], [], []
+        known, n_bytes, n_tokens, group, size = state[0], [], [], [], 0
+
+        def flush() -> None:
+            if new := {piece for piece in set().union(*[pieces for pieces, _ in group]) if piece not in known}:
+                known.learn(new)
+            n_tokens.extend(marks + sum(map(known.__getitem__, pieces)) for pieces, marks in group)
+            group.clear()
+
         for value in texts:
             value = value.as_py() or ""
             n_bytes.append(len(value.encode()))
-            runs, total = [value], 0
             if special and part.search(value):
                 runs = part.split(value)
-                total = len(runs) - 1
-            for run in runs:
-                pieces = split.findall(run)
-                if new := {piece for piece in pieces if piece not in known}:
-                    known.learn(new)
-                total += sum(map(known.__getitem__, pieces))
-            n_tokens.append(total)
+                group.append(([piece for run in runs for piece in pieces_of(run)], len(runs) - 1))
+            else:
+                group.append((pieces_of(value), 0))
+            size += len(value)
+            if size > GROUP_CHARS:
+                flush()
+                size = 0
+        flush()
         return [pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())]
 
     fields = T.StructType([T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
