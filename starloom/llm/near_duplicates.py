@@ -6,15 +6,15 @@ set; sets that agree in a whole band of values become candidates, those whose
 signatures agree too little are dropped, and the rest is confirmed on full sets.
 Connected components join the links into groups.
 
-A bucket of n sets is never compared pair by pair: its sets are compared with a
-few hubs, and once the links found have been joined, only the sets that are still
-in another component than the bucket's first hub are compared with the others.
+A bucket of n sets is never compared pair by pair.  Every set is first compared with
+one hub, that of most of its buckets, and the links found are joined.  Sets that are
+still in another component than a bucket's first hub are compared with all hubs of the
+bucket, and those that remain apart after that with its other sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -210,23 +210,32 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     def ordered(pairs: DataFrame) -> DataFrame:
         return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
-    first = ordered(shared.select(F.col("set_id").alias("a"), F.explode(F.array_distinct("hubs")).alias("b")))
-    links = _verify(first, classes, docs, key, text, words, percent)
-    labels = materialize(connected_components(links))
-
-    named = shared.select("bucket", "set_id", F.col("hubs")[0].alias("hub")).join(
-        labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").join(
-        labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").select(
-        "bucket", "set_id", F.coalesce("component", "set_id").alias("component"),
-        F.coalesce("hub_component", "hub").alias("hub_component"))
-    named = materialize(named)
-    apart = named.where("component != hub_component").select(
-        "bucket", F.col("set_id").alias("a"), F.col("component").alias("of_a"))
-    rest = ordered(apart.join(named.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("of_b")), "bucket")
-                   .where("of_a != of_b").select("a", "b")).join(first, ["a", "b"], "left_anti")
-    more = _verify(rest, classes, docs, key, text, words, percent)
-    if not more.isEmpty():
-        labels = materialize(connected_components(reduce(DataFrame.union, [links, more])))
+    hub = shared.select("set_id", F.col("hubs")[0].alias("hub")).where("set_id != hub").groupBy("set_id", "hub").agg(
+        F.count("*").alias("n")).groupBy("set_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
+    tried = materialize(ordered(hub.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))))
+    labels = materialize(connected_components(_verify(tried, classes, docs, key, text, words, percent)))
+
+    for with_hubs in (True, False):
+        named = materialize(shared.withColumn("hub", F.col("hubs")[0]).join(
+            labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").join(
+            labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").select(
+            "bucket", "set_id", "hubs", F.coalesce("component", "set_id").alias("component"),
+            F.coalesce("hub_component", "hub").alias("hub_component")))
+        apart = named.where("component != hub_component")
+        if with_hubs:
+            pairs = apart.select(F.col("set_id").alias("a"), F.explode("hubs").alias("b"))
+        else:
+            pairs = apart.select("bucket", F.col("set_id").alias("a"), F.col("component").alias("of_a")).join(
+                named.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("of_b")), "bucket") \
+                .where("of_a != of_b").select("a", "b")
+        pairs = materialize(ordered(pairs).join(tried, ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            continue
+        more = _verify(pairs, classes, docs, key, text, words, percent)
+        if not more.isEmpty():
+            known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
+            labels = materialize(connected_components(known.union(more)))
+        tried = tried.union(pairs)
 
     grouped = classes.select("set_id", "first_id").join(
         labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").select(
