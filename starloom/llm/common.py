@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.session import materialize
+from starloom.session import materialize, scratch_dir
 
 SLICE_BYTES = 1 << 20
 
@@ -37,6 +37,22 @@ def broadcast_small(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else keys
 
 
+class Scratch:
+    """Large intermediate tables of one run, stored compressed and removed when it is over."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark, self.folder = spark, scratch_dir(spark, purpose)
+
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        path = posixpath.join(self.folder, name)
+        rows.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def remove(self) -> None:
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def annotate(docs: DataFrame, text: str, carry: list[str] | None, name: str, fields: T.StructType,
              work: Callable[[pa.Array], list], kind: str | None = "string") -> DataFrame:
     """The columns ``carry`` of ``docs`` (all if None) and a struct column ``name``.

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import Spans, annotate, document_of, mix, read_table, text_slices, within
+from starloom.llm.common import Scratch, Spans, annotate, document_of, mix, read_table, text_slices, within
 from starloom.session import materialize
 
 GRAM = 25                   # bytes of the first buckets
@@ -92,14 +92,15 @@ def _listed(lists: pa.Array, first: int, last: int) -> np.ndarray:
 
 
 def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of the stretches listed as open."""
+    """The strings of the stretches listed as open, each once for a document."""
     for batch in batches:
         for first, last, data, offsets in text_slices(batch.column(1)):
             wanted = _listed(batch.column(2), first, last)
             if len(wanted):
                 found = Stretches.of(data, offsets)
                 use = np.isin(within(found.whole, found.docs[found.heads]), wanted)
-                use = np.repeat(use, found.sizes)
+                use = np.flatnonzero(np.repeat(use, found.sizes))
+                use = use[np.unique(within(found.strings[use], found.docs[use]), return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays([pa.array(found.strings[use].view(np.int64)),
                                                   batch.column(0).take(pa.array(first + found.docs[use]))], ["string", "id"])
 
@@ -121,7 +122,8 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
     rows = keyed.where("id is not null").mapInArrow(
         _stretch_rows, T.StructType([T.StructField("anchor", long), T.StructField("whole", long), kind]))
     common = rows.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    shared = materialize(rows.join(common.select("anchor"), "anchor"))
+    scratch = Scratch(docs.sparkSession, "repeated-strings")
+    shared = scratch.store("stretches", rows.join(common.select("anchor"), "anchor"))
 
     earliest = shared.groupBy("whole").agg(F.min("id").alias("first"), F.min("anchor").alias("anchor"))
     varied = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor", F.lit(True).alias("open"))
@@ -136,11 +138,12 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
                         F.col(f"`{text}`").cast("string").alias("text"))
     listed = texts.join(lists, F.col("id") == F.col("of"), "left")
     strings = listed.select("id", "text", "open").mapInArrow(
-        _string_rows, T.StructType([T.StructField("string", long), kind])).distinct()
-    strings = materialize(strings)
+        _string_rows, T.StructType([T.StructField("string", long), kind]))
+    strings = scratch.store("strings", strings)
     first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    late = strings.join(first, "string").where("id > first").groupBy(F.col("id").alias("late_in")) \
-        .agg(F.collect_list("string").alias("late"))
+    late = materialize(strings.join(first, "string").where("id > first").groupBy(F.col("id").alias("late_in"))
+                       .agg(F.collect_set("string").alias("late")))
+    scratch.remove()
     judged = listed.join(late, F.col("id") == F.col("late_in"), "left").select("row", F.struct("text", "gone", "late").alias("work"))
 
     def cut(work: pa.Array) -> list:
