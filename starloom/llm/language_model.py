@@ -34,6 +34,7 @@ ROW_BITS = 13
 ROUNDS = 2
 STEP_TOKENS = 4096
 RATE = 0.3
+TOGETHER = 8                # uses of a row of weights in a step that are summed for all rows at once
 MERGED = 32                 # weight tables that one task averages
 
 _END = np.uint64(1)
@@ -121,21 +122,39 @@ class Vocabulary:
 
 
 def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    logits = weights[-1] + sum(weights[rows[:, i]] for i in range(rows.shape[1]))
+    logits = weights.take(rows[:, 0], axis=0)
+    for i in range(1, rows.shape[1]):
+        logits += weights.take(rows[:, i], axis=0)
+    logits += weights[-1]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
-    return logits / logits.sum(axis=1, keepdims=True)
+    logits /= logits.sum(axis=1, keepdims=True)
+    return logits
+
+
+def _sums_by_row(slope: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of weights in use, and for each the sum of the slopes of the tokens that use it."""
+    used = rows.ravel("F").astype(np.uint16)
+    order = np.argsort(used, kind="stable")
+    heads = np.flatnonzero(np.diff(used[order].astype(np.int64), prepend=-1))
+    sizes = np.diff(np.append(heads, len(order)))
+    largest = np.argsort(-sizes, kind="stable")
+    heads, sizes, tokens = heads[largest], sizes[largest], order % len(slope)
+    total = slope[tokens[heads]]
+    for k in range(1, TOGETHER):                            # the k-th use of all rows at once
+        more = np.searchsorted(-sizes, -k)
+        total[:more] += slope[tokens[heads[:more] + k]]
+    for i in range(np.searchsorted(-sizes, -TOGETHER)):     # the few rows with more uses one by one
+        total[i] += slope[tokens[heads[i] + TOGETHER:heads[i] + sizes[i]]].sum(axis=0)
+    return used[order[heads]].astype(np.int64), total
 
 
 def _descend(weights: np.ndarray, power: np.ndarray, rows: np.ndarray, classes: np.ndarray) -> None:
     """One gradient step; each row of weights has its own, shrinking rate."""
     slope = class_probabilities(weights, rows)
     slope[np.arange(len(classes)), classes] -= 1
-    used = np.concatenate([rows.ravel("F"), np.full(len(classes), len(weights) - 1)])
-    order = np.argsort(used, kind="stable")
-    heads = np.flatnonzero(np.diff(used[order], prepend=-1))
-    step = np.add.reduceat(slope[order % len(classes)], heads, axis=0)
-    touched = used[order[heads]]
+    touched, step = _sums_by_row(slope, rows)
+    touched, step = np.append(touched, len(weights) - 1), np.vstack([step, slope.sum(axis=0)])
     power[touched] += (step ** 2).mean(axis=1)
     weights[touched] -= RATE * step / np.sqrt(power[touched, None] + 1)
 
