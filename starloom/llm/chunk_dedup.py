@@ -43,7 +43,7 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
         cuts = cuts + (padded[cuts] & 0xC0 == 0x80)
     starts = np.union1d(offsets[:-1], cuts)
     starts = starts[starts < len(data)]
-    return starts, np.append(starts[1:], len(data))
+    return starts, np.append(starts[1:], len(data))[:len(starts)]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,7 +96,7 @@ def assess_quality(docs: DataFrame, trusted: DataFrame, key: str = "doc_id", tex
             breaks = np.flatnonzero(data == 10)
             heads = np.union1d(offsets[:-1], breaks + 1)
             heads = heads[heads < len(data)]
-            tails = np.append(heads[1:], len(data))
+            tails = np.append(heads[1:], len(data))[:len(heads)]
             tails = tails - (data[tails - 1] == 10)          # a line ends before its break
             filled = np.concatenate([[0], np.cumsum(inside)])
             full = filled[tails] > filled[heads]
