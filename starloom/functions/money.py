@@ -18,6 +18,17 @@ def overflows_decimal_10_2(value: Column) -> Column:
     return F.abs(value) > F.lit(LINE_TOTAL_LIMIT).cast("decimal(10,2)")
 
 
+def rounded_mean(value: Column) -> Column:
+    """Mean of a number with at most two decimals, rounded once, half away from zero, to two.
+
+    ``avg`` rounds to a few more places first, which can push a mean over the half.
+    """
+    cents = (F.sum(value.cast("decimal(28,2)")) * 100).cast("decimal(38,0)")
+    count = F.count(value).cast("decimal(20,0)")
+    hundredths = F.call_function("div", cents * 2 + F.signum(cents).cast("decimal(1,0)") * count, count * 2)
+    return (hundredths.cast("decimal(20,0)") / 100).cast("decimal(20,2)")
+
+
 def percent_change(new: Column, old: Column, scale: int) -> Column:
     """(new - old) / old * 100 rounded half away from zero; NULL unless old > 0."""
     return F.when(old > 0, F.round(F.try_divide(new - old, old) * 100, scale))

@@ -77,12 +77,13 @@ def integrity_issues(versions: DataFrame, key: str, valid_from: str = "valid_fro
     v = versions.select(key, valid_from, F.coalesce(valid_to, F.lit(OPEN_END)).alias("__end"),
                         current)
     order = Window.partitionBy(key).orderBy(valid_from, "__end")
-    v = v.withColumn("__rank", F.row_number().over(order)).withColumn(
-        "__prev_end", F.lag("__end").over(order))
+    v = v.withColumn("__prev_end", F.lag("__end").over(order))
     # Sweep: at equal dates a start sorts before an end, since a version that
     # ends on the day another starts still overlaps it.
-    starts = v.select(key, F.col(valid_from).alias("__t"), F.lit(0).alias("__kind"), "__rank")
-    ends = v.select(key, F.col("__end").alias("__t"), F.lit(1).alias("__kind"),
+    # A version that ends before it starts covers no day and is left out.
+    spans = v.where(F.col(valid_from) <= F.col("__end")).withColumn("__rank", F.row_number().over(order))
+    starts = spans.select(key, F.col(valid_from).alias("__t"), F.lit(0).alias("__kind"), "__rank")
+    ends = spans.select(key, F.col("__end").alias("__t"), F.lit(1).alias("__kind"),
                     F.lit(None).cast("int").alias("__rank"))
     sweep = Window.partitionBy(key).orderBy("__t", "__kind").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
@@ -94,8 +95,8 @@ def integrity_issues(versions: DataFrame, key: str, valid_from: str = "valid_fro
         F.sum(F.when(F.col(current) == 1, 1).otherwise(0)).cast("bigint").alias("current_versions"),
         F.sum(F.when(F.col(valid_from) > F.date_add("__prev_end", 1), 1).otherwise(0))
         .cast("bigint").alias("gaps"))
-    out = summary.join(overlaps, key).select(key, "current_versions",
-                                             F.col("overlaps").cast("bigint"), "gaps")
+    out = summary.join(overlaps, key, "left").select(
+        key, "current_versions", F.coalesce("overlaps", F.lit(0)).cast("bigint").alias("overlaps"), "gaps")
     return out.where((F.col("current_versions") != 1) | (F.col("overlaps") > 0) | (F.col("gaps") > 0))
 
 

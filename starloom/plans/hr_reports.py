@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END, as_date, days_between, full_month_name
-from starloom.functions.money import percent_label
-from starloom.functions.text import text_key
+from starloom.functions.money import percent_label, rounded_mean
+from starloom.functions.text import text_key, with_shown_spelling
 from starloom.operators.joins import latest_per_key
 from starloom.operators.modelling import date_dimension
 from starloom.operators.scd import audit_timestamps, integrity_issues
@@ -152,7 +152,7 @@ def hr_salary_by_department(spark: SparkSession, staging_dir: str) -> DataFrame:
     return (j.groupBy(text_key("department").alias("__k"))
             .agg(F.min("department").alias("department"),
                  F.count(F.lit(1)).alias("headcount"),
-                 F.round(F.avg("salary"), 2).cast("decimal(16,2)").alias("average_salary"),
+                 rounded_mean(F.col("salary")).cast("decimal(16,2)").alias("average_salary"),
                  F.min("salary").alias("minimum_salary"), F.max("salary").alias("maximum_salary"))
             .select("department", hr.division_of("department").alias("division"), "headcount",
                     "average_salary", "minimum_salary", "maximum_salary")
@@ -230,21 +230,21 @@ def current_tenure_by_division(spark: SparkSession, staging_dir: str,
          .withColumn("days", days_between(as_of, F.col("valid_from"))))
     return v.groupBy("division").agg(
         F.count(F.lit(1)).alias("employees"),
-        F.round(F.avg(F.col("days").cast("decimal(10,0)")), 2).cast("decimal(14,2)").alias("average_days"),
+        rounded_mean(F.col("days")).cast("decimal(14,2)").alias("average_days"),
         F.max("days").alias("max_days"))
 
 
 def department_transfer_matrix(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Moves per year between departments, each shown by its smallest spelling in the history."""
     s = _staging(spark, staging_dir)
-    v = hr.assignments_corrected(s["stg_employees"], s["stg_department_changes"])
+    v = with_shown_spelling(
+        hr.assignments_corrected(s["stg_employees"], s["stg_department_changes"]), "department")
     w = Window.partitionBy("employee_id").orderBy("valid_from")
     moves = v.withColumn("from_department", F.lag("department").over(w)).where(
         F.col("from_department").isNotNull())
-    return (moves.groupBy(F.year("valid_from").alias("year"), text_key("from_department").alias("__f"),
-                          text_key("department").alias("__t"))
-            .agg(F.min("from_department").alias("from_department"),
-                 F.min("department").alias("to_department"), F.count(F.lit(1)).alias("moves"))
-            .select(F.col("year").cast("int"), "from_department", "to_department", "moves"))
+    return (moves.groupBy(F.year("valid_from").cast("int").alias("year"), "from_department",
+                          F.col("department").alias("to_department"))
+            .agg(F.count(F.lit(1)).alias("moves")))
 
 
 def periodic_snapshot(spark: SparkSession, staging: dict, first_month=SNAPSHOT_FIRST_MONTH,
@@ -465,7 +465,8 @@ SCD2_INTEGRITY_CHECK_SQL = "WITH " + _VERSIONS_CTE + """
                                   coalesce(valid_to, DATE '9999-12-31')) AS r FROM v),
 per AS (SELECT employee_id, CAST(sum(is_current) AS BIGINT) AS current_versions FROM s GROUP BY 1),
 ov AS (SELECT a.employee_id, count(*) AS overlaps FROM s a JOIN s b
-       ON a.employee_id = b.employee_id AND a.r < b.r AND a.f <= b.t AND b.f <= a.t GROUP BY 1),
+       ON a.employee_id = b.employee_id AND a.r < b.r AND a.f <= b.t AND b.f <= a.t
+       AND a.f <= a.t AND b.f <= b.t GROUP BY 1),
 gp AS (SELECT a.employee_id, count(*) AS gaps FROM s a JOIN s b
        ON a.employee_id = b.employee_id AND b.r = a.r + 1 AND b.f > a.t + 1 GROUP BY 1)
 SELECT per.employee_id, per.current_versions, coalesce(ov.overlaps, 0) AS overlaps,
@@ -486,14 +487,14 @@ SELECT division, count(*) AS employees,
 FROM c GROUP BY division"""
 
 DEPARTMENT_TRANSFER_MATRIX_SQL = "WITH " + _HISTORY_CTE + """
-, m AS (SELECT year(valid_from) AS year, department AS to_department,
-               lag(department) OVER (PARTITION BY employee_id ORDER BY valid_from) AS from_department
-        FROM h)
-SELECT CAST(year AS INTEGER) AS year, min(from_department) AS from_department,
-       min(to_department) AS to_department, count(*) AS moves
-FROM m WHERE from_department IS NOT NULL
-GROUP BY year, lower(strip_accents(rtrim(from_department, ' '))),
-         lower(strip_accents(rtrim(to_department, ' ')))"""
+, d AS (SELECT employee_id, valid_from,
+               min(department) OVER (PARTITION BY lower(strip_accents(rtrim(department, ' ')))) AS department
+        FROM h),
+m AS (SELECT year(valid_from) AS year, department AS to_department,
+             lag(department) OVER (PARTITION BY employee_id ORDER BY valid_from) AS from_department
+      FROM d)
+SELECT CAST(year AS INTEGER) AS year, from_department, to_department, count(*) AS moves
+FROM m WHERE from_department IS NOT NULL GROUP BY ALL"""
 
 CHECK_EMPLOYEE_EMAIL_UNIQUE_SQL = """
 SELECT lower(trim(email, ' ')) AS email, count(*) AS employee_count,

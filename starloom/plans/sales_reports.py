@@ -89,8 +89,8 @@ def monthly_revenue_by_category(fact: DataFrame, products: DataFrame) -> DataFra
                          .agg(F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"),
                               F.sum("total").alias("revenue")))
     joined = per_month_product.join(products.select("product_id", "category"), "product_id")
-    grouped = (joined.groupBy("sale_month", text_key("category").alias("__k"))
-               .agg(F.min("category").alias("category"), F.sum("sales").alias("sales"),
+    grouped = (with_shown_spelling(joined, "category").groupBy("sale_month", "category")
+               .agg(F.sum("sales").alias("sales"),
                     F.sum("units").alias("units"), F.sum("revenue").cast(MONEY_SUM).alias("revenue")))
     return grouped.select(F.col("sale_month").cast("date"), "category", "sales",
                           F.col("units").cast("bigint"), "revenue")
@@ -237,11 +237,12 @@ SELECT min(s.name) AS seller, CAST(sum(f.total) AS DECIMAL(20,2)) AS sales_gener
 FROM fact f JOIN dim_seller s ON s.seller_id = f.seller_id
 GROUP BY lower(strip_accents(rtrim(s.name, ' ')))""")
 MONTHLY_REVENUE_BY_CATEGORY_SQL = _over_star("""
-SELECT CAST(date_trunc('month', f.sold_at) AS DATE) AS sale_month, min(p.category) AS category,
-       count(*) AS sales, CAST(sum(f.quantity) AS BIGINT) AS units,
-       CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
-FROM fact f JOIN dim_product p ON p.product_id = f.product_id
-GROUP BY 1, lower(strip_accents(rtrim(p.category, ' ')))""")
+, j AS (SELECT f.*, min(p.category) OVER (PARTITION BY lower(strip_accents(rtrim(p.category, ' ')))) AS category
+        FROM fact f JOIN dim_product p ON p.product_id = f.product_id)
+SELECT CAST(date_trunc('month', sold_at) AS DATE) AS sale_month, category,
+       count(*) AS sales, CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(total) AS DECIMAL(20,2)) AS revenue
+FROM j GROUP BY 1, 2""")
 REVENUE_BY_WEEKDAY_SQL = _over_star("""
 SELECT CAST(dayofweek(CAST(sold_at AS DATE)) + 1 AS TINYINT) AS day_of_week,
        dayname(CAST(sold_at AS DATE)) AS day_name,

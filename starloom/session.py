@@ -9,13 +9,13 @@ checkpoints).  Nothing here falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import hashlib
-import pathlib
 import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "starloom.warehouse.dir"
+LAYOUT_VERSION = 2          # of the tables and progress that resumable jobs store
 
 # Settings a production session should carry for these jobs: adaptive execution
 # re-plans joins from runtime sizes and splits skewed partitions; dynamic
@@ -107,25 +107,9 @@ def source_job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of a resumable job over one input folder.
 
     Incremental and streaming jobs keep progress next to their output; keying
-    the folder by the input (and by the library code) keeps runs over
-    different inputs or code versions apart, while a rerun of the same code
-    over the same input resumes where it stopped.
+    the folder by the input keeps runs over different inputs apart, while a rerun
+    over the same input resumes where it stopped.  LAYOUT_VERSION starts a new
+    folder when the stored format changes.
     """
-    digest = hashlib.sha1((source + "|" + code_fingerprint()).encode("utf-8")).hexdigest()[:10]
+    digest = hashlib.sha1(f"{source}|{LAYOUT_VERSION}".encode("utf-8")).hexdigest()[:10]
     return posixpath.join(warehouse_root(spark), f"{job}-{digest}")
-
-
-_FINGERPRINT: str | None = None
-
-
-def code_fingerprint() -> str:
-    """Digest of this library's source, so progress written by other code is never resumed."""
-    global _FINGERPRINT
-    if _FINGERPRINT is None:
-        h = hashlib.sha1()
-        package = pathlib.Path(__file__).resolve().parent
-        for path in sorted(package.rglob("*.py")):
-            h.update(path.relative_to(package).as_posix().encode("utf-8"))
-            h.update(path.read_bytes())
-        _FINGERPRINT = h.hexdigest()[:12]
-    return _FINGERPRINT

@@ -11,6 +11,7 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(root: str, name: str) -> str:
@@ -21,7 +22,7 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
                 mode: str = "overwrite") -> str:
     """Write ``df`` as table ``name`` under ``root``; a rerun replaces it."""
     path = table_path(root, name)
-    writer = df.write.mode(mode)
+    writer = df.write.mode(mode).option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -46,7 +47,7 @@ def write_partition(df: DataFrame, root: str, name: str, partition_by: list[str]
 
 
 # Versioned tables: each rewrite lands in a new ``v=<n>`` folder; a small
-# pointer table names the complete version.  Readers never see a half-written
+# pointer table names the complete versions.  Readers never see a half-written
 # version, and the previous version stays intact if a rewrite fails.
 
 def _pointer_path(root: str, name: str) -> str:
@@ -55,10 +56,12 @@ def _pointer_path(root: str, name: str) -> str:
 
 def current_version(spark: SparkSession, root: str, name: str) -> int | None:
     try:
-        row = spark.read.parquet(_pointer_path(root, name)).first()
-    except Exception:
+        complete = spark.read.parquet(_pointer_path(root, name))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return None if row is None else int(row["version"])
+    return complete.agg(F.max("version")).first()[0]
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
@@ -68,7 +71,7 @@ def write_version(df: DataFrame, root: str, name: str) -> str:
     path = posixpath.join(root, name, f"v={version}")
     df.write.mode("overwrite").parquet(path)
     spark.createDataFrame([(version,)], "version int").coalesce(1) \
-        .write.mode("overwrite").parquet(_pointer_path(root, name))
+        .write.mode("append").parquet(_pointer_path(root, name))
     return path
 
 
