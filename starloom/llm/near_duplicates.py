@@ -6,10 +6,10 @@ set; sets that agree in a whole band of values become candidates, those whose
 signatures agree too little are dropped, and the rest is confirmed on full sets.
 Connected components join the links into groups.
 
-A bucket of n sets is never compared pair by pair.  Every set is first compared with
-one hub, that of most of its buckets, and the links found are joined.  Sets that are
-still in another component than a bucket's first hub are compared with all hubs of the
-bucket, and those that remain apart after that with its other sets.
+A bucket's smallest set is its hub.  Buckets with the same hub are examined together,
+inside a task that gives back only the links that join components, so the pairs of a
+large group are never rows.  Groups too large for a task are split into blocks, and
+every two blocks meet in one task.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ SIMILARITY = 80             # percent
 
 _PRIME = np.uint64((1 << 31) - 1)
 _HASHES = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64)).reshape(2, -1) % _PRIME
-#: Hubs of a bucket: its smallest member after flipping these bits.
-_ORDERS = (0, 0x2AAAAAAAAAAAAAAA, 0x5A5A5A5A5A5A5A5A, 0x0F0F0F0F0F0F0F0F)
+TASK_SHINGLES = 4_000_000   # of the sets that one task compares with each other (32 MB)
+_FIRST = 8                  # sets compared with all others before those of the largest component are passed over
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,6 +62,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return found[new], owner[new]
 
 
+def _digests(shingles: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """A number for each set, equal for equal sets."""
+    sizes = np.diff(np.append(heads, len(shingles))).astype(np.uint64)
+    return mix(np.add.reduceat(mix(shingles), heads) + sizes).view(np.int64)
+
+
 def _signatures(shingles: np.ndarray, heads: np.ndarray) -> np.ndarray:
     """For each set the smallest value of each hash function, as 32-bit numbers."""
     small = (shingles >> np.uint64(33)) % _PRIME
@@ -81,7 +87,7 @@ def sign_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
                 heads = np.flatnonzero(np.diff(owner, prepend=-1))
                 rows = first + owner[heads]
                 sizes[rows] = np.diff(np.append(heads, len(owner)))
-                digests[rows] = mix(np.add.reduceat(mix(shingles), heads) + sizes[rows].astype(np.uint64)).view(np.int64)
+                digests[rows] = _digests(shingles, heads)
                 for row, signature in zip(rows, _signatures(shingles, heads)):
                     signatures[row] = signature.tobytes()
         return [pa.array(sizes), pa.array(digests), pa.array(signatures, pa.binary())]
@@ -105,58 +111,91 @@ def _band_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["bucket", "set_id"])
 
 
-def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures agree often enough."""
-    for batch in batches:
-        if len(batch):
-            a, b = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint32).reshape(len(batch), -1) for i in (2, 3))
-            near = pa.array((a == b).mean(axis=1) >= SHARE_AT_LEAST)
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(near), batch.column(1).filter(near)], ["a", "b"])
-
-
-def _confirmed(percent: int):
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs whose full sets are similar enough."""
-        for batch in batches:
-            linked = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                common = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                linked.append(100 * common >= percent * (len(x) + len(y) - common))
-            keep = pa.array(linked, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
-
-    return check
-
-
-def _verify(pairs: DataFrame, classes: DataFrame, docs: DataFrame, key: str, text: str, words: int,
-            percent: int) -> DataFrame:
-    """The pairs of set ids (a, b) that are linked."""
-    signed = classes.select("set_id", "signature")
-    pairs = materialize(
-        pairs.join(signed.select(F.col("set_id").alias("a"), F.col("signature").alias("of_a")), "a")
-        .join(signed.select(F.col("set_id").alias("b"), F.col("signature").alias("of_b")), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(_alike, "a long, b long"))
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = broadcast_small(classes.join(wanted, "set_id").select(F.col("first_id").alias("id"), "set_id"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _full_sets(holders: DataFrame, docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """The shingles of each set of ``holders`` (id, set_id), read from the text of that id."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [b""] * len(batch)
+            wanted = batch.column(0).to_numpy()
             for first, _, data, offsets in text_slices(batch.column(1)):
                 shingles, owner = shingle_sets(data, offsets, words)
+                if not len(owner):
+                    continue
                 heads = np.flatnonzero(np.diff(owner, prepend=-1))
-                for a, b in zip(heads, np.append(heads[1:], len(owner))):
-                    out[first + owner[a]] = shingles[a:b].tobytes()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], ["set_id", "shingles"])
+                ends, found = np.append(heads[1:], len(owner)), _digests(shingles, heads)
+                # A key may be repeated with other texts, whose sets are not meant.
+                right = np.flatnonzero(found == wanted[first + owner[heads]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[right]), pa.array([shingles[heads[i]:ends[i]].tobytes() for i in right], pa.binary())],
+                    ["set_id", "shingles"])
 
     texts = docs.select(F.col(f"`{key}`").alias("id"), F.col(f"`{text}`").cast("string").alias("text"))
-    full = materialize(texts.join(holders, "id").select("set_id", "text")
-                       .mapInArrow(sets, "set_id long, shingles binary"))
-    return materialize(
-        pairs.join(full.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a")), "a")
-        .join(full.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b")), "b")
-        .select("a", "b", "of_a", "of_b").mapInArrow(_confirmed(percent), "a long, b long").distinct())
+    return texts.join(broadcast_small(holders), "id").select("set_id", "text").mapInArrow(
+        work, "set_id long, shingles binary")
+
+
+def _links_within(percent: int):
+    def find(table: pa.Table) -> pa.Table:
+        """Links (a, b) that connect all sets of the table which are connected by links among them.
+
+        A set is compared with all others of fitting size: first by signature, then
+        in full.  Sets already joined to the largest component are passed over, as
+        whatever else is linked to them gets compared with them in its own turn.
+        """
+        columns = [table.column(c).combine_chunks() for c in ("set_id", "signature", "shingles")]
+        names = columns[0].to_numpy()
+        signatures = np.frombuffer(b"".join(columns[1].to_pylist()), np.uint32).reshape(len(names), -1)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in columns[2]]
+        order = np.argsort([len(x) for x in sets], kind="stable")
+        names, signatures, sets = names[order], signatures[order], [sets[i] for i in order]
+        sizes = np.array([len(x) for x in sets])
+        heads = np.cumsum(sizes)[:-1]
+        values, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(numbers.astype(np.int32), heads)
+        present = np.zeros(len(values), bool)
+        component, largest, links = np.arange(len(sets)), 0, []
+        for turn, x in enumerate(np.random.default_rng(0).permutation(len(sets))):
+            if turn == _FIRST:
+                largest = np.flatnonzero(component == np.argmax(np.bincount(component)))[0]
+            if turn >= _FIRST and component[x] == component[largest]:
+                continue
+            low = np.searchsorted(100 * sizes, percent * sizes[x])
+            high = np.searchsorted(percent * sizes, 100 * sizes[x], "right")
+            near = low + np.flatnonzero((signatures[low:high] == signatures[x]).mean(axis=1) >= SHARE_AT_LEAST)
+            near = near[component[near] != component[x]]
+            if not len(near):
+                continue
+            present[sets[x]] = True
+            starts = np.cumsum(sizes[near]) - sizes[near]
+            common = np.add.reduceat(present[np.concatenate([sets[y] for y in near])], starts, dtype=np.int64)
+            present[sets[x]] = False
+            linked = near[100 * common >= percent * (sizes[x] + sizes[near] - common)]
+            joined, one_each = np.unique(component[linked], return_index=True)
+            links += [(names[x], names[y]) for y in linked[one_each]]
+            component[np.isin(component, joined)] = component[x]
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return find
+
+
+def _links(classes: DataFrame, docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between set ids, enough to connect all sets that links connect."""
+    members = classes.select("set_id", "signature").mapInArrow(_band_rows, "bucket long, set_id long")
+    hubs = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("set_id").alias("hub")).where("n > 1")
+    groups = materialize(members.join(hubs, "bucket").select("hub", "set_id").distinct())
+    wanted = groups.select("set_id").distinct()
+    sets = _full_sets(classes.join(wanted, "set_id").select(F.col("first_id").alias("id"), "set_id"),
+                      docs, key, text, words)
+
+    sized = groups.join(classes.select("set_id", "n_shingles", "signature"), "set_id")
+    blocks = sized.groupBy("hub").agg(F.sum("n_shingles").alias("total")).select(
+        "hub", F.when(F.col("total") > TASK_SHINGLES, F.ceil(2 * F.col("total") / TASK_SHINGLES)).otherwise(1)
+        .cast("int").alias("blocks"))
+    placed = sized.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .where("blocks = 1 or block != other") \
+        .select("set_id", "signature", "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    return placed.join(sets, "set_id").groupBy("hub", "i", "j").applyInArrow(_links_within(percent), "a long, b long")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -200,43 +239,8 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     signed = materialize(sign_sets(docs, key, text, words))
     classes = materialize(signed.where("n_shingles > 0 and id is not null").groupBy("set_id").agg(
-        F.min("id").alias("first_id"), F.min("signature").alias("signature")))
-    members = classes.select("set_id", "signature").mapInArrow(_band_rows, "bucket long, set_id long")
-    hubs = members.groupBy("bucket").agg(
-        F.count("*").alias("n"), *[F.min(F.col("set_id").bitwiseXOR(F.lit(x))).alias(f"hub{i}") for i, x in enumerate(_ORDERS)]
-    ).where("n > 1").select("bucket", F.array(*[F.col(f"hub{i}").bitwiseXOR(F.lit(x)) for i, x in enumerate(_ORDERS)]).alias("hubs"))
-    shared = materialize(members.join(hubs, "bucket"))
-
-    def ordered(pairs: DataFrame) -> DataFrame:
-        return pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-    hub = shared.select("set_id", F.col("hubs")[0].alias("hub")).where("set_id != hub").groupBy("set_id", "hub").agg(
-        F.count("*").alias("n")).groupBy("set_id").agg(F.max_by("hub", F.struct("n", "hub")).alias("hub"))
-    tried = materialize(ordered(hub.select(F.col("set_id").alias("a"), F.col("hub").alias("b"))))
-    labels = materialize(connected_components(_verify(tried, classes, docs, key, text, words, percent)))
-
-    for with_hubs in (True, False):
-        named = materialize(shared.withColumn("hub", F.col("hubs")[0]).join(
-            labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").join(
-            labels.select(F.col("node").alias("hub"), F.col("component").alias("hub_component")), "hub", "left").select(
-            "bucket", "set_id", "hubs", F.coalesce("component", "set_id").alias("component"),
-            F.coalesce("hub_component", "hub").alias("hub_component")))
-        apart = named.where("component != hub_component")
-        if with_hubs:
-            pairs = apart.select(F.col("set_id").alias("a"), F.explode("hubs").alias("b"))
-        else:
-            pairs = apart.select("bucket", F.col("set_id").alias("a"), F.col("component").alias("of_a")).join(
-                named.select("bucket", F.col("set_id").alias("b"), F.col("component").alias("of_b")), "bucket") \
-                .where("of_a != of_b").select("a", "b")
-        pairs = materialize(ordered(pairs).join(tried, ["a", "b"], "left_anti"))
-        if pairs.isEmpty():
-            continue
-        more = _verify(pairs, classes, docs, key, text, words, percent)
-        if not more.isEmpty():
-            known = labels.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            labels = materialize(connected_components(known.union(more)))
-        tried = tried.union(pairs)
-
+        F.min("id").alias("first_id"), F.min("n_shingles").alias("n_shingles"), F.min("signature").alias("signature")))
+    labels = connected_components(_links(classes, docs, key, text, words, percent))
     grouped = classes.select("set_id", "first_id").join(
         labels.select(F.col("node").alias("set_id"), "component"), "set_id", "left").select(
         "set_id", "first_id", F.coalesce("component", "set_id").alias("component"))

@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from starloom.llm import near_duplicates
 from starloom.llm.chunk_dedup import remove_repeated_passages
 from starloom.llm.near_duplicates import connected_components, group_near_duplicates
 from starloom.llm.suffix_dedup import LENGTH, remove_repeated_strings
@@ -64,8 +65,8 @@ def test_repeated_passages_keep_first_appearances(docs, rows):
         assert len(found[key].text.encode()) == found[key].n_bytes - found[key].n_removed
 
 
-@pytest.mark.parametrize("words", [2, 5])
-def test_near_duplicates_equal_brute_force(docs, rows, words):
+def near_duplicate_groups(rows, words: int) -> dict:
+    """Brute force: size of the shingle set, smallest key of the group, and whether that is its own."""
     sets = {}
     for key, text, _ in rows:
         found = re.findall(r"[^ \t-\r]+", (text or "").encode().lower().decode())     # only A-Z
@@ -76,8 +77,30 @@ def test_near_duplicates_equal_brute_force(docs, rows, words):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = {k: low if g == high else g for k, g in group.items()}
+    return {key: (len(sets[key]), group[key], group[key] == key) for key in sets}
+
+
+@pytest.mark.parametrize("words", [2, 5])
+def test_near_duplicates_equal_brute_force(docs, rows, words):
     found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in group_near_duplicates(docs, words=words).collect()}
-    assert found == {key: (len(sets[key]), group[key], group[key] == key) for key in sets}
+    assert found == near_duplicate_groups(rows, words)
+
+
+@pytest.mark.parametrize("task_shingles", [near_duplicates.TASK_SHINGLES, 6000])
+def test_many_edited_copies_some_too_far_apart(spark, monkeypatch, task_shingles):
+    """Texts made up for the test; with the smaller limit their group is split into blocks."""
+    rng = random.Random(5)
+    base, rows = prose(rng, 150).split(), []
+    for key in range(150):
+        words = list(base)
+        for place in rng.sample(range(len(words)), rng.randint(4, 16)):
+            words[place] = prose(rng, 1)
+        rows.append((key, " ".join(words), ""))
+    monkeypatch.setattr(near_duplicates, "TASK_SHINGLES", task_shingles)
+    found = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, id string"), words=2)
+    expected = near_duplicate_groups(rows, 2)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == expected
+    assert 1 < sum(kept for _, _, kept in expected.values()) < 150
 
 
 def test_connected_components_of_a_path_and_a_star(spark):
