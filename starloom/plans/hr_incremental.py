@@ -144,10 +144,10 @@ def incremental_history(spark: SparkSession, staging: dict, root: str, months_pe
     of the commit is then recorded as applied.  Each commit writes one folder
     holding the versions it closed and the new open versions of the employees
     it touched; closed versions are never rewritten, and an employee's open
-    version is the one from its latest commit.
+    version is the one from its latest commit.  Only recorded commits are read:
+    one that a stop left unrecorded is written again.
     """
     emp, changes = staging["stg_employees"], staging["stg_department_changes"]
-    log_path = posixpath.join(root, "history_log")
     progress = posixpath.join(root, "_batches_done")
     seed_open = materialize(hr.chain_department_events(hr.department_events(emp, changes.limit(0))))
     events = materialize(hr.department_events(emp, changes).where(F.col("__kind") == 1)
@@ -155,38 +155,47 @@ def incremental_history(spark: SparkSession, staging: dict, root: str, months_pe
     # Months that hold changes: one small value per month.
     months = sorted(r[0] for r in events.select("batch_month").distinct().collect())
     done = _done(spark, progress, "batch_month")
+    recorded = _read_or_none(spark, progress)
+    last = 0 if recorded is None else recorded.agg(F.max("commit")).first()[0]
     pending = [m for m in months if m not in done]
     commits = 0
     for i in range(0, len(pending), months_per_commit):
         if stop_after is not None and commits >= stop_after:
             break
         group = pending[i:i + months_per_commit]
-        current = _current_open(spark, seed_open, log_path)
+        current = _current_open(seed_open, _history_log(spark, root, last))
         batch = events.where(F.col("batch_month").isin(group)).drop("batch_month")
-        apply_department_batch(current, batch).write.mode("overwrite").parquet(
-            posixpath.join(log_path, f"batch_month={group[-1]}"))
-        spark.createDataFrame([(m,) for m in group], "batch_month date").write.mode("append") \
-            .parquet(progress)
+        last += 1
+        apply_department_batch(current, batch).withColumn("commit", F.lit(last)).write.mode("overwrite").parquet(
+            _commit_path(root, last))
+        spark.createDataFrame([(m, last) for m in group], "batch_month date, commit int").coalesce(1) \
+            .write.mode("append").parquet(progress)
         commits += 1
-    return stored_history(spark, seed_open, log_path)
+    return stored_history(seed_open, _history_log(spark, root, last))
 
 
-def _current_open(spark: SparkSession, seed_open: DataFrame, log_path: str) -> DataFrame:
+def _commit_path(root: str, commit: int) -> str:
+    return posixpath.join(root, "history_log", f"commit-{commit}")
+
+
+def _history_log(spark: SparkSession, root: str, last: int) -> DataFrame | None:
+    return spark.read.parquet(*[_commit_path(root, i) for i in range(1, last + 1)]) if last else None
+
+
+def _current_open(seed_open: DataFrame, stored: DataFrame | None) -> DataFrame:
     cols = ["employee_id", "department", "division", "location", "valid_from", "valid_to",
             "is_current"]
-    rows = seed_open.select(*cols, F.lit(dt.date(1900, 1, 1)).alias("batch_month"))
-    stored = _read_or_none(spark, log_path)
+    rows = seed_open.select(*cols, F.lit(0).alias("commit"))
     if stored is not None:
-        rows = rows.unionByName(stored.where("is_current = 1").select(*cols, "batch_month"))
+        rows = rows.unionByName(stored.where("is_current = 1").select(*cols, "commit"))
     last = rows.groupBy("employee_id").agg(
-        F.max_by(F.struct(*cols[1:]), "batch_month").alias("r"))
+        F.max_by(F.struct(*cols[1:]), "commit").alias("r"))
     return last.select("employee_id", *[F.col(f"r.{c}").alias(c) for c in cols[1:]])
 
 
-def stored_history(spark: SparkSession, seed_open: DataFrame, log_path: str) -> DataFrame:
+def stored_history(seed_open: DataFrame, stored: DataFrame | None) -> DataFrame:
     cols = ["employee_id", "department", "division", "location", "valid_from", "valid_to", "is_current"]
-    out = _current_open(spark, seed_open, log_path).select(*cols)
-    stored = _read_or_none(spark, log_path)
+    out = _current_open(seed_open, stored).select(*cols)
     if stored is not None:
         out = stored.where("is_current = 0").select(*cols).unionByName(out)
     return out

@@ -22,7 +22,7 @@ from starloom.operators.modelling import (extract_subdimension, normalize_dimens
                                           single_price_per_product)
 from starloom.plans.sales_reports import (MONEY_SUM, STAR_SALES_BY_CITY_SQL, rejects_by_reason,
                                           sales_by_city)
-from starloom.plans.sales_star import FACT_COLUMNS, star_from_staging
+from starloom.plans.sales_star import FACT_COLUMNS, star_from_staging, store_sales
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
 from starloom.sources.tables import write_table, write_version
@@ -223,12 +223,11 @@ def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str
     sales = read(sales_path).withColumn(
         "__total_exact", line_total(F.col("quantity"), F.col("price")))
     classified = classify_snowflake_sales(sales, customers, products, sellers)
-    write_table(classified, root, "sales_load", partition_by=["outcome"])
     return SnowflakeModel(cities=cities, categories=categories, departments=departments,
                           dim_customer=(customers, None), dim_product=(products, None),
                           dim_seller=(sellers, None),
                           dimension_rejects=read(f"{root}/dimension_rejects"),
-                          sales=read(f"{root}/sales_load"))
+                          sales=store_sales(classified, root))
 
 
 # -- Reports -------------------------------------------------------------------

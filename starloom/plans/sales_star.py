@@ -26,7 +26,7 @@ from starloom.operators.cleaning import CleanResult, clean_dimension
 from starloom.operators.constraints import missing_references, repeated_keys
 from starloom.session import job_dir, materialize
 from starloom.sources.staging import read_sales_staging
-from starloom.sources.tables import write_table
+from starloom.sources.tables import write_table, write_version
 
 FACT_COLUMNS = ["sale_id", "customer_id", "product_id", "seller_id", "quantity", "price", "total"]
 
@@ -123,9 +123,8 @@ def load_star(spark: SparkSession, staging: dict[str, DataFrame], root: str) ->
     """Write the star under ``root`` (replacing any earlier load) and read it back.
 
     Dimensions are cleaned and written first; sales are then classified against
-    the stored dimensions, so no cleaning runs twice.  Sales are written once,
-    partitioned by outcome: the ``loaded`` partition is the fact table and
-    ``rejected`` holds rejected rows with their reasons.
+    the stored dimensions.  ``fact_sales`` holds the loaded sales, ``sale_rejects``
+    the rejected ones with their reasons.
     """
     lazy = build_star(staging)
     write_table(lazy.customers, root, "dim_customer")
@@ -140,9 +139,17 @@ def load_star(spark: SparkSession, staging: dict[str, DataFrame], root: str) ->
         F.col("id").alias("product_id"))
     sales = classify_star_sales(staging["stg_transactions"], customers, products, product_rejects,
                                 sellers)
-    write_table(sales.where(F.col("outcome") != "dropped"), root, "sales_load",
-                partition_by=["outcome"])
-    return StarModel(customers, products, sellers, rejects, read(f"{root}/sales_load"))
+    return StarModel(customers, products, sellers, rejects, store_sales(sales, root))
+
+
+def store_sales(classified: DataFrame, root: str) -> DataFrame:
+    """Write loaded and rejected sales to tables of their own; returns both, read back."""
+    kept = materialize(classified.where(F.col("outcome") != "dropped"))
+    stored = []
+    for outcome, name in (("loaded", "fact_sales"), ("rejected", "sale_rejects")):
+        path = write_table(kept.where(F.col("outcome") == outcome).drop("outcome"), root, name)
+        stored.append(kept.sparkSession.read.parquet(path).withColumn("outcome", F.lit(outcome)))
+    return stored[0].unionByName(stored[1])
 
 
 def star_from_staging(spark: SparkSession, staging_dir: str) -> StarModel:
@@ -179,17 +186,14 @@ def clean_seller_dimension(spark: SparkSession, staging_dir: str) -> DataFrame:
 def fact_load_checked(spark: SparkSession, staging_dir: str) -> DataFrame:
     """All-or-nothing fact load: write the fact only when no sale is rejected.
 
-    The classified sales are materialised once, counted, and written only if
-    the count of rejects is zero; on failure the previously written fact is
-    left untouched.
+    Rejects are counted first.  The fact is written as a new version, which readers
+    see once it is complete, so a failure or a stop leaves the earlier fact as it was.
     """
     star = star_from_staging(spark, staging_dir)
-    classified = materialize(star.sales.where(F.col("outcome") != "dropped"))
-    violations = classified.where(F.col("outcome") == "rejected").count()
+    violations = star.rejects.count()
     passed = violations == 0
     if passed:
-        write_table(classified.where(F.col("outcome") == "loaded").select(*FACT_COLUMNS, "sold_at"),
-                    job_dir(spark, "fact_load_checked"), "fact_sales")
+        write_version(star.fact.select(*FACT_COLUMNS, "sold_at"), job_dir(spark, "fact_load_checked"), "fact_sales")
     return spark.createDataFrame([(passed, violations)], "passed boolean, violations bigint")
 
 

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "starloom.warehouse.dir"
-LAYOUT_VERSION = 2          # of the tables and progress that resumable jobs store
+LAYOUT_VERSION = 3          # of the tables and progress that resumable jobs store
 
 # Settings a production session should carry for these jobs: adaptive execution
 # re-plans joins from runtime sizes and splits skewed partitions; dynamic

@@ -4,9 +4,8 @@
   usable update by (updated_at, update_id); late or re-delivered updates
   cannot override a newer one.  Each micro-batch upserts the employee
   dimension's site.
-* Salary (type 3): ``applyInPandasWithState`` keeps per employee only the two
-  highest-id adjustments seen, so state stays bounded per employee however
-  many adjustments arrive.
+* Salary (type 3): each micro-batch stores the two highest-id adjustments of
+  each of its employees; the two highest of those are the employee's.
 * Department history (type 2): each micro-batch's change rows are appended to
   an event log, and the history of every employee touched by the batch is
   recomputed from that employee's events, so a change dated before existing
@@ -16,12 +15,9 @@
 from __future__ import annotations
 
 import posixpath
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from starloom.functions.text import text_key, trim_spaces
 from starloom.plans import hr
@@ -76,76 +72,34 @@ def site_updates_stream_scd1(spark: SparkSession, staging_dir: str) -> DataFrame
 
 # -- Type 3: salary ------------------------------------------------------------------------
 
-TOP_TWO_SCHEMA = ("employee_id long, h1 long, s1 decimal(12,2), d1 date, t1 string, "
-                  "h2 long, s2 decimal(12,2), d2 date, t2 string")
-_STATE_SCHEMA = "ids array<long>, salaries array<string>, dates array<date>, types array<string>"
-
-
-def _keep_top_two(key, batches, state):
-    """Merge new adjustments into the employee's two highest-id adjustments."""
-    if state.exists:
-        ids, salaries, dates, types = state.get
-        kept = pd.DataFrame({"history_id": list(ids), "new_salary": list(salaries),
-                             "change_date": list(dates), "adjustment_type": list(types)})
-    else:
-        kept = pd.DataFrame(columns=["history_id", "new_salary", "change_date", "adjustment_type"])
-    frames = [kept] + [b[["history_id", "new_salary", "change_date", "adjustment_type"]]
-                       .assign(new_salary=lambda x: x["new_salary"].astype(str)) for b in batches]
-    rows = pd.concat(frames, ignore_index=True).drop_duplicates("history_id")
-    top = rows.sort_values("history_id", ascending=False).head(2)
-    state.update((top["history_id"].astype("int64").tolist(), top["new_salary"].tolist(),
-                  top["change_date"].tolist(),
-                  [None if pd.isna(t) else t for t in top["adjustment_type"].tolist()]))
-    recs = top.to_dict("records")
-    first, second = recs[0], (recs[1] if len(recs) > 1 else None)
-
-    def dec(v):
-        return None if v is None else Decimal(str(v))
-
-    out = {"employee_id": [key[0]], "h1": [first["history_id"]], "s1": [dec(first["new_salary"])],
-           "d1": [first["change_date"]], "t1": [first["adjustment_type"]],
-           "h2": [second["history_id"] if second else None],
-           "s2": [dec(second["new_salary"]) if second else None],
-           "d2": [second["change_date"] if second else None],
-           "t2": [second["adjustment_type"] if second else None]}
-    yield pd.DataFrame(out)
-
-
-def salary_top_two_state(history: DataFrame, employees: DataFrame) -> DataFrame:
-    known = history.join(employees.select("employee_id"), "employee_id", "left_semi")
-    return known.groupBy("employee_id").applyInPandasWithState(
-        _keep_top_two, TOP_TWO_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def salaries_from_top_two(employees: DataFrame, emitted: DataFrame | None) -> DataFrame:
-    base = employees.select("employee_id", "salary")
-    if emitted is None:
-        return base.select("employee_id", "salary",
-                           F.lit(None).cast("decimal(12,2)").alias("previous_salary"),
-                           F.lit(None).cast("date").alias("last_adjustment_date"),
-                           F.lit(None).cast("string").alias("last_adjustment_type"))
-    latest = emitted.withColumn("__r", F.row_number().over(
-        Window.partitionBy("employee_id").orderBy(F.col("h1").desc(), F.col("batch_id").desc())))
-    latest = latest.where("__r = 1")
-    j = base.join(latest, "employee_id", "left")
-    previous = F.when(F.col("h2").isNotNull(), F.col("s2")).when(F.col("h1").isNotNull(), F.col("salary"))
-    return j.select("employee_id", F.coalesce("s1", "salary").alias("salary"),
-                    previous.alias("previous_salary"), F.col("d1").alias("last_adjustment_date"),
-                    F.col("t1").alias("last_adjustment_type"))
-
-
-def run_salary_stream(spark: SparkSession, history: DataFrame, employees: DataFrame, root: str) -> None:
+def last_two_adjustments(history: DataFrame) -> DataFrame:
+    """The two highest-id adjustments per employee; one delivered again counts once."""
+    latest = Window.partitionBy("employee_id").orderBy(F.col("history_id").desc())
+    return (history.select("employee_id", "history_id", "new_salary", "change_date", "adjustment_type")
+            .dropDuplicates(["employee_id", "history_id"])
+            .withColumn("__rank", F.row_number().over(latest)).where("__rank <= 2").drop("__rank"))
+
+
+def salaries_from_top_two(employees: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """Current and previous salary per employee from the adjustments that micro-batches stored."""
+    if stored is None:
+        stored = employees.limit(0).selectExpr(
+            "employee_id", "0L as history_id", "salary as new_salary", "hire_date as change_date",
+            "'' as adjustment_type")
+    return hr.salary_corrected(employees, last_two_adjustments(stored))
+
+
+def run_salary_stream(spark: SparkSession, history: DataFrame, root: str) -> None:
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(root, "top_two", batch_id))
+        last_two_adjustments(batch).write.mode("overwrite").parquet(batch_path(root, "top_two", batch_id))
 
-    writer = salary_top_two_state(history, employees).writeStream.outputMode("update").foreachBatch(sink)
-    run_until_drained(writer, posixpath.join(root, "_checkpoint"))
+    run_until_drained(history.writeStream.foreachBatch(sink), posixpath.join(root, "_checkpoint"))
 
 
 def salary_stream_scd3(spark: SparkSession, staging_dir: str) -> DataFrame:
     root = source_job_dir(spark, "salary_stream", staging_dir)
     employees = read_staging(spark, staging_dir, "stg_employees")
-    run_salary_stream(spark, stream_staging(spark, staging_dir, "stg_salary_history"), employees, root)
+    run_salary_stream(spark, stream_staging(spark, staging_dir, "stg_salary_history"), root)
     return salaries_from_top_two(employees, read_batches(spark, root, "top_two"))
 
 

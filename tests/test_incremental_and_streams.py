@@ -48,6 +48,31 @@ def test_sales_stream_matches_batch(spark, small_dir):
                      duck_rows(small_dir, daily_sql))
 
 
+def test_sales_stream_restarts_after_a_stop_inside_a_batch(spark, small_dir, monkeypatch):
+    folder = _split_staging(small_dir, "stg_transactions", ["loaded_at"], 3)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    prices = sales_star.clean_products(read_staging(spark, folder, "stg_products")).dimension
+
+    def run():
+        stream = stream_staging(spark, folder, "stg_transactions", max_files_per_trigger=1)
+        sales_streams.run_sales_streams(spark, stream, prices.select("product_id", "price"), root)
+
+    calls, totals = [], sales_streams.daily_totals
+
+    def stop_once(changes):
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+        return totals(changes)
+
+    monkeypatch.setattr(sales_streams, "daily_totals", stop_once)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    run()
+    assert_same_rows(sales_streams.daily_revenue_view(spark, root).collect(),
+                     duck_rows(small_dir, sales_streams.SALES_STREAM_DAILY_REVENUE_SQL))
+
+
 def test_department_stream_places_late_changes(spark, small_dir):
     folder = _split_staging(small_dir, "stg_department_changes", ["change_id"], 5)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -63,7 +88,7 @@ def test_salary_stream_keeps_top_two(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     employees = read_staging(spark, folder, "stg_employees")
     stream = stream_staging(spark, folder, "stg_salary_history", max_files_per_trigger=1)
-    hr_streams.run_salary_stream(spark, stream, employees, root)
+    hr_streams.run_salary_stream(spark, stream, root)
     got = hr_streams.salaries_from_top_two(
         employees, hr_streams.read_batches(spark, root, "top_two"))
     assert_same_rows(got.collect(), duck_rows(small_dir, hr_reports.SCD3_SALARY_PREVIOUS_SQL))
@@ -84,6 +109,9 @@ def test_incremental_batches_resume_and_compose(spark, small_dir):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     staging = read_hr_staging(spark, small_dir)
     hr_incremental.incremental_history(spark, staging, root, months_per_commit=1, stop_after=3)
+    # A commit that was written but never recorded must not count.
+    stored = spark.read.parquet(f"{root}/history_log/commit-3")
+    stored.withColumns({"is_current": F.lit(0), "commit": F.lit(4)}).write.parquet(f"{root}/history_log/commit-4")
     got = hr_incremental.incremental_history(spark, staging, root, months_per_commit=40)
     assert_same_rows(got.collect(), duck_rows(small_dir, hr_reports.SCD2_ASSIGNMENT_HISTORY_SQL))
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from starloom.functions.money import rounded_mean
 from starloom.operators.scd import integrity_issues
+from starloom.plans import sales_star
 from starloom.plans.sales_incremental import SALE_COLUMNS, append_first_arrivals
 from starloom.session import scratch_dir
 from starloom.sources.tables import read_version, write_table, write_version
-from starloom.streaming.sales_streams import apply_daily_delta
+from starloom.streaming.sales_streams import daily_totals
 
 SCHEMA = ("sale_id long, customer_id long, product_id long, seller_id long, quantity int, "
           "sold_at timestamp_ntz, loaded_at timestamp_ntz")
@@ -77,5 +78,26 @@ def test_versions_that_cover_no_day_do_not_overlap(spark):
 def test_sales_without_a_date_share_a_row(spark):
     delta = spark.createDataFrame([(None, 1, None, 0, 0), (None, 1, None, 0, 0)],
                                   "sale_date date, d_count int, d_revenue decimal(31,2), d_priced int, d_late int")
-    found = apply_daily_delta(apply_daily_delta(None, delta), delta).collect()
-    assert [(r.sale_date, r.sale_count) for r in found] == [(None, 4)]
+    found = daily_totals(daily_totals(delta).union(daily_totals(delta))).collect()
+    assert [(r.sale_date, r.d_count) for r in found] == [(None, 4)]
+
+
+def test_a_checked_load_that_fails_leaves_the_earlier_fact(spark, monkeypatch):
+    root = scratch_dir(spark, "checked-test")
+    monkeypatch.setattr(sales_star, "job_dir", lambda spark, job: root)
+    tables = {
+        "stg_customers": spark.createDataFrame([(1, "Ana", "Lima", 30)], "customer_id long, name string, city string, age int"),
+        "stg_products": spark.createDataFrame([(1, "Pen", "Office", "2.50")], "product_id long, product string, category string, price string")
+        .withColumn("price", F.col("price").cast("decimal(10,2)")),
+        "stg_sellers": spark.createDataFrame([(1, "Luz", "North")], "seller_id long, name string, department string"),
+        "stg_transactions": spark.createDataFrame([sale(1, 1)], SCHEMA)}
+    monkeypatch.setattr(sales_star, "read_sales_staging", lambda spark, folder: tables)
+    assert tuple(sales_star.fact_load_checked(spark, "").first()) == (True, 0)
+    unknown_customer = (2, 9, *sale(2, 2)[2:])
+    tables["stg_transactions"] = spark.createDataFrame([sale(1, 1), unknown_customer], SCHEMA)
+    assert tuple(sales_star.fact_load_checked(spark, "").first()) == (False, 1)
+    assert [r.sale_id for r in read_version(spark, root, "fact_sales").collect()] == [1]
+    # A plain load stores the facts and the rejects apart.
+    sales_star.load_star(spark, tables, root + "/star")
+    assert [r.sale_id for r in spark.read.parquet(root + "/star/fact_sales").collect()] == [1]
+    assert [r.sale_id for r in spark.read.parquet(root + "/star/sale_rejects").collect()] == [2]
