@@ -22,7 +22,7 @@ from starloom.llm.common import annotate, read_table, text_slices
 
 FEATURE_BITS = 12
 CENTROIDS = 3                   # per language
-SAMPLE_PER_LANGUAGE = 1500      # texts that the centroids of a language are fitted on, about
+SAMPLE_PER_LANGUAGE = 1500      # different texts that the centroids of a language are fitted on, about
 REJECT_BELOW = 0.08             # cosine under which a text resembles no language
 UNDETERMINED = "und"
 _ROWS = 256
@@ -80,8 +80,10 @@ def fit_centroids(docs: DataFrame, text: str, lang: str) -> tuple[list[str], np.
     idf = inverse_frequencies(known, "text")
     shared = docs.sparkSession.sparkContext.broadcast(idf)
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
-    sample = known.join(sizes, "lang").where(draw * F.col("n") < SAMPLE_PER_LANGUAGE).select("lang", "text")
+    # Copies count once, so that a text repeated millions of times leaves room for the others.
+    sizes = known.select("lang", F.xxhash64("text").alias("key")).distinct().groupBy("lang").agg(F.count("*").alias("n"))
+    sample = (known.join(F.broadcast(sizes), "lang").where(draw * F.col("n") < SAMPLE_PER_LANGUAGE)
+              .select("lang", "text").distinct())
 
     def cluster(rows: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(rows["text"].sort_values())

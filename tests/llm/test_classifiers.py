@@ -43,6 +43,16 @@ def test_languages_of_odd_texts(docs):
     assert {r.language.lang for r in nothing} == {"und"}
 
 
+def test_copies_leave_room_for_other_texts_of_a_language(spark):
+    # Made up for the test: one German text is repeated far more often than the sample has places.
+    german = [f"Der Hund läuft heute durch die Straße Nummer {i} und bellt laut" for i in range(20)]
+    english = [f"The dog runs along street number {i} today and barks loudly" for i in range(20)]
+    texts = spark.createDataFrame([(t, "de") for t in german] + [(t, "en") for t in english], "text string, lang string")
+    copies = spark.range(400_000).select(F.lit("Inhalt nicht verfügbar").alias("text"), F.lit("de").alias("lang"))
+    found = identify_language(texts, texts.unionByName(copies)).collect()
+    assert [r.language.lang for r in found] == [r.lang for r in found]
+
+
 def test_held_out_toxicity(spark, folder):
     found = document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
     row = found.agg(F.avg(((F.col("toxic") == 1) == (F.col("predicted") == 1)).cast("int"))).first()
