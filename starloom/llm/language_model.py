@@ -6,15 +6,17 @@ next class from the words before it (the last one, the one before, the one befor
 that, and the last pair, each hashed to a row of weights), and the probability of a
 token within its class from its count in the training texts.
 
-Training is spread over the texts: each task takes gradient steps on its share from
-the common weights, and the tasks' weights are averaged, a few rounds long.  Counts
-of frequent tokens are sent to every task; rare tokens are joined with theirs.
+The rows of weights are a stored table that grows with the number of different
+contexts.  Texts are worked on in parts, and each part is joined with the rows that
+its contexts use.  In training, a part takes gradient steps on its rows, and the rows
+of all parts are averaged, a few rounds long.  Counts of frequent tokens are sent to
+every task; rare tokens are joined with theirs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import Spans, annotate, mix, read_table, spaced_words, text_slices, word_spans
+from starloom.llm.common import Scratch, Spans, mix, read_table, spaced_words, text_slices, word_spans
 from starloom.llm.language_id import held_out
 from starloom.session import materialize
 
@@ -30,12 +32,14 @@ FREQUENT_TOKENS = 250_000   # tokens whose counts every task holds (4 MB), at mo
 OWN_CLASSES = 32
 SHARED_CLASSES = 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
-ROW_BITS = 13
+CONTEXTS_PER_ROW = 1024     # different contexts that share a row of weights, at most on average
+LEAST_ROW_BITS = 13
+COUNTED = 64                # one context in so many is counted to size the table
+PART_BYTES = 16 << 20       # of text that are worked on together, about
 ROUNDS = 2
 STEP_TOKENS = 4096
 RATE = 0.3
 TOGETHER = 8                # uses of a row of weights in a step that are summed for all rows at once
-MERGED = 32                 # weight tables that one task averages
 
 _END = np.uint64(1)
 
@@ -54,8 +58,8 @@ def token_stream(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return tokens, classes + OWN_CLASSES, owner
 
 
-def context_rows(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The rows of weights (one column for each feature) that speak for each token's class."""
+def contexts(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Hashes of the contexts (one column for each feature) that speak for each token's class."""
     back = []
     for distance in (1, 2, 3):
         earlier = np.zeros(len(tokens), np.uint64)
@@ -63,7 +67,26 @@ def context_rows(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
         earlier[distance:][same] = tokens[:-distance][same]
         back.append(earlier)
     features = [back[0], back[1] + np.uint64(2), back[2] + np.uint64(3), back[0] * np.uint64(31) + back[1] + np.uint64(4)]
-    return np.stack([(mix(f) >> np.uint64(64 - ROW_BITS)).astype(np.int64) for f in features], axis=1)
+    return np.stack([mix(f) for f in features], axis=1)
+
+
+def context_rows(tokens: np.ndarray, owner: np.ndarray, bits: int) -> np.ndarray:
+    """The rows of weights of these contexts, in a table of 2 ** ``bits`` rows."""
+    return (contexts(tokens, owner) >> np.uint64(64 - bits)).astype(np.int64)
+
+
+def row_bits(texts: DataFrame) -> int:
+    """Bits of a row number, so that the rows keep pace with the different contexts of a column ``text``."""
+    def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                tokens, _, owner = token_stream(data, offsets)
+                found = contexts(tokens, owner).ravel()
+                found = np.unique(found[found % np.uint64(COUNTED) == 0])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["context"])
+
+    different = COUNTED * texts.select("text").mapInArrow(some, "context long").distinct().count()
+    return max(LEAST_ROW_BITS, math.ceil(math.log2(max(different, 1) / CONTEXTS_PER_ROW)))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -134,7 +157,7 @@ def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _sums_by_row(slope: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of weights in use, and for each the sum of the slopes of the tokens that use it."""
-    used = rows.ravel("F").astype(np.uint16)
+    used = rows.ravel("F").astype(np.int32)        # places in the rows of one part
     order = np.argsort(used, kind="stable")
     heads = np.flatnonzero(np.diff(used[order].astype(np.int64), prepend=-1))
     sizes = np.diff(np.append(heads, len(order)))
@@ -159,45 +182,91 @@ def _descend(weights: np.ndarray, power: np.ndarray, rows: np.ndarray, classes:
     weights[touched] -= RATE * step / np.sqrt(power[touched, None] + 1)
 
 
-def train_classes(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Weights of the class model; each round learns from another share of all texts."""
-    context = texts.sparkSession.sparkContext
-    weights, words = np.zeros(((1 << ROW_BITS) + 1, CLASSES), np.float32), context.broadcast(vocabulary)
+def in_parts(texts: DataFrame) -> DataFrame:
+    """``texts`` with a number ``part``; store them before use, as it is drawn anew each time."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return texts.withColumn("part", F.floor(F.rand(0) * math.ceil((size + 1) / PART_BYTES)))
 
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, mass = np.zeros(weights.size, np.float64), 0.0
-        for batch in batches:
-            for n, table in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total += n * np.frombuffer(table.as_buffer(), np.float32)
-                mass += n
-        if mass:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([mass]), pa.array([(total / mass).astype(np.float32).tobytes()], pa.binary())], ["n", "weights"])
 
+def with_weights(texts: DataFrame, weights: DataFrame, bits: int, work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
+                 schema: T.StructType | str) -> DataFrame:
+    """Call ``work`` on each part of ``texts``, the rows its contexts use, and their weights; the last row is for all."""
+    everywhere = 1 << bits
+
+    def in_use(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        used = [np.array([everywhere])]
+        for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+            for _, _, data, offsets in text_slices(chunk):
+                tokens, _, owner = token_stream(data, offsets)
+                used.append(np.unique(context_rows(tokens, owner, bits)))
+        return np.unique(np.concatenate(used))
+
+    def wanted(part: pa.Table) -> pa.Table:
+        rows = in_use(part["text"])
+        return pa.table({"part": np.full(len(rows), part["part"][0].as_py()), "row": rows})
+
+    def join(part: pa.Table, found: pa.Table) -> pa.Table:
+        rows = in_use(part["text"])
+        own = np.zeros((len(rows), CLASSES), np.float32)
+        if len(found):
+            own[np.searchsorted(rows, found["row"].to_numpy())] = _tables(found["weights"])
+        return work(part, rows, own)
+
+    needs = texts.select("part", "text").groupBy("part").applyInArrow(wanted, "part long, row long")
+    sent = needs.join(weights, "row").select("part", "row", "weights")
+    return texts.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(join, schema)
+
+
+def _tables(weights: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(weights.to_pylist()), np.float32).reshape(-1, CLASSES)
+
+
+def _packed(weights: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in weights.astype(np.float32)], pa.binary())
+
+
+def average_rows(learned: DataFrame) -> DataFrame:
+    """One row of weights for each ``row``: the mean over the parts that used it, by their tokens n."""
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, mass, total = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, CLASSES))
+        for batch in batches:                               # sorted by row; the last one may go on in the next batch
+            if not len(batch):
+                continue
+            n = batch.column(1).to_numpy()
+            rows = np.append(last, batch.column(0).to_numpy())
+            heads = np.flatnonzero(np.diff(rows, prepend=-1))
+            mass = np.add.reduceat(np.append(mass, n), heads)
+            total = np.add.reduceat(np.vstack([total, _tables(batch.column(2)) * n[:, None]]), heads)
+            rows = rows[heads]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[:-1]), _packed(total[:-1] / mass[:-1, None])], ["row", "weights"])
+            last, mass, total = rows[-1:], mass[-1:], total[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(last), _packed(total / mass[:, None])], ["row", "weights"])
+
+    return learned.repartition("row").sortWithinPartitions("row").mapInArrow(average, "row long, weights binary")
+
+
+def train_classes(texts: DataFrame, vocabulary: Vocabulary, bits: int) -> DataFrame:
+    """Weights of the class model (row, weights) from texts in parts; each round learns from another share of them."""
+    words = texts.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def learn(part: pa.Table, rows: np.ndarray, own: np.ndarray) -> pa.Table:
+        power, seen = np.zeros(len(own), np.float32), 0
+        for chunk in part["text"].chunks:
+            for _, _, data, offsets in text_slices(chunk):
+                tokens, shared, owner = token_stream(data, offsets)
+                classes = words.value.look_up(tokens, shared)[1]
+                places = np.searchsorted(rows, context_rows(tokens, owner, bits))
+                for i in range(0, len(tokens), STEP_TOKENS):
+                    _descend(own, power, places[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
+                seen += len(tokens)
+        return pa.table({"row": rows, "n": np.full(len(rows), float(seen)), "weights": _packed(own)})
+
+    weights = texts.sparkSession.createDataFrame([], "row long, weights binary")
     for number in range(ROUNDS):
-        start = context.broadcast(weights)
-
-        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, seen = start.value.copy(), 0
-            power = np.zeros(len(own), np.float32)
-            for batch in batches:
-                for _, _, data, offsets in text_slices(batch.column(0)):
-                    tokens, shared, owner = token_stream(data, offsets)
-                    classes, rows = words.value.look_up(tokens, shared)[1], context_rows(tokens, owner)
-                    for i in range(0, len(tokens), STEP_TOKENS):
-                        _descend(own, power, rows[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
-                    seen += len(tokens)
-            if seen:
-                yield pa.RecordBatch.from_arrays([pa.array([float(seen)]), pa.array([own.tobytes()], pa.binary())],
-                                                 ["n", "weights"])
-
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number).select("text")
-        tables = materialize(share.mapInArrow(learn, "n double, weights binary"))
-        while (left := tables.count()) > 1:
-            tables = materialize(tables.repartition(math.ceil(left / MERGED)).mapInArrow(average, "n double, weights binary"))
-        for row in tables.collect():
-            weights = np.frombuffer(bytes(row.weights), np.float32).reshape(weights.shape)
-    return weights
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
+        new = materialize(average_rows(with_weights(share, weights, bits, learn, "row long, n double, weights binary")))
+        weights = new.unionByName(weights.join(new, "row", "left_anti"))
+    return materialize(weights)
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry: list[str] | None = None,
@@ -213,18 +282,19 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry:
     learned = training.select(F.col(f"`{text}`").cast("string").alias("text"))
     counted = materialize(count_tokens(learned))
     vocabulary = Vocabulary(counted)
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast((vocabulary, train_classes(learned, vocabulary)))
+    shared, bits = docs.sparkSession.sparkContext.broadcast(vocabulary), row_bits(learned)
+    scratch = Scratch(docs.sparkSession, "likelihood")
+    weights = train_classes(scratch.store("training", in_parts(learned)), vocabulary, bits)
 
-    def work(texts: pa.Array) -> list:
-        words, weights = shared.value
+    def work(part: pa.Table, used: np.ndarray, weights: np.ndarray) -> pa.Table:
+        words, texts = shared.value, pa.concat_arrays(part["text"].cast(pa.large_string()).chunks)
         within_class = np.log10(words.total + words.kinds + 1)
         numbers, rare_tokens, rare_sizes = [], [], []
         for first, last, data, offsets in text_slices(texts):
             n = last - first
             tokens, classes, owner = token_stream(data, offsets)
             counts, classes = words.look_up(tokens, classes)
-            rows, value = context_rows(tokens, owner), np.empty(len(tokens))
+            rows, value = np.searchsorted(used, context_rows(tokens, owner, bits)), np.empty(len(tokens))
             for i in range(0, len(tokens), STEP_TOKENS):
                 chance = class_probabilities(weights, rows[i:i + STEP_TOKENS])
                 value[i:i + STEP_TOKENS] = np.log10(chance[np.arange(len(chance)), classes[i:i + STEP_TOKENS]] + 1e-30)
@@ -236,17 +306,21 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry:
         columns = [np.concatenate(x) for x in zip(*numbers)] if numbers else [np.zeros(0)] * 4
         ends = np.cumsum(np.concatenate([[0], *rare_sizes])).astype(np.int32)
         rare = pa.array(np.concatenate(rare_tokens) if rare_tokens else np.zeros(0, np.int64))
-        return [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
-                pa.array(columns[3], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), rare)]
+        found = [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
+                 pa.array(columns[3], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), rare)]
+        return pa.table({"row": part["row"], "part": pa.StructArray.from_arrays(found, fields.fieldNames())})
 
     long, double = T.LongType(), T.DoubleType()
     fields = T.StructType([T.StructField("n_tokens", long), T.StructField("n_known", long), T.StructField("counts", double),
                            T.StructField("rest", double), T.StructField("rare", T.ArrayType(long))])
     columns = [c for c in (docs.columns if carry is None else carry) if c != name]
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text}`").alias("text"))
+    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
+    stored = scratch.store("documents", in_parts(row))
     # Row numbers hold because they are given to rows that are already stored.
-    scored = materialize(annotate(row, "text", ["row"], "part", fields, work)) \
+    schema = T.StructType([stored.schema["row"], T.StructField("part", fields)])
+    scored = materialize(with_weights(stored, weights, bits, work, schema)) \
         .withColumn("number", F.monotonically_increasing_id())
+    scratch.remove()
     rare = (scored.select("number", F.explode("part.rare").alias("token"))
             .join(counted.select("token", "n"), "token").groupBy("number")
             .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("counts")))
