@@ -12,7 +12,6 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starloom.functions.dates import as_date, days_between, month_end_of
 from starloom.functions.money import percent_change
@@ -21,21 +20,15 @@ from starloom.plans import hr
 from starloom.plans.hr_reports import SNAPSHOT_FIRST_MONTH, SNAPSHOT_LAST_MONTH
 from starloom.session import materialize, source_job_dir
 from starloom.sources.staging import read_hr_staging
+from starloom.sources.tables import read_if_stored
 
 SNAPSHOT_COLUMNS = ["employee_id", "snapshot_date", "department", "division", "valid_from", "salary",
                     "salary_change_pct", "days_in_department", "is_new_hire",
                     "is_department_change", "is_raise"]
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _done(spark: SparkSession, progress: str, col: str) -> set:
-    done = _read_or_none(spark, progress)
+    done = read_if_stored(spark, progress)
     return set() if done is None else {r[0] for r in done.select(col).distinct().collect()}
 
 
@@ -101,12 +94,12 @@ def backfill_snapshots(spark: SparkSession, staging: dict, root: str, first_mont
             break
         prior = None
         if i > 0:
-            prior = _read_or_none(spark, posixpath.join(table, f"snapshot_date={months[i - 1]}"))
+            prior = read_if_stored(spark, posixpath.join(table, f"snapshot_date={months[i - 1]}"))
         rows = snapshot_month(emp, versions, segments, prior, m).drop("snapshot_date")
         rows.write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={m}"))
         _record(spark, progress, "month_end", m)
         written += 1
-    stored = _read_or_none(spark, table)
+    stored = read_if_stored(spark, table)
     if stored is None:
         return spark.createDataFrame([], "employee_id long")
     return stored.select(*[F.col(c).cast("date") if c == "snapshot_date" else F.col(c)
@@ -155,7 +148,7 @@ def incremental_history(spark: SparkSession, staging: dict, root: str, months_pe
     # Months that hold changes: one small value per month.
     months = sorted(r[0] for r in events.select("batch_month").distinct().collect())
     done = _done(spark, progress, "batch_month")
-    recorded = _read_or_none(spark, progress)
+    recorded = read_if_stored(spark, progress)
     last = 0 if recorded is None else recorded.agg(F.max("commit")).first()[0]
     pending = [m for m in months if m not in done]
     commits = 0

@@ -21,7 +21,7 @@ from starloom.operators.constraints import missing_references, repeated_keys
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
 from starloom.plans.sales_reports import (MONEY_SUM, STAR_SALES_BY_CITY_SQL, rejects_by_reason,
-                                          sales_by_city)
+                                          sales_by_city, sales_summary)
 from starloom.plans.sales_star import FACT_COLUMNS, star_from_staging, store_sales
 from starloom.session import job_dir
 from starloom.sources.staging import read_sales_staging
@@ -69,7 +69,7 @@ def category_dimension(products: DataFrame) -> DataFrame:
 
 
 def department_dimension(sellers: DataFrame) -> DataFrame:
-    return extract_subdimension(sellers, "department", "department_id", include_null=False)
+    return extract_subdimension(sellers, "department", "department_id", include_null=True)
 
 
 def _keyed_dimension(members: DataFrame, sub: DataFrame, attr: str, sub_key: str,
@@ -335,6 +335,11 @@ def snowflake_department_quarterly(spark: SparkSession, staging_dir: str) -> Dat
     return department_quarterly_revenue(snowflake_from_staging(spark, staging_dir))
 
 
+def snowflake_kpi_summary(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Sale count, total revenue and average sale of the snowflake fact, in one row."""
+    return sales_summary(snowflake_from_staging(spark, staging_dir).fact)
+
+
 def star_snowflake_reconcile(spark: SparkSession, staging_dir: str) -> DataFrame:
     staging = read_sales_staging(spark, staging_dir)
     star = star_from_staging(spark, staging_dir)
@@ -354,8 +359,7 @@ def seller_department_subdimension(spark: SparkSession, staging_dir: str) -> Dat
     """Department sub-dimension and sellers re-keyed to it (distinct seller rows)."""
     sellers = fill_nulls(read_sales_staging(spark, staging_dir)["stg_sellers"],
                          {"name": PERSON_PLACEHOLDER}).distinct()
-    departments = department_dimension(sellers)
-    d = departments.select("department_id", F.col("department").alias("__shown"))
+    d = department_dimension(sellers).select("department_id", F.col("department").alias("__shown"))
     joined = sellers.join(d, text_key(sellers["department"]) == text_key(d["__shown"]))
     return joined.select("seller_id", "name", "department_id", F.col("__shown").alias("department"))
 
@@ -445,6 +449,10 @@ fact AS (
 SALES_SNOWFLAKE_LOAD_SQL = SNOWFLAKE_MODEL_SQL + """
 SELECT sale_id, customer_id, product_id, seller_id, quantity, price, total FROM fact"""
 
+SNOWFLAKE_KPI_SUMMARY_SQL = SNOWFLAKE_MODEL_SQL + """
+SELECT count(*) AS sale_count, CAST(sum(total) AS DECIMAL(20,2)) AS total_revenue,
+       CAST(round(sum(total) / count(total), 6) AS DECIMAL(14,6)) AS average_sale FROM fact"""
+
 SNOWFLAKE_SALES_BY_CITY_SQL = SNOWFLAKE_MODEL_SQL + """
 SELECT d.city, CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
 FROM fact f JOIN dim_customer c ON c.customer_id = f.customer_id JOIN dim_city d ON d.city_id = c.city_id

@@ -33,17 +33,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def full_refresh(tables: dict[str, DataFrame], root: str) -> dict[str, str]:
-    """Replace every table of a model so that a rerun gives the same state."""
-    return {name: write_table(df, root, name) for name, df in tables.items()}
+def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been stored there yet.
 
-
-def write_partition(df: DataFrame, root: str, name: str, partition_by: list[str]) -> str:
-    """Replace only the partitions present in ``df`` (dynamic overwrite)."""
-    path = table_path(root, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-    return path
+    Only a missing or an empty folder counts as that.  A table that can't be read for
+    another reason raises, so that no job mistakes it for a fresh start.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 # Versioned tables: each rewrite lands in a new ``v=<n>`` folder; a small
@@ -55,13 +56,8 @@ def _pointer_path(root: str, name: str) -> str:
 
 
 def current_version(spark: SparkSession, root: str, name: str) -> int | None:
-    try:
-        complete = spark.read.parquet(_pointer_path(root, name))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return complete.agg(F.max("version")).first()[0]
+    complete = read_if_stored(spark, _pointer_path(root, name))
+    return None if complete is None else complete.agg(F.max("version")).first()[0]
 
 
 def write_version(df: DataFrame, root: str, name: str) -> str:
