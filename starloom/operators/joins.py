@@ -36,6 +36,36 @@ def join_as_of(df: DataFrame, versions: DataFrame, key: str, at: Column | str,
     return df.alias("__d").join(v, cond, "inner")
 
 
+def beside_versions(events: DataFrame, versions: DataFrame, key: str, at: str, order: str,
+                    valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Each event with the version of ``key`` in force at ``at`` and with the event before it.
+
+    Events and versions are dealt by ``key`` together and sorted once by date; the last
+    version seen is carried on to the events after it.  Unlike an equi-join with a range
+    filter, no event meets versions other than its own, so the work is linear in both.
+    Versions of one key must not overlap.
+
+    Returns the structs ``event``, ``version`` (NULL where none covers the date) and
+    ``earlier`` (the event just before in order of ``at``, then ``order``; NULL for the first).
+    A version that starts on the day of an event is in force; a NULL key or date has none.
+    """
+    event = F.struct(*[F.col(f"`{c}`") for c in events.columns])
+    version = F.struct(*[F.col(f"`{c}`") for c in versions.columns])
+    starts = versions.where(F.col(key).isNotNull() & F.col(valid_from).isNotNull())
+    both = (events.select(F.col(key).alias("k"), F.col(at).alias("at"), F.col(order).alias("place"),
+                          event.alias("event"))
+            .unionByName(starts.select(F.col(key).alias("k"), F.col(valid_from).alias("at"),
+                                       version.alias("version")), allowMissingColumns=True))
+    sorted_events = Window.partitionBy("k").orderBy("at", F.col("event").isNotNull(), "place")
+    up_to_here = sorted_events.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = sorted_events.rowsBetween(Window.unboundedPreceding, -1)
+    found = both.select("event", "at", F.last("version", True).over(up_to_here).alias("version"),
+                        F.last("event", True).over(before).alias("earlier")).where(F.col("event").isNotNull())
+    covers = F.col(f"version.{valid_to}").isNull() | (F.col(f"version.{valid_to}") >= F.col("at"))
+    return found.select("event", F.when(covers & F.col("at").isNotNull(), F.col("version")).alias("version"),
+                        "earlier")
+
+
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
     """Change matching rows and pass the others through unchanged."""
     return df.withColumns({c: F.when(cond, v).otherwise(F.col(c)) for c, v in assignments.items()})

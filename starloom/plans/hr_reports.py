@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END, as_date, days_between, full_month_name
-from starloom.functions.money import percent_label, rounded_mean
+from starloom.functions.money import percent_change, percent_label, rounded_mean
 from starloom.functions.text import text_key, with_shown_spelling
-from starloom.operators.joins import latest_per_key
+from starloom.operators.joins import beside_versions, latest_per_key
 from starloom.operators.modelling import date_dimension
 from starloom.operators.scd import audit_timestamps, integrity_issues
 from starloom.operators.snapshots import monthly_snapshot
@@ -221,6 +221,26 @@ def assignment_as_of(spark: SparkSession, staging_dir: str, at=DEFAULT_AS_OF_DAT
         "employee_id", "department", "division", "valid_from", "is_current")
 
 
+def salary_changes_with_department(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Each salary change beside the salary before it and the department in force on its date.
+
+    The salary before the first change is the staged one.
+    """
+    s = _staging(spark, staging_dir)
+    emp = s["stg_employees"]
+    versions = hr.assignments_corrected(emp, s["stg_department_changes"])
+    found = beside_versions(s["stg_salary_history"], versions, "employee_id", "change_date", "history_id")
+    hired = emp.select("employee_id", F.col("salary").alias("__staged"))
+    rows = (found.withColumn("employee_id", F.col("event.employee_id")).join(hired, "employee_id", "left")
+            .withColumn("previous_salary", F.when(F.col("earlier").isNull(), F.col("__staged"))
+                        .otherwise(F.col("earlier.new_salary"))))
+    return rows.select(
+        "event.history_id", "employee_id", "event.change_date", "previous_salary", "event.new_salary",
+        percent_change(F.col("event.new_salary"), F.col("previous_salary"), 4).cast("decimal(20,4)")
+        .alias("salary_change_pct"),
+        "version.department", "version.division", "version.valid_from")
+
+
 def current_tenure_by_division(spark: SparkSession, staging_dir: str,
                                as_of=hr.DEFAULT_AS_OF) -> DataFrame:
     s = _staging(spark, staging_dir)
@@ -474,6 +494,19 @@ SELECT per.employee_id, per.current_versions, coalesce(ov.overlaps, 0) AS overla
 FROM per LEFT JOIN ov USING (employee_id) LEFT JOIN gp USING (employee_id)
 WHERE per.current_versions <> 1 OR coalesce(ov.overlaps, 0) > 0 OR coalesce(gp.gaps, 0) > 0"""
 
+SALARY_CHANGES_WITH_DEPARTMENT_SQL = """
+WITH versions AS (""" + SCD2_ASSIGNMENT_HISTORY_SQL + """),
+h AS (SELECT h.*, coalesce(lag(h.new_salary) OVER (PARTITION BY h.employee_id ORDER BY h.change_date, h.history_id),
+                           e.salary) AS previous_salary
+      FROM stg_salary_history h LEFT JOIN stg_employees e ON e.employee_id = h.employee_id)
+SELECT h.history_id, h.employee_id, h.change_date, h.previous_salary, h.new_salary,
+       CASE WHEN h.previous_salary > 0 THEN
+         CAST(round(CAST((h.new_salary - h.previous_salary) * 100000000 AS HUGEINT)
+                    / CAST(h.previous_salary AS DOUBLE) / 1000000, 4) AS DECIMAL(20,4)) END AS salary_change_pct,
+       v.department, v.division, v.valid_from
+FROM h LEFT JOIN versions v ON v.employee_id = h.employee_id AND v.valid_from <= h.change_date
+  AND (v.valid_to IS NULL OR v.valid_to >= h.change_date)"""
+
 ASSIGNMENT_AS_OF_SQL = "WITH " + _HISTORY_CTE + """
 SELECT employee_id, department, division, valid_from, is_current FROM h
 WHERE valid_from <= DATE '2023-06-30' AND (valid_to IS NULL OR valid_to >= DATE '2023-06-30')"""
