@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from starloom.session import materialize, scratch_dir
 
 SLICE_BYTES = 1 << 20
+PART_BYTES = 1 << 22         # of a batch that is worked on and given back at once
 
 BROADCAST_ROWS = 1_000_000   # keys sent to every task (16 MB) instead of shuffling all texts, at most
 
@@ -53,11 +54,21 @@ class Scratch:
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def batch_parts(batch: pa.RecordBatch, limit: int = PART_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in parts of at most ``limit`` bytes, or of a single row."""
+    if batch.num_rows < 2 or batch.nbytes <= limit:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from batch_parts(batch.slice(0, half), limit)
+        yield from batch_parts(batch.slice(half), limit)
+
+
 def annotate(docs: DataFrame, text: str, carry: list[str] | None, name: str, fields: T.StructType,
              work: Callable[[pa.Array], list], kind: str | None = "string") -> DataFrame:
     """The columns ``carry`` of ``docs`` (all if None) and a struct column ``name``.
 
-    ``work`` gets a batch's texts, cast to ``kind`` unless that is None, and
+    ``work`` gets some rows' texts, cast to ``kind`` unless that is None, and
     returns one array for each field of the struct.  Columns are carried inside a struct, so no name can clash with the
     helper's own; a carried column called ``name`` gives way to the result.
     """
@@ -70,7 +81,7 @@ def annotate(docs: DataFrame, text: str, carry: list[str] | None, name: str, fie
     names = fields.fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in batch_parts(whole)):
             texts = batch.column(1) if within is None else batch.column(0).field(within)
             arrays = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(texts)]
             found = pa.StructArray.from_arrays(arrays, names)

@@ -23,8 +23,10 @@ from starloom.llm.common import annotate, read_table
 
 SPACE = "▁"
 GROUP_CHARS = 1 << 21       # characters of text that are encoded together
-LATTICE_CHARS = 1 << 19     # characters of distinct runs in one lattice
+PART_CHARS = 1 << 17        # characters of a long text that are split into runs at once
+LATTICE_CHARS = 1 << 17     # characters of distinct runs in one lattice
 REMEMBERED = 400_000        # runs whose tokens a task keeps
+REMEMBERED_CHARS = 1 << 22  # and their characters
 _GAP = 0x110000             # between runs; no character has this number
 _NEVER = np.int32(2**31 - 1)
 
@@ -142,22 +144,34 @@ def relax(chars: np.ndarray, heads: np.ndarray, ends: np.ndarray, pieces: Pieces
     return out, np.bincount(np.repeat(owner, sizes), minlength=len(heads))
 
 
+class Runs(dict):
+    """Numbers for runs, given as they are first looked up; ``fresh`` has those not yet encoded."""
+
+    def __init__(self) -> None:
+        self.fresh: list[str] = []
+
+    def __missing__(self, run: str) -> int:
+        number = self[run] = len(self)
+        self.fresh.append(run)
+        return number
+
+
 class Encoder:
     """Encodes groups of texts and keeps the tokens of runs it has seen."""
 
     def __init__(self, model: bytes):
         self.pieces, self.split = Pieces(model), re.compile(f"{SPACE}+[^{SPACE}]*")
+        self.border = re.compile(f"(?<=[^{SPACE}]){SPACE}")
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.tokens, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64)
+        self.known, self.known_chars = Runs(), 0
+        self.tokens, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int32)
 
-    def learn(self, runs: list[str]) -> None:
-        for run in runs:
-            self.known[run] = len(self.known)
+    def learn(self) -> None:
+        """Encode the fresh runs, as many at a time as one lattice holds."""
         tokens, counts, group, size = [self.tokens], [self.counts], [], 0
-        for run in [*runs, None]:
+        for run in [*self.known.fresh, None]:
             if group and (run is None or size + len(run) > LATTICE_CHARS):
                 lengths = np.array([len(x) for x in group], np.int64)
                 chars = np.frombuffer("\0".join([*group, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).copy()
@@ -165,33 +179,49 @@ class Encoder:
                 chars[ends] = _GAP
                 found, each = relax(chars, ends - lengths, ends, self.pieces)
                 tokens.append(found)
-                counts.append(each)
+                counts.append(each.astype(np.int32))
+                self.known_chars += size
                 group, size = [], 0
             if run is not None:
                 group.append(run)
                 size += len(run) + 1
+        self.known.fresh.clear()
         self.tokens, self.counts = np.concatenate(tokens), np.concatenate(counts)
 
+    def runs(self, text: str) -> np.ndarray:
+        """Numbers of the runs of a text, looked up part by part."""
+        marked = SPACE + text.replace(" ", SPACE) if text else ""
+        parts, begin = [np.zeros(0, np.int32)], 0
+        while begin < len(marked):
+            border = self.border.search(marked, begin + PART_CHARS)
+            end = border.start() if border else len(marked)
+            found = self.split.findall(marked, begin, end)
+            parts.append(np.fromiter(map(self.known.__getitem__, found), np.int32, len(found)))
+            begin = end
+        return np.concatenate(parts)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > REMEMBERED or self.known_chars > REMEMBERED_CHARS:
             self.forget()
-        runs = [self.split.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        new = set().union(*runs).difference(self.known)
-        if new:
-            self.learn(sorted(new))
+        runs = [self.runs(text) for text in texts]
+        self.learn()
         starts = np.cumsum(self.counts) - self.counts
-        out = []
-        for found in runs:
-            which = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
+        return [self.tokens_of(which, starts) for which in runs]
+
+    def tokens_of(self, runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        parts = [np.zeros(0, np.int32)]
+        for begin in range(0, len(runs), PART_CHARS):
+            which = runs[begin:begin + PART_CHARS]
             sizes = self.counts[which]
             shift = np.cumsum(sizes) - sizes
-            out.append(self.tokens[np.arange(sizes.sum()) + np.repeat(starts[which] - shift, sizes)])
-        return out
+            parts.append(self.tokens[np.arange(sizes.sum()) + np.repeat(starts[which] - shift, sizes)])
+        return np.concatenate(parts)
 
 
 def decode(tokens: np.ndarray, decoded: list[bytes]) -> str:
     """The text of some tokens, without the space that encoding puts first."""
-    return b"".join(map(decoded.__getitem__, tokens.tolist())).removeprefix(b" ").decode("utf-8", "replace")
+    parts = (b"".join(map(decoded.__getitem__, tokens[i:i + PART_CHARS].tolist())) for i in range(0, len(tokens), PART_CHARS))
+    return b"".join(parts).removeprefix(b" ").decode("utf-8", "replace")
 
 
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", carry: list[str] | None = None,
