@@ -49,8 +49,9 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.parquet(path)
 
-    def remove(self) -> None:
-        folder = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+    def remove(self, name: str = "") -> None:
+        """Remove the table ``name``, or all that is left."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(posixpath.join(self.folder, name) if name else self.folder)
         folder.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 

@@ -9,8 +9,9 @@ Most positions are settled before they are compared between documents.  Of the 7
 short buckets inside a 100-byte string, the smallest anchors it, wherever the string
 occurs.  Neighbouring strings with one anchor form a stretch.  An anchor that no other
 document has settles its stretch, and so does a stretch that occurs as a whole in an
-earlier document.  Only the rest, near the edges of repeated passages, is refined
-string by string.
+earlier document.  The rest, near the edges of repeated passages, falls into blocks of
+up to eight strings, which share a core of 93 bytes, and is settled in the same way.  Only
+blocks with one core and different edges are taken apart into single strings.
 """
 
 from __future__ import annotations
@@ -24,17 +25,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import Scratch, Spans, annotate, document_of, mix, read_table, text_slices, within
+from starloom.llm.common import Scratch, Spans, annotate, broadcast_small, document_of, mix, read_table, text_slices, within
 from starloom.session import materialize
 
 GRAM = 25                   # bytes of the first buckets
 LENGTH = 4 * GRAM           # bytes of a string that counts as repeated
+BLOCK = 8                   # strings in a block, at most
+CORE = LENGTH - BLOCK + 1   # bytes that all strings of a block share
+WHOLE_BLOCK = BLOCK         # stands for all strings of a block, where 0 to 7 stand for one
+CACHED_BYTES = 1 << 18      # of text worked on at once; the arrays over them fit in a processor's cache
 _PLACE_BITS = np.uint64(28)
 
 
-def refine(buckets: np.ndarray, further: int) -> np.ndarray:
-    """Buckets of positions that agree in their own bucket and in the one ``further`` on."""
-    return mix(buckets[:-further] * np.uint64(31) + buckets[further:])
+def refine(buckets: np.ndarray, further: int, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+    """Buckets of positions ``at`` that agree in their own bucket and in the one ``further`` on."""
+    return mix(buckets[:-further][at] * np.uint64(31) + buckets[further:][at])
+
+
+@dataclass
+class Blocks:
+    """Neighbouring strings of stretches, up to eight together.
+
+    A string is known by how many bytes it begins before its block's core: its step.
+    """
+
+    heads: np.ndarray       # index of the first string of each block, among those asked for
+    sizes: np.ndarray       # strings in each block
+    steps: np.ndarray       # of every string
+    cores: np.ndarray       # the bucket of the bytes that all strings of the block share
+    names: np.ndarray       # equal for blocks of equal content; the lowest 4 bits are 0
+    left: np.ndarray        # up to 7 bytes before the core, the nearest lowest; above them the largest and least step
+    right: np.ndarray       # up to 7 bytes after the core, the nearest lowest
 
 
 @dataclass
@@ -48,15 +69,19 @@ class Stretches:
     sizes: np.ndarray       # strings in each stretch
     anchors: np.ndarray     # the bucket that anchors the stretch
     whole: np.ndarray       # equal for stretches of equal content
+    places: np.ndarray      # position of the anchor of each long string
+    halves: np.ndarray      # buckets of the strings of half the length at all positions
 
     @classmethod
     def of(cls, data: np.ndarray, offsets: np.ndarray) -> Stretches:
         none = np.zeros(0, np.uint64)
         if len(data) < LENGTH:
-            return cls(none.astype(int), none, none.astype(int), none.astype(int), none.astype(int), none, none)
+            return cls(none.astype(int), none, none.astype(int), none.astype(int), none.astype(int), none, none,
+                       none.astype(int), none)
         at = np.arange(len(data) - GRAM + 1)
         grams = Spans(data).hash(at, at + GRAM)
-        strings = refine(refine(grams, GRAM), 2 * GRAM)
+        halves = refine(grams, GRAM)
+        strings = refine(halves, 2 * GRAM)
         least = (grams >> _PLACE_BITS << _PLACE_BITS) | at.astype(np.uint64)
         for step in (1, 2, 4, 8, 16, 32, 12):                       # the smallest of 76
             least = np.minimum(least[:-step], least[step:])
@@ -71,12 +96,32 @@ class Stretches:
         sizes = np.diff(np.append(heads, len(starts)))
         shape = (anchor[heads] - starts[heads]) * 128 + sizes
         whole = mix(mix(strings[heads] * np.uint64(31) + strings[heads + sizes - 1]) + shape.astype(np.uint64))
-        return cls(starts, strings, docs, heads, sizes, grams[anchor[heads]], whole)
+        return cls(starts, strings, docs, heads, sizes, grams[anchor[heads]], whole, anchor, halves)
+
+    def blocks(self, use: np.ndarray, data: np.ndarray) -> Blocks:
+        """The blocks of the strings ``use``, which make up whole stretches."""
+        places, starts = self.places[use], self.starts[use]
+        steps = (places - starts) % BLOCK
+        cores = starts + steps
+        new = np.ones(len(use), bool)
+        new[1:] = (cores[1:] != cores[:-1]) | (places[1:] != places[:-1]) | (self.docs[use[1:]] != self.docs[use[:-1]])
+        heads = np.flatnonzero(new)
+        sizes = np.diff(np.append(heads, len(use)))
+        most, least, at = steps[heads], steps[heads + sizes - 1], cores[heads]
+        left, right = np.zeros(len(heads), np.int64), np.zeros(len(heads), np.int64)
+        for i in range(BLOCK - 1):
+            before, after = np.flatnonzero(most > i), np.flatnonzero(least < BLOCK - 1 - i)
+            left[before] |= data[at[before] - 1 - i].astype(np.int64) << 8 * i
+            right[after] |= data[at[after] + CORE + i].astype(np.int64) << 8 * i
+        left |= (most * 16 + least) << 56
+        buckets = refine(self.halves, CORE - 2 * GRAM, at)
+        names = mix(mix(buckets * np.uint64(31) + left.view(np.uint64)) * np.uint64(31) + right.view(np.uint64))
+        return Blocks(heads, sizes, steps, buckets, names >> np.uint64(4) << np.uint64(4), left, right)
 
 
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, _, data, offsets in text_slices(batch.column(1)):
+        for first, _, data, offsets in text_slices(batch.column(1), CACHED_BYTES):
             found = Stretches.of(data, offsets)
             rows = pa.array(first + found.docs[found.heads])
             yield pa.RecordBatch.from_arrays([pa.array(found.anchors.view(np.int64)), pa.array(found.whole.view(np.int64)),
@@ -91,18 +136,42 @@ def _listed(lists: pa.Array, first: int, last: int) -> np.ndarray:
     return within(values, np.repeat(np.arange(last - first), sizes))
 
 
-def _string_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The strings of the stretches listed as open, each once for a document."""
+def _block_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of the stretches listed as open, each once for a document."""
     for batch in batches:
-        for first, last, data, offsets in text_slices(batch.column(1)):
+        for first, last, data, offsets in text_slices(batch.column(1), CACHED_BYTES):
             wanted = _listed(batch.column(2), first, last)
-            if len(wanted):
-                found = Stretches.of(data, offsets)
-                use = np.isin(within(found.whole, found.docs[found.heads]), wanted)
-                use = np.flatnonzero(np.repeat(use, found.sizes))
-                use = use[np.unique(within(found.strings[use], found.docs[use]), return_index=True)[1]]
-                yield pa.RecordBatch.from_arrays([pa.array(found.strings[use].view(np.int64)),
-                                                  batch.column(0).take(pa.array(first + found.docs[use]))], ["string", "id"])
+            if not len(wanted):
+                continue
+            found = Stretches.of(data, offsets)
+            use = np.flatnonzero(np.repeat(np.isin(within(found.whole, found.docs[found.heads]), wanted), found.sizes))
+            blocks = found.blocks(use, data)
+            owner = found.docs[use[blocks.heads]]
+            once = np.unique(within(blocks.names, owner), return_index=True)[1]
+            columns = [pa.array(x[once].view(np.int64)) for x in (blocks.cores, blocks.names, blocks.left, blocks.right)]
+            yield pa.RecordBatch.from_arrays([*columns, batch.column(0).take(pa.array(first + owner[once]))],
+                                             ["core", "block", "left", "right", "id"])
+
+
+def _repeated_in_blocks(blocks: DataFrame) -> DataFrame:
+    """Rows (id, name) of blocks and single strings that an earlier document has.
+
+    A name is a block's, with WHOLE_BLOCK or the step of a string in its lowest bits.
+    """
+    earliest = blocks.groupBy("block").agg(F.min("id").alias("first"), F.max("id").alias("last"),
+                                           *[F.min(c).alias(c) for c in ("core", "left", "right")])
+    earliest = materialize(earliest)
+    again = blocks.select("block", "id").join(earliest.where("first < last").select("block", "first"), "block") \
+        .where("id > first").select("id", (F.col("block") + WHOLE_BLOCK).alias("name"))
+
+    varied = earliest.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+    near = lambda side, count: F.expr(f"{side} & (shiftleft(1L, 8 * ({count})) - 1)")
+    strings = (earliest.join(varied, "core")
+               .withColumn("step", F.explode(F.expr("sequence(int(shiftright(left, 56) & 15), int(shiftright(left, 60)))")))
+               .select("first", (F.col("block") + F.col("step")).alias("name"),
+                       F.xxhash64("core", "step", near("left", "step"), near("right", f"{BLOCK - 1} - step")).alias("string")))
+    least = strings.groupBy("string").agg(F.min("first").alias("least"), F.max("first").alias("most")).where("least < most")
+    return again.unionByName(strings.join(least, "string").where("first > least").select(F.col("first").alias("id"), "name"))
 
 
 def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", carry: list[str] | None = None,
@@ -133,29 +202,34 @@ def remove_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "t
         .agg(F.collect_set(F.when(F.col("id") > F.col("first"), F.col("whole"))).alias("gone"),
              F.collect_set(F.when(F.col("id") == F.col("first"), F.col("whole"))).alias("open")))
 
+    scratch.remove("stretches")
+
     columns = [c for c in (docs.columns if carry is None else carry) if c != name]
+    undecided = lists.where("size(open) > 0").select("of", "open")
+    texts = keyed.join(broadcast_small(undecided.select(F.col("of").alias("id"))), "id", "left_semi")
+    blocks = scratch.store("blocks", texts.join(undecided, F.col("id") == F.col("of")).select("id", "text", "open").mapInArrow(
+        _block_rows, T.StructType([*[T.StructField(c, long) for c in ("core", "block", "left", "right")], kind])))
+    late = _repeated_in_blocks(blocks).groupBy("id").agg(F.collect_set("name").alias("late"))
+    known = materialize(lists.select("of", "gone").join(late, F.col("of") == F.col("id"), "left").select("of", "gone", "late"))
+    scratch.remove()
     texts = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{key}`").alias("id"),
                         F.col(f"`{text}`").cast("string").alias("text"))
-    listed = texts.join(lists, F.col("id") == F.col("of"), "left")
-    strings = listed.select("id", "text", "open").mapInArrow(
-        _string_rows, T.StructType([T.StructField("string", long), kind]))
-    strings = scratch.store("strings", strings)
-    first = strings.groupBy("string").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    late = materialize(strings.join(first, "string").where("id > first").groupBy(F.col("id").alias("late_in"))
-                       .agg(F.collect_set("string").alias("late")))
-    scratch.remove()
-    judged = listed.join(late, F.col("id") == F.col("late_in"), "left").select("row", F.struct("text", "gone", "late").alias("work"))
+    judged = texts.join(known, F.col("id") == F.col("of"), "left").select("row", F.struct("text", "gone", "late").alias("work"))
 
     def cut(work: pa.Array) -> list:
         left, counts = [], []
-        for begin, end, data, offsets in text_slices(work.field(0)):
+        for begin, end, data, offsets in text_slices(work.field(0), CACHED_BYTES):
             found = Stretches.of(data, offsets)
             owner = found.docs[found.heads]
             gone = np.repeat(np.isin(within(found.whole, owner), _listed(work.field(1), begin, end)), found.sizes)
             late = _listed(work.field(2), begin, end)
-            keys = within(found.strings, found.docs)
             if len(late):
-                gone |= np.isin(keys, late)
+                rest = np.flatnonzero(~gone)
+                blocks = found.blocks(rest, data)
+                names, docs = np.repeat(blocks.names, blocks.sizes), found.docs[rest]
+                gone[rest] = (np.isin(within(names + np.uint64(WHOLE_BLOCK), docs), late)
+                              | np.isin(within(names + blocks.steps.astype(np.uint64), docs), late))
+            keys = within(found.strings, found.docs)
             anchors, times = np.unique(within(found.anchors, owner), return_counts=True)
             again = np.isin(within(found.anchors, owner), anchors[times > 1])       # repeated within a document
             inner = np.flatnonzero(np.repeat(again, found.sizes))
