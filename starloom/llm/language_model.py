@@ -6,25 +6,28 @@ next class from the words before it (the last one, the one before, the one befor
 that, and the last pair, each hashed to a row of weights), and the probability of a
 token within its class from its count in the training texts.
 
-The rows of weights are a stored table that grows with the number of different
-contexts.  Texts are worked on in parts, and each part is joined with the rows that
-its contexts use.  In training, a part takes gradient steps on its rows, and the rows
-of all parts are averaged, a few rounds long.  Counts of frequent tokens are sent to
-every task; rare tokens are joined with theirs.
+The table of weights grows with the square root of the number of different contexts.
+Texts are worked on in parts, each in a task that gets a copy of the table first.  Parts
+hold several times as many bytes as the table, so the copies stay a fraction of the
+text.  In training, a part takes gradient steps on its copy, and the copies are averaged
+row by row, a few rounds long.  Counts of frequent tokens are sent to every task; rare
+tokens are joined with theirs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.common import Scratch, Spans, mix, read_table, spaced_words, text_slices, word_spans
+from starloom.llm.common import Spans, batch_parts, mix, read_table, spaced_words, text_slices, word_spans
 from starloom.llm.language_id import held_out
 from starloom.session import materialize
 
@@ -32,10 +35,12 @@ FREQUENT_TOKENS = 250_000   # tokens whose counts every task holds (4 MB), at mo
 OWN_CLASSES = 32
 SHARED_CLASSES = 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
-CONTEXTS_PER_ROW = 1024     # different contexts that share a row of weights, at most on average
 LEAST_ROW_BITS = 13
 COUNTED = 64                # one context in so many is counted to size the table
-PART_BYTES = 16 << 20       # of text that are worked on together, about
+PART_BYTES = 32 << 20       # of text that a task works on, at least
+TABLES_PER_PART = 4         # bytes of text in a part, in tables of weights, at least
+CHUNK = 512                 # rows of weights that are sent together (64 KB)
+CACHED_BYTES = 1 << 18      # of text worked on at once; the arrays over them fit in a processor's cache
 ROUNDS = 2
 STEP_TOKENS = 4096
 RATE = 0.3
@@ -72,28 +77,29 @@ def contexts(tokens: np.ndarray, owner: np.ndarray) -> np.ndarray:
 
 def context_rows(tokens: np.ndarray, owner: np.ndarray, bits: int) -> np.ndarray:
     """The rows of weights of these contexts, in a table of 2 ** ``bits`` rows."""
-    return (contexts(tokens, owner) >> np.uint64(64 - bits)).astype(np.int64)
+    rows = (contexts(tokens, owner) >> np.uint64(64 - bits)).astype(np.int64)
+    return np.minimum(rows, (1 << bits) - 2, out=rows)      # the last row holds for all tokens
 
 
 def row_bits(texts: DataFrame) -> int:
-    """Bits of a row number, so that the rows keep pace with the different contexts of a column ``text``."""
+    """Bits of a row number: 4 to 8 times the square root of the different contexts of a column ``text``."""
     def some(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, _, data, offsets in text_slices(batch.column(0)):
+            for _, _, data, offsets in text_slices(batch.column(0), CACHED_BYTES):
                 tokens, _, owner = token_stream(data, offsets)
                 found = contexts(tokens, owner).ravel()
                 found = np.unique(found[found % np.uint64(COUNTED) == 0])
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["context"])
 
     different = COUNTED * texts.select("text").mapInArrow(some, "context long").distinct().count()
-    return max(LEAST_ROW_BITS, math.ceil(math.log2(max(different, 1) / CONTEXTS_PER_ROW)))
+    return max(LEAST_ROW_BITS, math.ceil(2 + math.log2(max(different, 1)) / 2))
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
     """Occurrences n and shared class of every token of a column ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [token_stream(data, offsets)[:2] for _, _, data, offsets in text_slices(batch.column(0), 4 << 20)]
+            parts = [token_stream(data, offsets)[:2] for _, _, data, offsets in text_slices(batch.column(0), CACHED_BYTES)]
             if parts:
                 tokens, classes = map(np.concatenate, zip(*parts))
                 tokens, first, times = np.unique(tokens, return_index=True, return_counts=True)
@@ -157,7 +163,7 @@ def class_probabilities(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 def _sums_by_row(slope: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of weights in use, and for each the sum of the slopes of the tokens that use it."""
-    used = rows.ravel("F").astype(np.int32)        # places in the rows of one part
+    used = rows.ravel("F").astype(np.int32)
     order = np.argsort(used, kind="stable")
     heads = np.flatnonzero(np.diff(used[order].astype(np.int64), prepend=-1))
     sizes = np.diff(np.append(heads, len(order)))
@@ -182,91 +188,99 @@ def _descend(weights: np.ndarray, power: np.ndarray, rows: np.ndarray, classes:
     weights[touched] -= RATE * step / np.sqrt(power[touched, None] + 1)
 
 
-def in_parts(texts: DataFrame) -> DataFrame:
-    """``texts`` with a number ``part``; store them before use, as it is drawn anew each time."""
+def number_of_parts(texts: DataFrame, bits: int) -> int:
+    """Parts that a column ``text`` is worked on in."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return texts.withColumn("part", F.floor(F.rand(0) * math.ceil((size + 1) / PART_BYTES)))
+    return math.ceil((size + 1) / max(PART_BYTES, TABLES_PER_PART * CLASSES * np.float16().nbytes << bits))
 
 
-def with_weights(texts: DataFrame, weights: DataFrame, bits: int, work: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
-                 schema: T.StructType | str) -> DataFrame:
-    """Call ``work`` on each part of ``texts``, the rows its contexts use, and their weights; the last row is for all."""
-    everywhere = 1 << bits
+def row_hash(rows: DataFrame) -> Column:
+    """A hash over all columns that have one, so copies of a text with other values beside it are spread."""
+    return F.xxhash64(*[F.col(f"`{f.name}`") for f in rows.schema if not re.search("map<|variant", f.dataType.simpleString())])
 
-    def in_use(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        used = [np.array([everywhere])]
-        for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
-            for _, _, data, offsets in text_slices(chunk):
-                tokens, _, owner = token_stream(data, offsets)
-                used.append(np.unique(context_rows(tokens, owner, bits)))
-        return np.unique(np.concatenate(used))
-
-    def wanted(part: pa.Table) -> pa.Table:
-        rows = in_use(part["text"])
-        return pa.table({"part": np.full(len(rows), part["part"][0].as_py()), "row": rows})
-
-    def join(part: pa.Table, found: pa.Table) -> pa.Table:
-        rows = in_use(part["text"])
-        own = np.zeros((len(rows), CLASSES), np.float32)
-        if len(found):
-            own[np.searchsorted(rows, found["row"].to_numpy())] = _tables(found["weights"])
-        return work(part, rows, own)
 
-    needs = texts.select("part", "text").groupBy("part").applyInArrow(wanted, "part long, row long")
-    sent = needs.join(weights, "row").select("part", "row", "weights")
-    return texts.groupBy("part").cogroup(sent.groupBy("part")).applyInArrow(join, schema)
+def after_weights(texts: DataFrame, parts: int, weights: DataFrame | None) -> DataFrame:
+    """A partition for each part of ``texts``: a copy of the table of weights, then the texts.
 
+    ``texts`` have a column ``place``, by which they are dealt and sorted.  Put first
+    are the columns weights and place, which is the number of the chunk for weights.
+    """
+    rows = texts.withColumn("part", F.pmod(F.shiftright("place", 8), F.lit(parts)).cast("int"))
+    if weights is not None:
+        copies = weights.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        rows = rows.unionByName(copies, allowMissingColumns=True)
+    else:
+        rows = rows.withColumn("weights", F.lit(None).cast("binary"))
+    return rows.repartitionById(parts, "part").sortWithinPartitions(F.col("weights").isNull(), "place") \
+        .select("weights", "place", *[c for c in texts.columns if c != "place"])
+
+
+def open_part(batches: Iterator[pa.RecordBatch], bits: int) -> tuple[np.ndarray, Iterator[pa.RecordBatch]]:
+    """The table of weights at the head of a partition, and the texts that follow."""
+    table = np.zeros((1 << bits, CLASSES), np.float32)
+    for batch in batches:
+        count = len(batch) - batch.column(0).null_count
+        for packed, chunk in zip(batch.column(0)[:count], batch.column(1)[:count]):
+            at = chunk.as_py() * CHUNK
+            table[at:at + CHUNK] = np.frombuffer(packed.as_buffer(), np.float16).reshape(-1, CLASSES)
+        if count < len(batch):
+            return table, chain([batch.slice(count)], batches)
+    return table, iter(())
+
+
+def average_chunks(learned: DataFrame) -> DataFrame:
+    """The table of weights: each row is the mean of all copies, by how often their parts used it."""
+    names = ["place", "weights"]
 
-def _tables(weights: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(weights.to_pylist()), np.float32).reshape(-1, CLASSES)
-
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, total, mass = None, None, None
 
-def _packed(weights: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in weights.astype(np.float32)], pa.binary())
+        def finished() -> pa.RecordBatch:
+            packed = (total / mass[:, None]).astype(np.float16).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([current], pa.int64()), pa.array([packed], pa.binary())], names)
 
+        for batch in batches:                               # sorted by chunk
+            for place, packed, uses in zip(*(batch.column(i) for i in range(3))):
+                if place.as_py() != current:
+                    if current is not None:
+                        yield finished()
+                    current, total, mass = place.as_py(), np.zeros((CHUNK, CLASSES)), np.zeros(CHUNK)
+                count = np.frombuffer(uses.as_buffer(), np.float32) + 1e-3      # unused rows stay as they were
+                total += np.frombuffer(packed.as_buffer(), np.float16).reshape(-1, CLASSES) * count[:, None]
+                mass += count
+        if current is not None:
+            yield finished()
 
-def average_rows(learned: DataFrame) -> DataFrame:
-    """One row of weights for each ``row``: the mean over the parts that used it, by their tokens n."""
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, mass, total = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, CLASSES))
-        for batch in batches:                               # sorted by row; the last one may go on in the next batch
-            if not len(batch):
-                continue
-            n = batch.column(1).to_numpy()
-            rows = np.append(last, batch.column(0).to_numpy())
-            heads = np.flatnonzero(np.diff(rows, prepend=-1))
-            mass = np.add.reduceat(np.append(mass, n), heads)
-            total = np.add.reduceat(np.vstack([total, _tables(batch.column(2)) * n[:, None]]), heads)
-            rows = rows[heads]
-            yield pa.RecordBatch.from_arrays([pa.array(rows[:-1]), _packed(total[:-1] / mass[:-1, None])], ["row", "weights"])
-            last, mass, total = rows[-1:], mass[-1:], total[-1:]
-        yield pa.RecordBatch.from_arrays([pa.array(last), _packed(total / mass[:, None])], ["row", "weights"])
-
-    return learned.repartition("row").sortWithinPartitions("row").mapInArrow(average, "row long, weights binary")
+    return learned.repartition("place").sortWithinPartitions("place").mapInArrow(average, "place long, weights binary")
 
 
 def train_classes(texts: DataFrame, vocabulary: Vocabulary, bits: int) -> DataFrame:
-    """Weights of the class model (row, weights) from texts in parts; each round learns from another share of them."""
+    """The table of weights in chunks (place, weights); each round learns from another share of ``texts`` (place, text)."""
     words = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def learn(part: pa.Table, rows: np.ndarray, own: np.ndarray) -> pa.Table:
-        power, seen = np.zeros(len(own), np.float32), 0
-        for chunk in part["text"].chunks:
-            for _, _, data, offsets in text_slices(chunk):
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, rest = open_part(batches, bits)
+        power, uses = np.zeros(len(own), np.float32), np.zeros(len(own), np.float32)
+        for batch in rest:
+            for _, _, data, offsets in text_slices(batch.column(2), CACHED_BYTES):
                 tokens, shared, owner = token_stream(data, offsets)
-                classes = words.value.look_up(tokens, shared)[1]
-                places = np.searchsorted(rows, context_rows(tokens, owner, bits))
+                classes, rows = words.value.look_up(tokens, shared)[1], context_rows(tokens, owner, bits)
                 for i in range(0, len(tokens), STEP_TOKENS):
-                    _descend(own, power, places[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
-                seen += len(tokens)
-        return pa.table({"row": rows, "n": np.full(len(rows), float(seen)), "weights": _packed(own)})
-
-    weights = texts.sparkSession.createDataFrame([], "row long, weights binary")
+                    _descend(own, power, rows[i:i + STEP_TOKENS], classes[i:i + STEP_TOKENS])
+                uses += np.bincount(rows.ravel(), minlength=len(own))
+                uses[-1] += len(tokens)
+        for chunk in range(len(own) // CHUNK):
+            at = slice(chunk * CHUNK, (chunk + 1) * CHUNK)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), pa.array([own[at].astype(np.float16).tobytes()], pa.binary()),
+                 pa.array([uses[at].tobytes()], pa.binary())], ["place", "weights", "uses"])
+
+    weights, parts = None, math.ceil(number_of_parts(texts, bits) / ROUNDS)
     for number in range(ROUNDS):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == number)
-        new = materialize(average_rows(with_weights(share, weights, bits, learn, "row long, n double, weights binary")))
-        weights = new.unionByName(weights.join(new, "row", "left_anti"))
-    return materialize(weights)
+        share = texts.where(F.pmod("place", F.lit(ROUNDS)) == number)
+        learned = after_weights(share, parts, weights).mapInArrow(learn, "place long, weights binary, uses binary")
+        weights = materialize(average_chunks(learned))
+    return weights
 
 
 def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry: list[str] | None = None,
@@ -277,26 +291,25 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry:
     single-token counts with one added to each, score by the model.  NULL and
     empty texts consist of the end token.  Without training texts no token is
     known and all classes are equally likely.  ``docs`` may be empty, repeat rows
-    or have further columns.
+    or have further columns.  Both tables are read several times; store them first if
+    they are costly to compute.
     """
-    learned = training.select(F.col(f"`{text}`").cast("string").alias("text"))
+    learned = training.select(F.col(f"`{text}`").cast("string").alias("text"), row_hash(training).alias("place"))
     counted = materialize(count_tokens(learned))
     vocabulary = Vocabulary(counted)
     shared, bits = docs.sparkSession.sparkContext.broadcast(vocabulary), row_bits(learned)
-    scratch = Scratch(docs.sparkSession, "likelihood")
-    weights = train_classes(scratch.store("training", in_parts(learned)), vocabulary, bits)
+    weights = train_classes(learned, vocabulary, bits)
 
-    def work(part: pa.Table, used: np.ndarray, weights: np.ndarray) -> pa.Table:
-        words, texts = shared.value, pa.concat_arrays(part["text"].cast(pa.large_string()).chunks)
+    def score(texts: pa.Array, table: np.ndarray) -> pa.StructArray:
+        words, numbers, rare_tokens, rare_sizes = shared.value, [], [], []
         within_class = np.log10(words.total + words.kinds + 1)
-        numbers, rare_tokens, rare_sizes = [], [], []
-        for first, last, data, offsets in text_slices(texts):
+        for first, last, data, offsets in text_slices(texts, CACHED_BYTES):
             n = last - first
             tokens, classes, owner = token_stream(data, offsets)
             counts, classes = words.look_up(tokens, classes)
-            rows, value = np.searchsorted(used, context_rows(tokens, owner, bits)), np.empty(len(tokens))
+            rows, value = context_rows(tokens, owner, bits), np.empty(len(tokens))
             for i in range(0, len(tokens), STEP_TOKENS):
-                chance = class_probabilities(weights, rows[i:i + STEP_TOKENS])
+                chance = class_probabilities(table, rows[i:i + STEP_TOKENS])
                 value[i:i + STEP_TOKENS] = np.log10(chance[np.arange(len(chance)), classes[i:i + STEP_TOKENS]] + 1e-30)
             numbers.append([np.bincount(owner, minlength=n), np.bincount(owner[counts > 0], minlength=n),
                             np.bincount(owner, np.log10(counts + 1), minlength=n),
@@ -308,19 +321,24 @@ def score_texts(docs: DataFrame, training: DataFrame, text: str = "text", carry:
         rare = pa.array(np.concatenate(rare_tokens) if rare_tokens else np.zeros(0, np.int64))
         found = [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64()),
                  pa.array(columns[3], pa.float64()), pa.ListArray.from_arrays(pa.array(ends), rare)]
-        return pa.table({"row": part["row"], "part": pa.StructArray.from_arrays(found, fields.fieldNames())})
+        return pa.StructArray.from_arrays(found, fields.fieldNames())
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, rest = open_part(batches, bits)
+        for batch in rest:
+            for part in batch_parts(batch):
+                yield pa.RecordBatch.from_arrays([part.column(3), score(part.column(2), table)], ["row", "part"])
 
     long, double = T.LongType(), T.DoubleType()
     fields = T.StructType([T.StructField("n_tokens", long), T.StructField("n_known", long), T.StructField("counts", double),
                            T.StructField("rest", double), T.StructField("rare", T.ArrayType(long))])
     columns = [c for c in (docs.columns if carry is None else carry) if c != name]
-    row = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.col(f"`{text}`").cast("string").alias("text"))
-    stored = scratch.store("documents", in_parts(row))
+    texts = docs.select(F.col(f"`{text}`").cast("string").alias("text"), F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"),
+                        row_hash(docs).alias("place"))
+    schema = T.StructType([texts.schema["row"], T.StructField("part", fields)])
     # Row numbers hold because they are given to rows that are already stored.
-    schema = T.StructType([stored.schema["row"], T.StructField("part", fields)])
-    scored = materialize(with_weights(stored, weights, bits, work, schema)) \
+    scored = materialize(after_weights(texts, number_of_parts(texts, bits), weights).mapInArrow(work, schema)) \
         .withColumn("number", F.monotonically_increasing_id())
-    scratch.remove()
     rare = (scored.select("number", F.explode("part.rare").alias("token"))
             .join(counted.select("token", "n"), "token").groupBy("number")
             .agg(F.count("*").alias("n_known"), F.sum(F.log10(F.col("n") + 1)).alias("counts")))

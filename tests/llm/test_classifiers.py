@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import read_table
 from starloom.llm.language_id import document_languages, identify_language
-from starloom.llm.language_model import CONTEXTS_PER_ROW, row_bits, score_texts
+from starloom.llm.language_model import row_bits, score_texts
 from starloom.llm.quality import assess_quality
 from starloom.llm.toxicity import build_index, document_toxicity, score_toxicity
 
@@ -98,5 +98,5 @@ def test_language_model_weights_grow_with_the_contexts(spark):
     # Made up for the test: every word occurs once, so each token brings four new contexts.
     words = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.concat(F.col("id"), F.lit("x"), i)))
     texts = spark.range(8000).select(words.alias("text"))
-    assert 1 << row_bits(texts) >= 0.9 * 4 * 8_000_000 / CONTEXTS_PER_ROW
+    assert 1 << row_bits(texts) >= 0.9 * 4 * 8_000_000 / 1024
     assert row_bits(texts.limit(1)) == row_bits(texts.limit(0)) == 13
