@@ -28,14 +28,15 @@ def known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near-duplicates; of rows that repeat an id and its text, one."""
-    groups = group_near_duplicates(docs)
-    rest = docs.join(broadcast_small(groups.where("not kept").select("doc_id").dropna().distinct()), "doc_id", "left_anti")
-    repeated = groups.where("kept").groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "text", F.struct("doc_id", F.xxhash64("text")).alias("key"))
+    groups = group_near_duplicates(keyed, key="key")
+    rest = keyed.join(broadcast_small(groups.where("not kept").select("key").distinct()), "key", "left_anti")
+    repeated = groups.where("kept").groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     if repeated.isEmpty():
-        return rest.select(*docs.columns)
+        return rest.select("row.*")
     repeated = broadcast_small(repeated)
-    once = rest.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return rest.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    once = rest.join(repeated, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    return rest.join(repeated, "key", "left_anti").select("row.*").unionByName(once)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
