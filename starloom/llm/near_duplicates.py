@@ -188,10 +188,11 @@ def _links(classes: DataFrame, docs: DataFrame, key: str, text: str, words: int,
                       docs, key, text, words)
 
     sized = groups.join(classes.select("set_id", "n_shingles", "signature"), "set_id")
-    blocks = sized.groupBy("hub").agg(F.sum("n_shingles").alias("total")).select(
-        "hub", F.when(F.col("total") > TASK_SHINGLES, F.ceil(2 * F.col("total") / TASK_SHINGLES)).otherwise(1)
-        .cast("int").alias("blocks"))
-    placed = sized.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")) \
+    # Few hubs need blocks, so their numbers are sent to all tasks and no hub's sets meet in one.
+    blocks = broadcast_small(sized.groupBy("hub").agg(F.sum("n_shingles").alias("total")).where(F.col("total") > TASK_SHINGLES)
+                             .select("hub", F.ceil(2 * F.col("total") / TASK_SHINGLES).cast("int").alias("blocks")))
+    placed = sized.join(blocks, "hub", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+        .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
         .where("blocks = 1 or block != other") \
         .select("set_id", "signature", "hub", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
