@@ -7,17 +7,19 @@ checks come back empty.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.functions.text import code_points
+from starloom.functions.text import code_points, text_key
 
 
 @dataclass
 class TableSpec:
-    """Declared constraints of one warehouse table."""
+    """Declared constraints of one warehouse table, and how its generated columns follow from others."""
 
     name: str
     key: list[str]
@@ -26,6 +28,7 @@ class TableSpec:
     max_lengths: dict[str, int] = field(default_factory=dict)
     decimals: dict[str, tuple[int, int]] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
+    generated: dict[str, Callable[[], Column]] = field(default_factory=dict)
 
 
 def check_primary_key(df: DataFrame, key: list[str]) -> DataFrame:
@@ -114,3 +117,36 @@ def repeated_keys(df: DataFrame, key: str, flag: str) -> DataFrame:
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
     return counts.where(F.col("__n") > 1).select(key, F.lit(True).alias(flag))
+
+
+def repeated_values(df: DataFrame, column: str, flag: str) -> DataFrame:
+    """Non-NULL values of ``column`` that more than one row has, flagged; text is compared loosely.
+
+    Every spelling is counted first, so a value that very many rows share is one row here.
+    """
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    if isinstance(df.schema[column].dataType, T.StringType):
+        counts = counts.withColumn("__n", F.sum("__n").over(Window.partitionBy(text_key(column))))
+    return counts.where(F.col("__n") > 1).select(column, F.lit(True).alias(flag))
+
+
+def declared_rules(spec: TableSpec) -> list[tuple[str, str]]:
+    """The rules (column, rule) that rows can break; of unique ones only those over a single column."""
+    return ([(c, "required") for c in spec.not_null] + [(c, "unique") for (c,) in spec.unique]
+            + [(c, "length") for c in spec.max_lengths])
+
+
+def with_broken_rules(df: DataFrame, spec: TableSpec, name: str = "broken_rules") -> DataFrame:
+    """Add an array of the rules a row breaks, each as ``column:rule``."""
+    flags = []
+    for column, rule in declared_rules(spec):
+        if rule == "required":
+            broken = F.col(column).isNull()
+        elif rule == "length":
+            broken = code_points(F.rtrim(column)) > spec.max_lengths[column]
+        else:
+            df = df.join(repeated_values(df, column, f"__{column}"), column, "left")
+            broken = F.col(f"__{column}")
+        flags.append(F.when(broken, F.lit(f"{column}:{rule}")))
+    columns = [c for c in df.columns if not c.startswith("__")]
+    return df.withColumn(name, F.array_compact(F.array(*flags))).select(*columns, name)

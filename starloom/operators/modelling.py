@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import as_date, full_day_name, full_month_name
 from starloom.functions.text import text_key
-from starloom.operators.keys import surrogate_keys
+from starloom.operators.keys import next_key, surrogate_keys
 
 
 def date_dimension(spark: SparkSession, start, end) -> DataFrame:
@@ -35,12 +35,10 @@ def date_dimension(spark: SparkSession, start, end) -> DataFrame:
     )
 
 
-def extract_subdimension(df: DataFrame, attr: str, key: str, include_null: bool = True) -> DataFrame:
-    """Each distinct value of ``attr`` (compared loosely) once, with a dense key.
+def distinct_values(df: DataFrame, attr: str, include_null: bool = True) -> DataFrame:
+    """Each distinct value of ``attr`` (compared loosely) once, by its smallest spelling in code-point order.
 
-    The shown spelling is the smallest in code-point order; keys follow that
-    spelling ascending with NULL last.  Works on the distinct spellings, so its
-    cost follows the number of values, not rows.
+    Works on the distinct spellings, so its cost follows the number of values, not rows.
     """
     spellings = df.select(F.col(attr)).distinct()
     values = (spellings.where(F.col(attr).isNotNull())
@@ -49,7 +47,27 @@ def extract_subdimension(df: DataFrame, attr: str, key: str, include_null: bool
     if include_null:
         has_null = spellings.where(F.col(attr).isNull()).limit(1)
         values = values.unionByName(has_null)
-    return surrogate_keys(values, key, [F.col(attr).asc_nulls_last()])
+    return values
+
+
+def extract_subdimension(df: DataFrame, attr: str, key: str, include_null: bool = True) -> DataFrame:
+    """Each distinct value of ``attr`` once, with a dense key by spelling, NULL last."""
+    return surrogate_keys(distinct_values(df, attr, include_null), key, [F.col(attr).asc_nulls_last()])
+
+
+def extend_subdimension(stored: DataFrame | None, df: DataFrame, attr: str, key: str, load: int) -> DataFrame:
+    """``stored`` with the values of ``df`` that it lacks, numbered after its highest key.
+
+    Stored rows keep their keys and spellings; NULL is one value.  ``first_load`` tells
+    which load added a value.
+    """
+    values, start = distinct_values(df, attr), 1
+    if stored is not None:
+        known = stored.select(F.col(attr).alias("__known"))
+        values = values.join(known, text_key(attr).eqNullSafe(text_key("__known")), "left_anti")
+        start = next_key(stored, key)
+    added = surrogate_keys(values, key, [F.col(attr).asc_nulls_last()], start).withColumn("first_load", F.lit(load))
+    return added if stored is None else stored.unionByName(added)
 
 
 def normalize_dimension(df: DataFrame, subdim: DataFrame, attr: str, key: str,

@@ -7,6 +7,8 @@ in the output), and the two expansions meet on ``(entity, month end)``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,11 @@ def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFra
     prev_date = F.lag("snapshot_date").over(w)
     prior = F.when(prev_date == F.last_day(F.add_months(F.col("snapshot_date"), -1)),
                    F.lag("salary").over(w))
-    rows = rows.withColumn("__prior", prior)
+    return snapshot_columns(rows.withColumn("__prior", prior))
+
+
+def snapshot_columns(rows: DataFrame) -> DataFrame:
+    """The columns of the monthly history from version, salary, hire_date and the prior salary ``__prior``."""
     month = F.trunc("snapshot_date", "month")
     return rows.select(
         "employee_id", "snapshot_date", "department", "division", "valid_from", "salary",
@@ -84,3 +90,44 @@ def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFra
         .cast("tinyint").alias("is_department_change"),
         F.coalesce(F.col("salary") > F.col("__prior"), F.lit(False)).cast("tinyint").alias("is_raise"))
 
+
+def entry_dates(log: DataFrame, key: str, order: str, date: str = "change_date") -> DataFrame:
+    """Add ``entered_on``: a log grows in ``order``, so a row came no earlier than any date before it."""
+    before = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return log.withColumn("entered_on", F.max(date).over(before))
+
+
+def late_months(log: DataFrame, first_month, last_month, key: str = "employee_id", date: str = "change_date") -> DataFrame:
+    """Keys and month ends at which a row of ``log`` was in force but not yet entered."""
+    late = covered_month_ends(F.col(date), F.date_sub("entered_on", 1), month_end_of(first_month), month_end_of(last_month))
+    return log.where(F.col("entered_on") > F.col(date)).select(key, F.explode(late).alias("snapshot_date"))
+
+
+def snapshot_as_known(months: DataFrame, employees: DataFrame, changes: DataFrame, history: DataFrame, first_month,
+                      chain: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """The monthly history of some (employee_id, snapshot_date) from log rows entered by that month end.
+
+    Each pair is treated as an employee of its own with the logs then known; ``chain``
+    makes department versions from employees and changes.
+    """
+    def as_then(rows: DataFrame) -> DataFrame:
+        joined = rows.join(months, "employee_id")
+        if "entered_on" in rows.columns:
+            joined = joined.where("entered_on <= snapshot_date").drop("entered_on")
+        pair = F.struct("employee_id", "snapshot_date")
+        return joined.withColumn("employee_id", pair).drop("snapshot_date")
+
+    people, at = as_then(employees), F.col("employee_id.snapshot_date")
+    versions = chain(people, as_then(changes)).where((F.col("valid_from") <= at) & F.coalesce(F.col("valid_to") >= at, F.lit(True)))
+    segments = salary_segments(people, as_then(history))
+
+    def salary_at(day: Column, name: str) -> DataFrame:
+        return segments.where(F.coalesce(F.col("seg_from") <= day, F.lit(True)) & F.coalesce(F.col("seg_until") > day, F.lit(True))) \
+            .select("employee_id", F.col("salary").alias(name))
+
+    before = F.last_day(F.add_months(at, -1))
+    rows = (people.select("employee_id", "hire_date").join(versions, "employee_id").join(salary_at(at, "salary"), "employee_id")
+            .join(salary_at(before, "__earlier"), "employee_id")
+            .withColumn("__prior", F.when((F.col("hire_date") <= before) & (before >= F.lit(month_end_of(first_month))), F.col("__earlier")))
+            .withColumn("snapshot_date", at).withColumn("employee_id", F.col("employee_id.employee_id")))
+    return snapshot_columns(rows)

@@ -15,7 +15,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.text import trim_spaces
+from starloom.operators.constraints import TableSpec
 from starloom.operators.keys import next_key, surrogate_keys
+from starloom.operators.updates import update_rows, with_generated
 from starloom.plans import hr
 from starloom.session import source_job_dir
 from starloom.sources.models import latest_load, new_part, publish
@@ -106,3 +109,54 @@ c AS (SELECT *, lag(row(site, salary, previous_salary, last_adjustment_date, las
 t AS (SELECT employee_id, min(due) AS created_at, max(due) FILTER (changed) AS updated_at FROM c GROUP BY employee_id)
 SELECT row_number() OVER (ORDER BY t.created_at, t.employee_id) AS employee_sk, v.* EXCLUDE (due), t.created_at, t.updated_at
 FROM v JOIN t ON t.employee_id = v.employee_id WHERE v.due = TIMESTAMP '2025-01-01'"""
+
+
+# -- Corrections of names --------------------------------------------------------------
+
+EMPLOYEE_NAMES = TableSpec("dim_employee_names", key=["employee_id"], generated={"full_name": hr.full_name})
+NAMES_LOADED_AT = dt.datetime(2024, 1, 1)
+NAMES_CORRECTED_AT = dt.datetime(2025, 1, 1)
+
+
+def store_names(spark: SparkSession, employees: DataFrame, root: str, at: dt.datetime) -> DataFrame:
+    """Store the names of all employees as of ``at``, unless a load is there already."""
+    if latest_load(spark, root) is None:
+        stamp = F.lit(at).cast("timestamp_ntz")
+        names = with_generated(hr.normalize_employees(employees).select("employee_id", "first_name", "last_name"), EMPLOYEE_NAMES)
+        _publish_names(names.withColumns({"created_at": stamp, "updated_at": stamp}), root, at)
+    return latest_load(spark, root).table(EMPLOYEE_NAMES.name)
+
+
+def correct_names(spark: SparkSession, corrections: DataFrame, root: str, at: dt.datetime) -> DataFrame:
+    """Apply corrected name parts (employee_id and the parts) to the stored names."""
+    stored = latest_load(spark, root).table(EMPLOYEE_NAMES.name)
+    return _publish_names(update_rows(stored, corrections, EMPLOYEE_NAMES, at), root, at)
+
+
+def _publish_names(names: DataFrame, root: str, at: dt.datetime) -> DataFrame:
+    part = posixpath.join(new_part(), EMPLOYEE_NAMES.name)
+    names.write.parquet(posixpath.join(root, part))
+    return publish(names.sparkSession, root, {EMPLOYEE_NAMES.name: [part]}, loaded_for=at).table(EMPLOYEE_NAMES.name)
+
+
+def first_surnames(stored: DataFrame) -> DataFrame:
+    """Corrections that keep only the part of a double surname before the hyphen."""
+    first = trim_spaces(F.substring_index("last_name", "-", 1))
+    return stored.select("employee_id", F.when(first == "", F.col("last_name")).otherwise(first).alias("last_name"))
+
+
+def employee_name_corrections(spark: SparkSession, staging_dir: str) -> DataFrame:
+    """Store the employees' names, then shorten double surnames to their first part."""
+    root = source_job_dir(spark, "employee_names", staging_dir)
+    stored = store_names(spark, read_hr_staging(spark, staging_dir)["stg_employees"], root, NAMES_LOADED_AT)
+    return correct_names(spark, first_surnames(stored), root, NAMES_CORRECTED_AT)
+
+
+EMPLOYEE_NAME_CORRECTIONS_SQL = """
+WITH e AS (SELECT employee_id, trim(first_name, ' ') AS first_name, trim(last_name, ' ') AS old_name FROM stg_employees),
+n AS (SELECT *, CASE WHEN trim(split_part(old_name, '-', 1), ' ') = '' THEN old_name
+                     ELSE trim(split_part(old_name, '-', 1), ' ') END AS last_name FROM e)
+SELECT employee_id, first_name, last_name, first_name || ' ' || last_name AS full_name,
+       TIMESTAMP '2024-01-01' AS created_at,
+       CASE WHEN last_name IS DISTINCT FROM old_name THEN TIMESTAMP '2025-01-01' ELSE TIMESTAMP '2024-01-01' END AS updated_at
+FROM n"""

@@ -11,6 +11,8 @@ Every landed sale ends up either loaded or rejected with its reasons.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -185,11 +187,13 @@ def snowflake_from_staging(spark: SparkSession, staging_dir: str) -> SnowflakeMo
     return build_snowflake(read_sales_staging(spark, staging_dir))
 
 
-def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str) -> SnowflakeModel:
+def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str,
+                   subdimension: Callable[[str, DataFrame], DataFrame] | None = None) -> SnowflakeModel:
     """Land, clean in place, price, normalise and load; returns the stored model.
 
     Landed tables are versioned: each in-place step writes a complete new
-    version before readers are pointed at it.
+    version before readers are pointed at it.  ``subdimension`` may make the
+    sub-dimensions from their names and members, to keep keys of earlier loads.
     """
     read = spark.read.parquet
     landed = {name: read(write_version(df, root, name)) for name, df in land_raw(staging).items()}
@@ -199,9 +203,13 @@ def load_snowflake(spark: SparkSession, staging: dict[str, DataFrame], root: str
     priced = price_in_place(landed["elt_sales"], landed["elt_products"])
     sales_path = write_version(priced.drop("__total_exact"), root, "elt_sales")
 
-    cities = city_dimension(landed["elt_customers"])
-    categories = category_dimension(landed["elt_products"])
-    departments = department_dimension(landed["elt_sellers"])
+    if subdimension is None:
+        cities = city_dimension(landed["elt_customers"])
+        categories = category_dimension(landed["elt_products"])
+        departments = department_dimension(landed["elt_sellers"])
+    else:
+        cities, categories, departments = (subdimension(name, landed[members]) for name, members in (
+            ("dim_city", "elt_customers"), ("dim_category", "elt_products"), ("dim_department", "elt_sellers")))
     write_table(cities, root, "dim_city")
     write_table(categories, root, "dim_category")
     write_table(departments, root, "dim_department")
