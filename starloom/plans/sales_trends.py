@@ -1,4 +1,4 @@
-"""Trends over months of the sales star: source quality and customer retention."""
+"""Trends of the sales star: source quality, customer retention and scores, restated revenue."""
 
 from __future__ import annotations
 
@@ -7,7 +7,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.plans.sales_star import STAR_MODEL_SQL, star_from_staging
+from starloom.functions.money import line_total
+from starloom.operators.ranks import rows_below
+from starloom.plans.sales_incremental import TIE_BREAK
+from starloom.plans.sales_star import STAR_MODEL_SQL, clean_products, star_from_staging
+from starloom.session import materialize
+from starloom.sources.staging import read_sales_staging
 
 COUNT = "decimal(15,0)"     # exact products of two row counts fit 38 digits
 
@@ -59,6 +64,60 @@ def retention_by_cohort(fact: DataFrame) -> DataFrame:
     return grouped.select("cohort_month", "months_since", size.alias("cohort_size"), "customers", "revenue")
 
 
+def rfm_scores(fact: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 per customer for how recently, how often and for how much they bought.
+
+    A score tells in which fifth of all customers one is, counting those strictly below,
+    so equal values get equal scores.
+    """
+    customers = materialize(
+        fact.where(F.col("customer_id").isNotNull() & F.col("sold_at").isNotNull()).groupBy("customer_id")
+        .agg(F.max("sold_at").cast("date").alias("last_sale"), F.count(F.lit(1)).alias("sales"),
+             F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(20,2)").alias("spent")))
+    count, scored = customers.count(), customers
+    for measure, score in (("last_sale", "recency_score"), ("sales", "frequency_score"), ("spent", "monetary_score")):
+        scored = scored.join(rows_below(customers, measure, "__below"), measure) \
+            .withColumn(score, (1 + F.floor(5 * F.col("__below") / F.lit(count))).cast("int")).drop("__below")
+    return scored.select("customer_id", "last_sale", "sales", "spent", "recency_score", "frequency_score", "monetary_score")
+
+
+def restated_revenue(landed: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue of each month as known when it closed and as known now, and why they differ.
+
+    Every state of a sale holds from its landing until the next one of the same sale, so
+    one pass over the states tells which one was in force when the month of sale closed.
+    """
+    states = (landed.where(F.col("sale_id").isNotNull()).groupBy("sale_id", "loaded_at")
+              .agg(F.min(F.struct(*TIE_BREAK)).alias("s")).select("sale_id", "loaded_at", "s.*"))
+    sale = Window.partitionBy("sale_id")
+    states = states.withColumns({"__next": F.lead("loaded_at").over(sale.orderBy("loaded_at")),
+                                 "__first": F.min("loaded_at").over(sale)})
+    month = F.trunc("sold_at", "month").cast("date")
+    closing = F.add_months("sale_month", 1).cast("timestamp_ntz")
+    sold = states.where(F.col("sold_at").isNotNull()).withColumn("sale_month", month).withColumns({
+        "final": F.col("__next").isNull(),
+        "closed": (F.col("loaded_at") < closing) & F.coalesce(F.col("__next") >= closing, F.lit(True)),
+        "late": F.col("__first") >= closing}).where("final OR closed")
+    priced = sold.join(products.select("product_id", "price"), "product_id", "left")
+    amount = F.coalesce(line_total(F.col("quantity"), F.col("price")).try_cast("decimal(10,2)"), F.lit(0).cast("decimal(10,2)"))
+    revenue = lambda which: F.coalesce(F.sum(F.when(which, F.col("__amount"))), F.lit(0)).cast("decimal(20,2)")
+    monthly = priced.withColumn("__amount", amount).groupBy("sale_month").agg(
+        F.count_if("closed").alias("closed_sales"), F.count_if("final").alias("final_sales"),
+        revenue(F.col("closed")).alias("closed_revenue"), revenue(F.col("final")).alias("final_revenue"),
+        revenue(F.col("final") & F.col("late")).alias("late_revenue"))
+    return monthly.withColumn("corrected_revenue", (
+        F.col("final_revenue") - F.col("closed_revenue") - F.col("late_revenue")).cast("decimal(22,2)"))
+
+
+def customer_rfm_scores(spark: SparkSession, staging_dir: str) -> DataFrame:
+    return rfm_scores(star_from_staging(spark, staging_dir).fact)
+
+
+def revenue_restatement_by_month(spark: SparkSession, staging_dir: str) -> DataFrame:
+    staging = read_sales_staging(spark, staging_dir)
+    return restated_revenue(staging["stg_transactions"], clean_products(staging["stg_products"]).dimension)
+
+
 def star_rejects_trend_alert(spark: SparkSession, staging_dir: str) -> DataFrame:
     return rejects_trend(star_from_staging(spark, staging_dir).sales)
 
@@ -89,3 +148,36 @@ SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, f.m) AS INTEGER)
        any_value(s.cohort_size) AS cohort_size, count(DISTINCT f.customer_id) AS customers,
        CAST(sum(f.total) AS DECIMAL(20,2)) AS revenue
 FROM f JOIN c ON c.customer_id = f.customer_id JOIN s ON s.cohort_month = c.cohort_month GROUP BY 1, 2"""
+
+
+CUSTOMER_RFM_SCORES_SQL = STAR_MODEL_SQL + """
+, c AS (SELECT customer_id, CAST(max(sold_at) AS DATE) AS last_sale, count(*) AS sales,
+               CAST(coalesce(sum(total), 0) AS DECIMAL(20,2)) AS spent
+        FROM fact WHERE customer_id IS NOT NULL AND sold_at IS NOT NULL GROUP BY customer_id)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_sale) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY sales) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER () AS INTEGER) AS monetary_score FROM c"""
+
+REVENUE_RESTATEMENT_BY_MONTH_SQL = STAR_MODEL_SQL + """
+, months AS (SELECT DISTINCT date_trunc('month', sold_at) AS m FROM stg_transactions WHERE sold_at IS NOT NULL),
+known AS (
+  SELECT m, t.* FROM months JOIN stg_transactions t ON loaded_at < m + INTERVAL 1 MONTH WHERE sale_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY m, sale_id ORDER BY loaded_at DESC, customer_id NULLS FIRST,
+    product_id NULLS FIRST, seller_id NULLS FIRST, quantity NULLS FIRST, sold_at NULLS FIRST) = 1),
+latest AS (
+  SELECT *, min(loaded_at) OVER (PARTITION BY sale_id) AS first_landed FROM stg_transactions WHERE sale_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC, customer_id NULLS FIRST,
+    product_id NULLS FIRST, seller_id NULLS FIRST, quantity NULLS FIRST, sold_at NULLS FIRST) = 1),
+sales AS (
+  SELECT m, 'closed' AS state, product_id, quantity, false AS late FROM known WHERE date_trunc('month', sold_at) = m
+  UNION ALL SELECT date_trunc('month', sold_at), 'final', product_id, quantity,
+         first_landed >= date_trunc('month', sold_at) + INTERVAL 1 MONTH FROM latest WHERE sold_at IS NOT NULL),
+priced AS (SELECT s.*, coalesce(TRY_CAST(quantity * price AS DECIMAL(10,2)), 0) AS amount
+           FROM sales s LEFT JOIN dim_product p ON p.product_id = s.product_id),
+r AS (SELECT CAST(m AS DATE) AS sale_month, count(*) FILTER (state = 'closed') AS closed_sales,
+             count(*) FILTER (state = 'final') AS final_sales,
+             CAST(coalesce(sum(amount) FILTER (state = 'closed'), 0) AS DECIMAL(20,2)) AS closed_revenue,
+             CAST(coalesce(sum(amount) FILTER (state = 'final'), 0) AS DECIMAL(20,2)) AS final_revenue,
+             CAST(coalesce(sum(amount) FILTER (state = 'final' AND late), 0) AS DECIMAL(20,2)) AS late_revenue
+      FROM priced GROUP BY m)
+SELECT *, CAST(final_revenue - closed_revenue - late_revenue AS DECIMAL(22,2)) AS corrected_revenue FROM r"""
