@@ -3,7 +3,7 @@
 Texts become normalised TF-IDF vectors of hashed byte bigrams and trigrams.  Each
 language is described by a few centroids, found by clustering a bounded sample of
 its texts, and a text gets the language of the centroid with the largest cosine.
-Texts that are far from every centroid, for their length, are rejected.
+Texts that are far from every centroid are rejected.
 """
 
 from __future__ import annotations

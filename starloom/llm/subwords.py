@@ -10,6 +10,7 @@ taking the best edge over two neighbouring symbols until none is left.
 
 from __future__ import annotations
 
+import heapq
 import os
 import re
 
@@ -27,6 +28,7 @@ PART_CHARS = 1 << 17        # characters of a long text that are split into runs
 LATTICE_CHARS = 1 << 17     # characters of distinct runs in one lattice
 REMEMBERED = 400_000        # runs whose tokens a task keeps
 REMEMBERED_CHARS = 1 << 22  # and their characters
+LONG_SPACES = 256           # characters from which a run that begins with several spaces is relaxed on its own
 _GAP = 0x110000             # between runs; no character has this number
 _NEVER = np.int32(2**31 - 1)
 
@@ -97,6 +99,32 @@ def occurrences(chars: np.ndarray, pieces: Pieces) -> np.ndarray:
     return table
 
 
+def relax_in_order(table: np.ndarray, head: int, end: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each symbol of one run, taking the best edge of the whole run each time, the leftmost first."""
+    ends, before, edges = {i: i + 1 for i in range(head, end)}, {i: i - 1 for i in range(head, end)}, []
+
+    def offer(first: int) -> None:
+        middle = ends[first]
+        last = ends.get(middle)
+        if last is not None and last - first <= pieces.longest and (piece := table[first, last - first - 1]) >= 0:
+            heapq.heappush(edges, (int(pieces.rank[piece]), first, middle, last))
+
+    for i in range(head, end):
+        offer(i)
+    while edges:
+        _, first, middle, last = heapq.heappop(edges)
+        if ends.get(first) != middle or ends.get(middle) != last:
+            continue                                        # one of its symbols has grown since
+        ends[first] = last
+        del ends[middle]
+        before[last] = first
+        offer(first)
+        if first > head:
+            offer(before[first])
+    starts = np.array(sorted(ends), np.int64)
+    return starts, np.append(starts[1:], end)
+
+
 def relax(chars: np.ndarray, heads: np.ndarray, ends: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
     """Tokens of all runs in order, and how many each run has."""
     table = occurrences(chars, pieces)
@@ -105,6 +133,12 @@ def relax(chars: np.ndarray, heads: np.ndarray, ends: np.ndarray, pieces: Pieces
     start = np.arange(len(owner)) - np.repeat(np.cumsum(lengths) - lengths, lengths) + heads[owner]
     single = (lengths > 1) & (chars[np.minimum(heads + 1, len(chars) - 1)] == ord(SPACE))   # equal ranks merge one by one
     done_start, done_end, done_owner = [], [], []
+    for run in np.flatnonzero(single & (lengths > LONG_SPACES)):
+        starts, stops = relax_in_order(table, int(heads[run]), int(ends[run]), pieces)
+        done_start.append(starts)
+        done_end.append(stops)
+        done_owner.append(np.full(len(starts), run))
+        start, owner = start[owner != run], owner[owner != run]
     while len(start):
         end = np.append(start[1:], 0)
         last = np.append(owner[1:] != owner[:-1], True)

@@ -7,12 +7,13 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm.common import read_table
 from starloom.llm.language_id import document_languages, identify_language
-from starloom.llm.language_model import row_bits, score_texts
+from starloom.llm.language_model import document_likelihoods, row_bits, score_texts
 from starloom.llm.quality import assess_quality
 from starloom.llm.toxicity import build_index, document_toxicity, score_toxicity
 
@@ -55,8 +56,26 @@ def test_copies_leave_room_for_other_texts_of_a_language(spark):
 
 def test_held_out_toxicity(spark, folder):
     found = document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
-    row = found.agg(F.avg(((F.col("toxic") == 1) == (F.col("predicted") == 1)).cast("int"))).first()
-    assert row[0] > 0.9
+    row = found.agg(F.avg(((F.col("toxic") == 1) == (F.col("predicted") == 1)).cast("int")), F.expr("count_if(toxic = 1 and predicted = 1)"),
+                    F.expr("count_if(toxic = 1)"), F.expr("count_if(predicted = 1)")).first()
+    right, caught, toxic, predicted = row
+    assert right > 0.9 and caught >= 0.75 * toxic and caught >= 0.75 * predicted
+
+
+def test_nearest_examples_equal_a_search_of_all(spark, folder):
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    index = build_index(docs, labels)
+    vectors = np.zeros((len(index.ids), len(index.terms)), np.float32)
+    for term, (examples, weights) in enumerate(index.lists):
+        vectors[examples, term] = weights
+    rng = np.random.default_rng(1)
+    for size in (1, 2, 5, 20):
+        terms = np.sort(rng.choice(len(index.terms), min(size, len(index.terms)), replace=False))
+        weights = rng.random(len(terms)).astype(np.float32)
+        near, cosine = index.nearest(terms, weights, 15)
+        every = np.sort(vectors[:, terms] @ weights)[::-1]
+        assert cosine == pytest.approx(every[:15][every[:15] > 0], rel=1e-5)
+        assert vectors[near][:, terms] @ weights == pytest.approx(cosine, rel=1e-5)
 
 
 def test_toxicity_without_labels(docs, spark):
@@ -100,3 +119,16 @@ def test_language_model_weights_grow_with_the_contexts(spark):
     texts = spark.range(8000).select(words.alias("text"))
     assert 1 << row_bits(texts) >= 0.9 * 4 * 8_000_000 / 1024
     assert row_bits(texts.limit(1)) == row_bits(texts.limit(0)) == 13
+
+
+def test_language_model_beats_single_token_counts_on_held_out_texts(spark, folder):
+    found = document_likelihoods(spark, folder).where("held_out").agg(F.sum("score"), F.sum("base_score"), F.sum("n_tokens")).first()
+    assert found[0] > found[1] + 0.02 * found[2]
+
+
+def test_empty_tables(spark, docs):
+    none, labels = docs.where("false"), spark.createDataFrame([(0, 1), (1, 0)], "doc_id long, toxic int")
+    assert identify_language(none, docs).count() == 0
+    assert assess_quality(none, docs).count() == 0 and assess_quality(docs, none).count() == docs.count()
+    assert score_toxicity(none, build_index(docs, labels)).count() == 0
+    assert score_texts(none, docs).count() == 0 and score_texts(docs, none).count() == docs.count()

@@ -72,3 +72,23 @@ def test_contamination_equals_brute_force(spark):
     rows = {r.doc_id: r.contamination for r in find_contamination(docs, benchmark).collect()}
     assert [(r.n_words, r.n_hit, sorted(r["items"])) for _, r in sorted(rows.items())] == expected
     assert all(r.contamination.n_hit == 0 for r in find_contamination(docs, benchmark.where("false")).collect())
+
+
+def test_empty_tables(spark, docs):
+    none, folder = docs.where("false"), os.environ["TOKENIZER_DIR"]
+    assert count_tokens(none, os.path.join(folder, "byte_bpe_50k.json")).count() == 0
+    assert encode_texts(none, os.path.join(folder, "piece_bpe_32k.model")).count() == 0
+    items = spark.createDataFrame([("a", "one two three")], "item_id string, text string")
+    assert find_contamination(none, items).count() == 0
+    assert {r.contamination.n_hit for r in find_contamination(docs, items.where("false")).collect()} == {0}
+
+
+def test_long_texts_equal_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    # Made up for the test: texts longer than the parts in which runs and tokens are looked up.
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = [" ".join(f"word{i % 977}  x{i}" for i in range(30_000)), " " * 200_000 + "end", "no spaces here " + "ab" * 2_000]
+    library = SentencePieceProcessor(model_file=path)
+    for row in encode_texts(spark.createDataFrame([(t,) for t in texts], "text string"), path).collect():
+        assert row.encoded.tokens == library.encode(row.text) and row.encoded.restored
