@@ -54,12 +54,13 @@ def test_copies_leave_room_for_other_texts_of_a_language(spark):
     assert [r.language.lang for r in found] == [r.lang for r in found]
 
 
-def test_held_out_toxicity(spark, folder):
+def test_held_out_toxicity(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")         # the smaller tables have few toxic texts
     found = document_toxicity(spark, folder).join(read_table(spark, folder, "labels"), "doc_id").where("held_out")
     row = found.agg(F.avg(((F.col("toxic") == 1) == (F.col("predicted") == 1)).cast("int")), F.expr("count_if(toxic = 1 and predicted = 1)"),
                     F.expr("count_if(toxic = 1)"), F.expr("count_if(predicted = 1)")).first()
     right, caught, toxic, predicted = row
-    assert right > 0.9 and caught >= 0.75 * toxic and caught >= 0.75 * predicted
+    assert right > 0.95 and caught >= 0.85 * toxic and caught >= 0.85 * predicted
 
 
 def test_nearest_examples_equal_a_search_of_all(spark, folder):
