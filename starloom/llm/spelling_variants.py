@@ -76,7 +76,8 @@ def near_words(words: DataFrame) -> DataFrame:
         "*", F.posexplode("signatures").alias("part", "signature"))
     rows = keyed.select(F.xxhash64("shorter", "place", "stretch", "part", "signature").alias("key"),
                         "word", "n", "shorter", "place", "part", "signatures", "stretches")
-    a, b = rows.alias("a"), rows.alias("b")
+    # Each word has 18 rows here, which the size estimate of the small table of words does not show.
+    a, b = rows.alias("a"), rows.alias("b").hint("merge")
 
     def first_shared(column: str) -> Column:
         return F.array_position(F.zip_with(f"a.{column}", f"b.{column}", lambda x, y: x == y), True) - 1
@@ -100,10 +101,10 @@ def follow_forms(links: DataFrame) -> DataFrame:
     scratch = Scratch(links.sparkSession, "word-forms")
     roots = scratch.store("0", links.select("word", F.col("form").alias("root")))
     step = 0
-    while not roots.join(roots.select(F.col("word").alias("root")), "root", "left_semi").isEmpty():
+    while not roots.join(roots.select(F.col("word").alias("root")).hint("merge"), "root", "left_semi").isEmpty():
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
         step += 1
-        roots = scratch.store(str(step), roots.join(further, "root", "left")
+        roots = scratch.store(str(step), roots.join(further.hint("merge"), "root", "left")
                               .select("word", F.coalesce("next", "root").alias("root")))
     return roots
 
@@ -122,7 +123,7 @@ def group_spellings(words: DataFrame) -> DataFrame:
     near = scratch.store("near", near.select("word", "n_near", F.when(frequent, F.col("best.near")).alias("form"),
                                              F.when(frequent, -F.col("best.rank")).alias("form_n")))
     roots = follow_forms(near.where("form IS NOT NULL"))
-    return (words.join(near, "word", "left").join(roots, "word", "left")
+    return (words.join(near.hint("merge"), "word", "left").join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n",
                     F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), "form_n"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from starloom.llm.spelling_variants import count_words, group_spellings, letter_runs
+from starloom.llm.spelling_variants import count_words, group_spellings, letter_runs, near_words
 
 
 def one_apart(a: str, b: str) -> bool:
@@ -53,3 +53,11 @@ def test_words_are_counted_as_written(spark):
         "Éclair": 2, "eclairs": 7, "short": 2}
     assert [tuple(r) for r in count_words(words).collect()] == [("eclairs", 7)]
     assert group_spellings(count_words(words).where("n > 99")).collect() == []
+
+
+def test_word_pairs_are_not_broadcast(spark, tmp_path):
+    # A stored table of words looks small, but each word has many rows in the join.
+    spark.createDataFrame([("letters", 5), ("letterz", 6)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    pairs = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert pairs.count() == 2
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
