@@ -1,8 +1,8 @@
 """Periodic (monthly) snapshot facts.
 
-Instead of crossing every entity with every month, each version and each
-salary segment is expanded into the month ends it covers (a generator, linear
-in the output), and the two expansions meet on ``(entity, month end)``.
+Instead of crossing every entity with every month, the spans in which an entity's
+version and salary stay the same are expanded into the month ends they cover (a
+generator, linear in the output).
 """
 
 from __future__ import annotations
@@ -52,29 +52,31 @@ def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFra
     """One row per employee and month end with the version and salary then in force.
 
     ``versions`` must have no gaps or overlaps and start at the hire date (the
-    corrected history).  ``prior`` is the salary at the previous month end,
+    corrected history).  The salary before is that of the previous month end,
     NULL in the hire month or the first month.
+
+    Versions and salaries meet as dated events of their employee, each carried on to the
+    next event.  Months are added last, so that only events are shuffled, not monthly rows.
     """
-    lo_v, hi_v = month_end_of(first_month), month_end_of(last_month)
-    v = versions.select(
-        "employee_id", "department", "division", "valid_from",
-        F.explode(covered_month_ends(F.col("valid_from"),
-                                     F.coalesce(F.col("valid_to"), F.lit(hi_v)), lo_v, hi_v))
-        .alias("snapshot_date"))
-    seg = salary_segments(employees, history)
-    s = seg.select(
-        "employee_id", "salary",
-        F.explode(covered_month_ends(F.coalesce(F.col("seg_from"), F.lit(lo_v)),
-                                     F.coalesce(F.date_sub(F.col("seg_until"), 1), F.lit(hi_v)),
-                                     lo_v, hi_v)).alias("snapshot_date"))
-    rows = (v.join(s, ["employee_id", "snapshot_date"])
-            .join(employees.select("employee_id", "hire_date"), "employee_id")
-            .where(F.col("hire_date") <= F.col("snapshot_date")))
-    w = Window.partitionBy("employee_id").orderBy("snapshot_date")
-    prev_date = F.lag("snapshot_date").over(w)
-    prior = F.when(prev_date == F.last_day(F.add_months(F.col("snapshot_date"), -1)),
-                   F.lag("salary").over(w))
-    return snapshot_columns(rows.withColumn("__prior", prior))
+    lo, hi = F.lit(month_end_of(first_month)), F.lit(month_end_of(last_month))
+    version = F.struct("department", "division", "valid_from")
+    parts = [employees.select("employee_id", F.lit(None).cast("date").alias("day"), "hire_date", "salary"),
+             versions.select("employee_id", F.col("valid_from").alias("day"), version.alias("version")),
+             history.select("employee_id", F.col("change_date").alias("day"), F.col("history_id").alias("place"),
+                            F.col("new_salary").alias("salary"))]
+    events = parts[0].unionByName(parts[1], allowMissingColumns=True).unionByName(parts[2], allowMissingColumns=True)
+    in_order = Window.partitionBy("employee_id").orderBy("day", "place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), hi)
+    spans = events.select("employee_id", "day", "place", until.alias("until"), *[
+        F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("hire_date", "version", "salary")])
+    # Events replaced before a month ends are in no monthly row.
+    spans = (spans.where("day is not null and hire_date is not null and version is not null")
+             .withColumn("months", covered_month_ends(F.col("day"), F.col("until"), lo, hi)).where(F.size("months") > 0)
+             .withColumn("earlier", F.lag("salary").over(in_order)))
+    rows = spans.select("employee_id", "hire_date", "version.*", "salary", "earlier",
+                        F.posexplode("months").alias("month", "snapshot_date"))
+    return snapshot_columns(rows.withColumn("__prior", F.when(F.col("month") == 0, F.col("earlier")).otherwise(F.col("salary"))))
 
 
 def snapshot_columns(rows: DataFrame) -> DataFrame:

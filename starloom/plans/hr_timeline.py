@@ -73,15 +73,22 @@ BRIDGE = ["opening_payroll", "hires", "transfers_in", "transfers_out", "raises",
 def payroll_bridge(snapshots: DataFrame, first_month, last_month) -> DataFrame:
     """Per month end and division: payroll before and now, and what hires, transfers, raises and cuts did to it.
 
-    Each monthly row is its own month's present and the next month's past; both meet per
-    employee and give at most a row for the old and one for the new division.
+    Each monthly row stands beside its employee's row of the month before, and gives at most
+    a row for the old and one for the new division.  The last row before a gap is also the
+    past of the month that follows it.
     """
-    row = F.struct("division", "salary")
-    now = snapshots.select("employee_id", "snapshot_date", row.alias("now"))
-    past = snapshots.select("employee_id", F.last_day(F.add_months("snapshot_date", 1)).alias("snapshot_date"), row.alias("past"))
-    pairs = now.unionByName(past, allowMissingColumns=True).where(
+    by_month = Window.partitionBy("employee_id").orderBy("snapshot_date")
+    row, following = F.struct("division", "salary"), F.last_day(F.add_months("snapshot_date", 1))
+    rows = snapshots.select("snapshot_date", row.alias("row"), following.alias("following"),
+                            F.lag(F.struct("snapshot_date", "division", "salary")).over(by_month).alias("before"),
+                            F.lead("snapshot_date").over(by_month).alias("next"))
+    earlier = F.when(F.last_day(F.add_months("before.snapshot_date", 1)) == F.col("snapshot_date"),
+                     F.struct("before.division", "before.salary"))
+    pair = lambda day, past, now: F.struct(F.col(day).alias("snapshot_date"), past.alias("past"), now.alias("now"))
+    gone = F.when(~F.col("next").eqNullSafe(F.col("following")), pair("following", F.col("row"), F.lit(None)))
+    both = F.array_compact(F.array(pair("snapshot_date", earlier, F.col("row")), gone))
+    pairs = rows.select(F.explode(both).alias("p")).select("p.*").where(
         (F.col("snapshot_date") > F.lit(month_end_of(first_month))) & (F.col("snapshot_date") <= F.lit(month_end_of(last_month))))
-    pairs = pairs.groupBy("employee_id", "snapshot_date").agg(F.max("now").alias("now"), F.max("past").alias("past"))
     old, new = F.col("past.salary"), F.col("now.salary")
     moved = F.col("past.division") != F.col("now.division")
 

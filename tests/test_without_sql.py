@@ -100,3 +100,10 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir, job):
     # Staging scans read only the columns they need.
     assert "ReadSchema: struct<sale_id:bigint,customer_id:bigint,product_id:bigint,seller_id:bigint," \
            "quantity:int,sold_at:timestamp_ntz,loaded_at" not in plan
+
+
+def test_monthly_rows_are_made_after_the_last_exchange(spark, small_dir):
+    staging = {t: read_staging(spark, small_dir, t) for t in ("stg_employees", "stg_department_changes", "stg_salary_history")}
+    plan = hr_reports.periodic_snapshot(spark, staging)._jdf.queryExecution().executedPlan().toString()
+    above, months, _ = plan.partition("Generate posexplode")
+    assert months and "Exchange" not in above and "Join" not in above
