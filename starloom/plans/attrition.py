@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.plans import hr
+from starloom.session import scratch_dir
 from starloom.sources.staging import read_staging
 
 FEATURES = ["tenure_years", "moves", "adjustments", "pay_cuts", "last_change_pct"]
@@ -61,7 +62,10 @@ def train_attrition_model(features: DataFrame, holdout_fraction: float = 0.25):
     labelled = features.where(F.col("label").isNotNull())
     bucket = F.pmod(F.xxhash64("employee_id"), F.lit(1000)) < int(holdout_fraction * 1000)
     train, test = labelled.where(~bucket), labelled.where(bucket)
-    model = pipeline.fit(train)
+    # A fitted model holds on to its session, which tasks can't always be sent; a stored one doesn't.
+    path = scratch_dir(features.sparkSession, "attrition-model")
+    pipeline.fit(train).write().save(path)
+    model = PipelineModel.load(path)
     auc = None
     if test.where(F.col("label") == 1).limit(1).count() and test.where(F.col("label") == 0).limit(1).count():
         auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))

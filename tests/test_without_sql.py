@@ -8,6 +8,7 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from starloom.plans import attrition, hr_reports, sales_analytics, sales_reports, sales_star
@@ -88,6 +89,14 @@ def test_attrition_model_learns_a_planted_signal(spark):
     assert row[2] is not None and row[2] > 0.9
 
 
+def test_attrition_model_in_a_session_that_observed_a_query(spark, small_dir):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    scored = attrition.employee_attrition_model(spark, small_dir)
+    assert scored.count() == read_staging(spark, small_dir, "stg_employees").count()
+
+
 REPORTS = [sales_reports.star_sales_by_city, sales_reports.star_top_customers,
            sales_reports.kpi_sales_summary, hr_reports.hr_salary_evolution,
            hr_reports.hr_department_history, hr_reports.headcount_by_division_month]
