@@ -47,16 +47,16 @@ def salary_segments(employees: DataFrame, history: DataFrame, key: str = "employ
     return base.unionByName(adjusted)
 
 
-def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFrame,
-                     first_month, last_month) -> DataFrame:
-    """One row per employee and month end with the version and salary then in force.
+def snapshot_spans(employees: DataFrame, versions: DataFrame, history: DataFrame,
+                   first_month, last_month) -> DataFrame:
+    """The month ends ``first_end`` to ``last_end`` at which an employee's version and salary stay the same.
 
     ``versions`` must have no gaps or overlaps and start at the hire date (the
-    corrected history).  The salary before is that of the previous month end,
+    corrected history).  ``earlier`` is the salary of the month end before the span,
     NULL in the hire month or the first month.
 
     Versions and salaries meet as dated events of their employee, each carried on to the
-    next event.  Months are added last, so that only events are shuffled, not monthly rows.
+    next event, so that only events are shuffled, not monthly rows.
     """
     lo, hi = F.lit(month_end_of(first_month)), F.lit(month_end_of(last_month))
     version = F.struct("department", "division", "valid_from")
@@ -70,13 +70,24 @@ def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFra
     until = F.coalesce(F.date_sub(F.lead("day").over(in_order), 1), hi)
     spans = events.select("employee_id", "day", "place", until.alias("until"), *[
         F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("hire_date", "version", "salary")])
+    spans = spans.where("day is not null and hire_date is not null and version is not null").withColumns({
+        "first_end": F.greatest(F.last_day("day"), lo), "last_end": F.least(last_month_end_on_or_before(F.col("until")), hi)})
     # Events replaced before a month ends are in no monthly row.
-    spans = (spans.where("day is not null and hire_date is not null and version is not null")
-             .withColumn("months", covered_month_ends(F.col("day"), F.col("until"), lo, hi)).where(F.size("months") > 0)
-             .withColumn("earlier", F.lag("salary").over(in_order)))
-    rows = spans.select("employee_id", "hire_date", "version.*", "salary", "earlier",
-                        F.posexplode("months").alias("month", "snapshot_date"))
-    return snapshot_columns(rows.withColumn("__prior", F.when(F.col("month") == 0, F.col("earlier")).otherwise(F.col("salary"))))
+    return spans.where("first_end <= last_end").select(
+        "employee_id", "hire_date", "version.*", "salary", F.lag("salary").over(in_order).alias("earlier"), "first_end", "last_end")
+
+
+def span_rows(spans: DataFrame) -> DataFrame:
+    """The monthly history from spans that have a ``snapshot_date``."""
+    prior = F.when(F.col("snapshot_date") == F.col("first_end"), F.col("earlier")).otherwise(F.col("salary"))
+    return snapshot_columns(spans.withColumn("__prior", prior))
+
+
+def monthly_snapshot(employees: DataFrame, versions: DataFrame, history: DataFrame,
+                     first_month, last_month) -> DataFrame:
+    """One row per employee and month end with the version and salary then in force (see ``snapshot_spans``)."""
+    spans = snapshot_spans(employees, versions, history, first_month, last_month)
+    return span_rows(spans.withColumn("snapshot_date", F.explode(month_ends_between(F.col("first_end"), F.col("last_end")))))
 
 
 def snapshot_columns(rows: DataFrame) -> DataFrame:

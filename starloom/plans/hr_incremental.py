@@ -13,14 +13,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import as_date, days_between, month_end_of
-from starloom.functions.money import percent_change
-from starloom.operators.snapshots import salary_segments
+from starloom.functions.dates import as_date, month_end_of
+from starloom.operators.snapshots import snapshot_spans, span_rows
 from starloom.plans import hr
 from starloom.plans.hr_reports import SNAPSHOT_FIRST_MONTH, SNAPSHOT_LAST_MONTH
-from starloom.session import materialize, source_job_dir
+from starloom.session import materialize, scratch_dir, source_job_dir
 from starloom.sources.staging import read_hr_staging
-from starloom.sources.tables import read_if_stored
+from starloom.sources.tables import read_if_stored, read_table, write_table
 
 SNAPSHOT_COLUMNS = ["employee_id", "snapshot_date", "department", "division", "valid_from", "salary",
                     "salary_change_pct", "days_in_department", "is_new_hire",
@@ -45,57 +44,35 @@ def month_ends(first_month, last_month) -> list[dt.date]:
     return out
 
 
-def snapshot_month(employees: DataFrame, versions: DataFrame, segments: DataFrame,
-                   prior: DataFrame | None, month_end: dt.date) -> DataFrame:
-    """Snapshot rows of one month end; ``prior`` is the previous month's stored partition."""
+def month_rows(spans: DataFrame, month_end: dt.date) -> DataFrame:
+    """Snapshot rows of one month end, from the spans that cover it."""
     m = F.lit(month_end)
-    v = versions.where((F.col("valid_from") <= m) & (F.col("valid_to").isNull() | (F.col("valid_to") >= m)))
-    s = segments.where((F.col("seg_from").isNull() | (F.col("seg_from") <= m))
-                       & (F.col("seg_until").isNull() | (F.col("seg_until") > m)))
-    rows = (v.join(employees.select("employee_id", "hire_date"), "employee_id")
-            .where(F.col("hire_date") <= m)
-            .join(s.select("employee_id", "salary"), "employee_id"))
-    if prior is not None:
-        rows = rows.join(prior.select("employee_id", F.col("salary").alias("__prior")), "employee_id", "left")
-    else:
-        rows = rows.withColumn("__prior", F.lit(None).cast("decimal(12,2)"))
-    month = F.trunc(m, "month")
-    return rows.select(
-        "employee_id", m.alias("snapshot_date"), "department", "division", "valid_from", "salary",
-        percent_change(F.col("salary"), F.col("__prior"), 4).try_cast("decimal(8,4)")
-        .alias("salary_change_pct"),
-        days_between(m, F.col("valid_from")).alias("days_in_department"),
-        (month == F.trunc("hire_date", "month")).cast("tinyint").alias("is_new_hire"),
-        ((F.trunc("valid_from", "month") == month) & (F.col("valid_from") > F.col("hire_date")))
-        .cast("tinyint").alias("is_department_change"),
-        F.coalesce(F.col("salary") > F.col("__prior"), F.lit(False)).cast("tinyint").alias("is_raise"))
+    return span_rows(spans.where((F.col("first_end") <= m) & (F.col("last_end") >= m)).withColumn("snapshot_date", m))
 
 
 def backfill_snapshots(spark: SparkSession, staging: dict, root: str, first_month=SNAPSHOT_FIRST_MONTH,
                        last_month=SNAPSHOT_LAST_MONTH, stop_after: int | None = None) -> DataFrame:
     """Write one snapshot partition per month, oldest first, resuming after a stop.
 
-    Each month uses only the staging tables (history and salary segments are
-    derived once per run) and the previous month's stored partition.
+    Each month uses only the staging tables: the spans in which an employee's version and
+    salary stay the same are derived once per run, and a month picks those that cover its end.
     """
     table = posixpath.join(root, "fact_monthly_snapshot")
     progress = posixpath.join(root, "_months_done")
     emp = staging["stg_employees"]
-    versions = materialize(hr.assignments_corrected(emp, staging["stg_department_changes"]))
-    segments = materialize(salary_segments(emp, staging["stg_salary_history"]))
-    emp = materialize(emp.select("employee_id", "hire_date"))
+    versions = hr.assignments_corrected(emp, staging["stg_department_changes"])
+    scratch = scratch_dir(spark, "snapshot-backfill")
+    write_table(snapshot_spans(emp, versions, staging["stg_salary_history"], first_month, last_month), scratch, "spans")
+    spans = read_table(spark, scratch, "spans")
     done = _done(spark, progress, "month_end")
     months = month_ends(first_month, last_month)
     written = 0
-    for i, m in enumerate(months):
+    for m in months:
         if m in done:
             continue
         if stop_after is not None and written >= stop_after:
             break
-        prior = None
-        if i > 0:
-            prior = read_if_stored(spark, posixpath.join(table, f"snapshot_date={months[i - 1]}"))
-        rows = snapshot_month(emp, versions, segments, prior, m).drop("snapshot_date")
+        rows = month_rows(spans, m).drop("snapshot_date")
         rows.write.mode("overwrite").parquet(posixpath.join(table, f"snapshot_date={m}"))
         _record(spark, progress, "month_end", m)
         written += 1

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starloom.plans import attrition, hr_reports, sales_analytics, sales_reports, sales_star
+from starloom.plans import attrition, hr_incremental, hr_reports, sales_analytics, sales_reports, sales_star
 from starloom.sources.staging import SCHEMAS, read_staging
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -114,5 +114,20 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, small_dir, job):
 def test_monthly_rows_are_made_after_the_last_exchange(spark, small_dir):
     staging = {t: read_staging(spark, small_dir, t) for t in ("stg_employees", "stg_department_changes", "stg_salary_history")}
     plan = hr_reports.periodic_snapshot(spark, staging)._jdf.queryExecution().executedPlan().toString()
-    above, months, _ = plan.partition("Generate posexplode")
+    above, months, _ = plan.partition("Generate explode")
     assert months and "Exchange" not in above and "Join" not in above
+
+
+def test_a_month_is_picked_from_the_spans_without_a_join(spark, tmp_path):
+    # Made-up spans: a raise after January, and a hire in February.
+    spark.createDataFrame(
+        [(1, dt.date(2020, 1, 5), "A", "B", dt.date(2020, 1, 5), Decimal(100), None, dt.date(2023, 1, 31), dt.date(2023, 1, 31)),
+         (1, dt.date(2020, 1, 5), "A", "B", dt.date(2020, 1, 5), Decimal(150), Decimal(100), dt.date(2023, 2, 28), dt.date(2023, 4, 30)),
+         (2, dt.date(2023, 2, 3), "A", "B", dt.date(2023, 2, 3), Decimal(70), None, dt.date(2023, 2, 28), dt.date(2023, 4, 30))],
+        "employee_id long, hire_date date, department string, division string, valid_from date, salary decimal(12,2), "
+        "earlier decimal(12,2), first_end date, last_end date").write.parquet(f"{tmp_path}/spans")
+    spans = spark.read.parquet(f"{tmp_path}/spans")
+    found = hr_incremental.month_rows(spans, dt.date(2023, 2, 28))
+    assert sorted((r.employee_id, r.salary_change_pct, r.is_new_hire, r.is_raise) for r in found.collect()) == [
+        (1, Decimal(50), 0, 1), (2, None, 1, 0)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
