@@ -20,6 +20,7 @@ from starloom.functions.money import line_total, overflows_decimal_10_2
 from starloom.functions.text import PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER, text_key
 from starloom.operators.cleaning import fill_nulls, merge_loose_duplicates, split_key_conflicts
 from starloom.operators.constraints import missing_references, repeated_keys
+from starloom.operators.joins import broadcast_small
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
 from starloom.plans.sales_reports import (MONEY_SUM, STAR_SALES_BY_CITY_SQL, rejects_by_reason,
@@ -161,9 +162,9 @@ class SnowflakeModel:
 def classify_snowflake_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                              sellers: DataFrame) -> DataFrame:
     s = (sales.join(repeated_keys(sales, "sale_id", "__repeated"), "sale_id", "left")
-         .join(missing_references(sales, customers, "customer_id", "__c"), "customer_id", "left")
-         .join(missing_references(sales, products, "product_id", "__p"), "product_id", "left")
-         .join(missing_references(sales, sellers, "seller_id", "__s"), "seller_id", "left"))
+         .join(broadcast_small(missing_references(sales, customers, "customer_id", "__c")), "customer_id", "left")
+         .join(broadcast_small(missing_references(sales, products, "product_id", "__p")), "product_id", "left")
+         .join(broadcast_small(missing_references(sales, sellers, "seller_id", "__s")), "seller_id", "left"))
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
         F.when(F.col("__repeated"), F.lit("repeated_sale_id")),

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from starloom.plans import attrition, hr_incremental, hr_reports, sales_analytics, sales_reports, sales_star
+from starloom.plans import attrition, hr_incremental, hr_reports, sales_analytics, sales_reports, sales_snowflake, sales_star
 from starloom.sources.staging import SCHEMAS, read_staging
 from tests.conftest import assert_same_rows, duck_rows
 
@@ -131,3 +131,17 @@ def test_a_month_is_picked_from_the_spans_without_a_join(spark, tmp_path):
     assert sorted((r.employee_id, r.salary_change_pct, r.is_new_hire, r.is_raise) for r in found.collect()) == [
         (1, Decimal(50), 0, 1), (2, None, 1, 0)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sales_are_not_shuffled_by_their_few_missing_references(spark, small_dir):
+    sales = read_staging(spark, small_dir, "stg_transactions").withColumns(
+        {c: F.lit(None).cast("decimal(10,2)") for c in ("price", "total", "__total_exact")})
+    members = [read_staging(spark, small_dir, t) for t in ("stg_customers", "stg_products", "stg_sellers")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        classified = sales_snowflake.classify_snowflake_sales(sales, *members)
+        plan = classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 3
