@@ -20,7 +20,7 @@ from starloom.functions.money import line_total, overflows_decimal_10_2
 from starloom.functions.text import PERSON_PLACEHOLDER, PRODUCT_PLACEHOLDER, text_key
 from starloom.operators.cleaning import fill_nulls, merge_loose_duplicates, split_key_conflicts
 from starloom.operators.constraints import missing_references, repeated_keys
-from starloom.operators.joins import broadcast_small
+from starloom.operators.joins import broadcast_small, join_flag
 from starloom.operators.modelling import (extract_subdimension, normalize_dimension,
                                           single_price_per_product)
 from starloom.plans.sales_reports import (MONEY_SUM, STAR_SALES_BY_CITY_SQL, rejects_by_reason,
@@ -55,7 +55,7 @@ def clean_in_place(landed: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def price_in_place(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Set price (one landed product row per id, else NULL) and total; row count unchanged."""
     prices = single_price_per_product(products, rule="one_row").withColumnRenamed("price", "__price")
-    priced = sales.join(prices, "product_id", "left")
+    priced = sales.join(broadcast_small(prices), "product_id", "left")
     total = line_total(F.col("quantity"), F.col("__price"))
     return (priced.withColumn("price", F.col("__price"))
             .withColumn("__total_exact", total)
@@ -161,10 +161,9 @@ class SnowflakeModel:
 
 def classify_snowflake_sales(sales: DataFrame, customers: DataFrame, products: DataFrame,
                              sellers: DataFrame) -> DataFrame:
-    s = (sales.join(repeated_keys(sales, "sale_id", "__repeated"), "sale_id", "left")
-         .join(broadcast_small(missing_references(sales, customers, "customer_id", "__c")), "customer_id", "left")
-         .join(broadcast_small(missing_references(sales, products, "product_id", "__p")), "product_id", "left")
-         .join(broadcast_small(missing_references(sales, sellers, "seller_id", "__s")), "seller_id", "left"))
+    s = join_flag(sales, repeated_keys(sales, "sale_id", "__repeated"), "sale_id", "__repeated")
+    for key, members, flag in (("customer_id", customers, "__c"), ("product_id", products, "__p"), ("seller_id", sellers, "__s")):
+        s = join_flag(s, missing_references(sales, members, key, flag), key, flag)
     reasons = F.array_compact(F.array(
         F.when(F.col("sale_id").isNull(), F.lit("null_sale_id")),
         F.when(F.col("__repeated"), F.lit("repeated_sale_id")),

@@ -10,6 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators import joins
 from starloom.operators.constraints import (TableSpec, apply_defaults, check_domain,
                                             check_foreign_key, check_not_null, check_primary_key,
                                             check_unique, missing_references, repeated_keys)
@@ -99,3 +100,14 @@ def test_as_of_join_and_latest_per_key(spark):
     assert _rows(out, "at", "dept") == [(D(2020, 6, 30), "A"), (D(2020, 7, 1), "B")]
     log = spark.createDataFrame([(1, 10, "x"), (1, 12, "y"), (2, 5, "z")], "id int, seq int, v string")
     assert _rows(latest_per_key(log, "id", ["seq"]), "id", "v") == [(1, "y"), (2, "z")]
+
+
+def test_many_flagged_keys_reach_their_rows_through_a_bit_set(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 20)
+    df = spark.range(400).selectExpr("if(id < 5, null, id % 300) AS id", "id AS place")
+    flagged = spark.range(0, 300, 3).selectExpr("id", "true AS odd_one")
+    found = joins.join_flag(df, flagged, "id", "odd_one")
+    expected = [(None if i < 5 else i % 300, i, True if i >= 5 and i % 300 % 3 == 0 else None) for i in range(400)]
+    assert sorted(found.select("place", "id", "odd_one").collect()) == [(i, k, f) for k, i, f in expected]
+    shuffled = joins.join_flag(df, flagged, "id", "odd_one")._jdf.queryExecution().optimizedPlan().toString()
+    assert "__bits" in shuffled

@@ -144,4 +144,5 @@ def test_sales_are_not_shuffled_by_their_few_missing_references(spark, small_dir
         plan = classified._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert plan.count("BroadcastHashJoin") == 3
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "Exchange hashpartitioning" not in plan
