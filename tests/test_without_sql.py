@@ -146,3 +146,16 @@ def test_sales_are_not_shuffled_by_their_few_missing_references(spark, small_dir
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert plan.count("BroadcastHashJoin") == 4
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_star_sales_are_classified_without_a_shuffle(spark, small_dir):
+    sales, *members = [read_staging(spark, small_dir, t) for t in ("stg_transactions", "stg_customers", "stg_products", "stg_sellers")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        classified = sales_star.classify_star_sales(sales, members[0], members[1], members[1].select("product_id").limit(0), members[2])
+        plan = classified._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 4
+    assert "Exchange hashpartitioning" not in plan
