@@ -9,11 +9,13 @@ ones, so readers never see a month half restated.
 from __future__ import annotations
 
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import text_equal
+from starloom.operators.joins import BROADCAST_ROWS, broadcast_small
 from starloom.operators.snapshots import entry_dates, late_months, monthly_snapshot, snapshot_as_known
 from starloom.plans import hr
 from starloom.plans.hr_reports import SNAPSHOT_FIRST_MONTH, SNAPSHOT_LAST_MONTH
@@ -24,6 +26,7 @@ from starloom.sources.staging import read_hr_staging
 HISTORY = "fact_monthly_snapshot"
 RESTATED = "restated_rows"
 PAIR = ["employee_id", "snapshot_date"]
+MONTHS_AT_ONCE = 8          # small jobs, each writing one month
 
 
 def write_months(rows: DataFrame, root: str) -> list[str]:
@@ -50,26 +53,49 @@ def write_first_history(staging: dict[str, DataFrame], late: DataFrame, root: st
     return publish(spark, root, {HISTORY: write_months(full.join(late, PAIR, "left_anti").unionByName(known), root)})
 
 
+def rows_near(history: DataFrame, rows: DataFrame) -> DataFrame:
+    """Stored rows of the employees in ``rows``, from the first to the last month that each has there.
+
+    No other row can match one of ``rows``, so the rest of the history needs no shuffle.
+    """
+    times = rows.groupBy("employee_id").agg(F.min("snapshot_date").alias("__from"), F.max("snapshot_date").alias("__to"))
+    near = history.join(broadcast_small(times), "employee_id").where("snapshot_date between __from and __to")
+    return near.select(*history.columns)
+
+
 def restate_months(stored: StoredModel, rows: DataFrame) -> StoredModel:
     """Replace those stored rows that differ from ``rows``, writing only the months they lie in.
 
     The replaced rows are published as a table of their own, each as the structs
     ``first`` and ``final``.
     """
-    history = stored.table(HISTORY)
+    history, rows = stored.table(HISTORY), materialize(rows)
     values = [c for c in history.columns if c not in PAIR]
-    both = (history.select(*PAIR, F.struct(*values).alias("first"))
+    both = (rows_near(history, rows).select(*PAIR, F.struct(*values).alias("first"))
             .join(rows.select(*PAIR, F.struct(*values).alias("final")), PAIR))
-    changed = materialize(both.where(~F.col("first").eqNullSafe(F.col("final"))))
-    months = {f"month={row[0]}" for row in changed.select(F.date_format("snapshot_date", "yyyy-MM")).distinct().collect()}
-    touched = [part for part in stored.parts[HISTORY] if posixpath.basename(part) in months]
-    parts = [part for part in stored.parts[HISTORY] if part not in touched]
-    if touched:
-        old = stored.spark.read.parquet(*[posixpath.join(stored.root, part) for part in touched])
-        new = old.join(changed.select(*PAIR), PAIR, "left_anti").unionByName(changed.select(*PAIR, "final.*"))
-        parts += write_months(new, stored.root)
     report = posixpath.join(new_part("restated"), RESTATED)
-    changed.write.parquet(posixpath.join(stored.root, report))
+    both.where(~F.col("first").eqNullSafe(F.col("final"))).write.parquet(posixpath.join(stored.root, report))
+    changed = stored.spark.read.parquet(posixpath.join(stored.root, report))
+    counts = {f"month={month}": (end, n) for month, end, n in changed.groupBy(
+        F.date_format("snapshot_date", "yyyy-MM"), "snapshot_date").count().collect()}      # one row per month
+    touched: dict[str, list[str]] = {}
+    for part in stored.parts[HISTORY]:
+        if posixpath.basename(part) in counts:
+            touched.setdefault(posixpath.basename(part), []).append(part)
+    folder = posixpath.join(new_part("months"), HISTORY)
+
+    def restate(month: str) -> str:
+        end, n = counts[month]
+        new = changed.where(F.col("snapshot_date") == F.lit(end)).select(*PAIR, "final.*")
+        replaced = F.broadcast(new.select(*PAIR)) if n <= BROADCAST_ROWS else new.select(*PAIR)
+        old = stored.spark.read.parquet(*[posixpath.join(stored.root, part) for part in touched[month]])
+        part = posixpath.join(folder, month)
+        old.join(replaced, PAIR, "left_anti").unionByName(new).write.parquet(posixpath.join(stored.root, part))
+        return part
+
+    with ThreadPoolExecutor(MONTHS_AT_ONCE) as pool:
+        written = list(pool.map(restate, sorted(touched)))
+    parts = [part for part in stored.parts[HISTORY] if posixpath.basename(part) not in touched] + written
     return publish(stored.spark, stored.root, {HISTORY: parts, RESTATED: [report]})
 
 

@@ -74,6 +74,20 @@ def test_late_entries_restate_only_the_months_they_change(spark):
     assert as_bag(stored.table(hr_restatement.HISTORY).select(*full.columns).collect()) == as_bag(full.collect())
 
 
+def test_the_stored_history_is_compared_without_shuffling_it(spark):
+    history = spark.range(1, 31).selectExpr("id % 3 AS employee_id", "last_day(add_months(date'2020-01-01', int(id / 3))) AS snapshot_date")
+    late = history.where("employee_id = 1 AND month(snapshot_date) IN (3, 5)")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        near = hr_restatement.rows_near(history, late)
+        plan = near._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted((r.employee_id, r.snapshot_date.month) for r in near.collect()) == [(1, 3), (1, 4), (1, 5)]
+    assert "Exchange hashpartitioning" not in plan
+
+
 def test_cities_keep_their_keys_when_others_arrive(spark):
     root = scratch_dir(spark, "keys-test")
     people = [(1, "Ana", "Lima", 30), (2, "Luis", "Cusco", 40), (3, "Eva", "LIMA ", 50), (4, "Leo", None, 20)]
