sales_rejects_recovery: find the latest re-sent sales once

Symptom: Recovering rejected sales read the landed sales four times and shuffled all of them each time.
Evidence: At 10 times sf0.1 the job read 35.4 million rows and shuffled 617 MB; the latest version of each re-sent sale was worked out anew for every rule it was checked against.
Fix: The few re-sent sale ids are sent to the landed sales, so that only their rows are shuffled, and the latest versions are stored once for all checks.
Effect: at 1 GB of input CPU 848 -> 650 s, shuffle 6.08 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 3.38 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 374 -> 302 MB; at 6 GB of input CPU 3853 -> 2999 s, shuffle 39.45 -> 7.86 GB, spill 1.68 -> 1.85 GB, read 48.54 -> 31.52 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 787 -> 629 s, shuffle 5.99 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 3.33 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 374 -> 302 MB.

@@ -12,12 +12,13 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import join_flag
 from starloom.plans import sales_reports, sales_snowflake
 from starloom.plans.sales_incremental import latest_per_sale
 from starloom.plans.sales_snowflake import SnowflakeModel, load_snowflake
 from starloom.plans.sales_star import (FACT_COLUMNS, STAR_MODEL_SQL, StarModel, classify_star_sales,
                                        load_star)
-from starloom.session import job_dir
+from starloom.session import job_dir, materialize
 from starloom.sources.models import StoredModel, new_part, open_model, publish
 from starloom.sources.staging import read_sales_staging
 
@@ -130,8 +131,10 @@ def recover_rejects(spark: SparkSession, root: str, landed: DataFrame) -> Stored
     star = open_star(stored)
     rejects = stored.table("sale_rejects")
     resent = (rejects.where(F.array_contains("reasons", "repeated_sale_id"))
-              .select("sale_id").distinct())
-    winners = latest_per_sale(landed.join(resent, "sale_id", "left_semi"))
+              .select("sale_id", F.lit(True).alias("__resent")).distinct())
+    versions = join_flag(landed, resent, "sale_id", "__resent").where("__resent").drop("__resent")
+    # Stored, as every check below reads them again.
+    winners = materialize(latest_per_sale(versions))
     rejected_products = star.dimension_rejects.where("table_name = 'dim_product'").select(
         F.col("id").alias("product_id"))
     checked = classify_star_sales(winners, star.customers, star.products, rejected_products, star.sellers)

@@ -83,6 +83,29 @@ def test_recovered_sales_move_from_the_rejects_to_the_fact(spark):
     assert again.load == after.load and again.table("fact_sales").count() == 3
 
 
+def counted(spark, df):
+    """``df`` and a counter of its rows that were read."""
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def note(row):
+        rows_read.add(1)
+        return row
+    return spark.createDataFrame(df.rdd.map(note), df.schema), rows_read
+
+
+def test_a_recovery_reads_the_landed_sales_once(spark):
+    root = scratch_dir(spark, "one-pass-test")
+    rows = [sale(1), sale(2), sale(2, quantity=5, landed=moment(1, 9)), sale(3, customer=None), sale(3, customer=None),
+            sale(4, product=9), sale(4, landed=moment(1, 9)), sale(None), sale(None)]
+    tables = staged(spark, stg_transactions=rows)
+    sales_store.store_star(spark, tables, root)
+    landed, rows_read = counted(spark, tables["stg_transactions"])
+    after = sales_store.recover_rejects(spark, root, landed)
+    assert {r.sale_id: (r.customer_id, r.quantity) for r in after.table("fact_sales").collect()} == {
+        1: (1, 1), 2: (1, 5), 3: (None, 1), 4: (1, 1)}
+    assert rows_read.value == len(rows)
+
+
 def test_a_recovery_that_stops_halfway_changes_nothing(spark, monkeypatch):
     root = scratch_dir(spark, "stop-test")
     tables = staged(spark, stg_transactions=[sale(1), sale(2), sale(2)])
